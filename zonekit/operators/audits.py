@@ -38,8 +38,8 @@ def orphan_zones(zones: DataFrame) -> DataFrame:
     """
     z = distinct_zones(zones, NEST_COLUMNS)
     widths = bin_widths(zones)
-    contained = containment_pairs(z, widths=widths, deduplicated=True)
-    stabbed = containment_pairs(z, widths=widths, deduplicated=True, require_end=False)
+    contained = containment_pairs(zones, widths=widths)
+    stabbed = containment_pairs(zones, widths=widths, require_end=False)
     has_parent = contained.select("capture_id", F.col("child_zone_id").alias("zone_id")).distinct()
     has_start_holder = (stabbed.select("capture_id", F.col("child_zone_id").alias("zone_id"))
                         .distinct().withColumn("_held", F.lit(True)))
@@ -58,10 +58,8 @@ def overlapping_children(zones: DataFrame) -> DataFrame:
     is kept in the single bin holding the start of its overlap, so each pair is
     reported once and non-overlapping children are never compared.
     """
-    z = distinct_zones(zones, NEST_COLUMNS)
     widths = bin_widths(zones)
-    pairs = containment_pairs(z, child_columns=["start_tsc", "end_tsc", "depth"],
-                              widths=widths, deduplicated=True)
+    pairs = containment_pairs(zones, child_columns=["start_tsc", "end_tsc", "depth"], widths=widths)
     kids = pairs.filter(F.col("child_end_tsc") > F.col("child_start_tsc"))
     w = widths.select("capture_id", F.col("depth").alias("child_depth"),
                       F.col("width").alias("kid_width"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonekit.functions import duration
 from zonekit.operators.clock import session_first_row
-from zonekit.operators.nesting import NEST_COLUMNS, bin_widths, containment_pairs
+from zonekit.operators.nesting import containment_pairs
 from zonekit.operators.profile import capture_elapsed, profile_from_rows, zone_profile, zone_rows
 from zonekit.operators.zones import distinct_zones, named
 
@@ -16,9 +16,7 @@ TOP_SALTS = 64  # first-stage groups per name for the top-k; bounds any one sort
 
 def call_edges(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Per (parent name, child name): pairs, distinct parents and child cycles."""
-    z = distinct_zones(zones, NEST_COLUMNS + ["fullname_id"])
-    pairs = containment_pairs(z, parent_columns=["fullname_id"], child_columns=["fullname_id"],
-                              widths=bin_widths(zones), deduplicated=True)
+    pairs = containment_pairs(zones, parent_columns=["fullname_id"], child_columns=["fullname_id"])
     pairs = named(pairs, texts, id_column="parent_fullname_id", name="parent_name", how="left")
     pairs = named(pairs, texts, id_column="child_fullname_id", name="child_name", how="left")
     return pairs.groupBy("capture_id", "parent_name", "child_name").agg(

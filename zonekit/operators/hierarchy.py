@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.functions import duration
-from zonekit.operators.nesting import NEST_COLUMNS, bin_widths, containment_pairs, with_child_totals
+from zonekit.operators.nesting import NEST_COLUMNS, containment_pairs, with_child_totals
 from zonekit.operators.zones import distinct_zones, named
 from zonekit.session import checkpoint_root
 
@@ -34,11 +34,8 @@ def _levels(z: DataFrame) -> list[int]:
     return list(range(int(row[0]), int(row[1]) + 1))
 
 
-def _pairs_with_depth(zones: DataFrame, z: DataFrame, parent_columns=(), child_columns=()) -> DataFrame:
-    pairs = containment_pairs(z, parent_columns=list(parent_columns),
-                              child_columns=["depth", *child_columns],
-                              widths=bin_widths(zones), deduplicated=True)
-    return _checkpoint(pairs)
+def _pairs_with_depth(zones: DataFrame) -> DataFrame:
+    return _checkpoint(containment_pairs(zones, child_columns=["depth"]))
 
 
 def _union(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
@@ -48,7 +45,7 @@ def _union(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
 def zone_ancestors(zones: DataFrame) -> DataFrame:
     """Every (zone, ancestor) pair with its distance in parent steps."""
     z = distinct_zones(zones, NEST_COLUMNS)
-    pairs = _pairs_with_depth(zones, z).select(
+    pairs = _pairs_with_depth(zones).select(
         "capture_id", F.col("child_zone_id").alias("zone_id"),
         F.col("parent_zone_id").alias("ancestor_zone_id"), "child_depth")
     empty = pairs.select("capture_id", "zone_id", "ancestor_zone_id",
@@ -97,7 +94,7 @@ def zone_roots(zones: DataFrame, z: DataFrame, pairs: DataFrame) -> DataFrame:
 def root_breakdown(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Per top-level zone and name beneath it: zone count and self cycles."""
     z = distinct_zones(zones, NEST_COLUMNS + ["fullname_id"])
-    pairs = _pairs_with_depth(zones, z)
+    pairs = _pairs_with_depth(zones)
     roots = zone_roots(zones, z, pairs)
     rows = with_child_totals(z, pairs).withColumn("self", duration() - F.col("child_tsc"))
     rows = named(rows, texts, how="left")
@@ -115,7 +112,7 @@ def recursion_report(zones: DataFrame, texts: DataFrame) -> DataFrame:
     count for its name.
     """
     z = named(distinct_zones(zones, NEST_COLUMNS + ["fullname_id"]), texts, how="left")
-    pairs = _pairs_with_depth(zones, z.drop("name"))
+    pairs = _pairs_with_depth(zones)
     own_all = z.select("capture_id", "zone_id", "depth", "name")
     parts = []
     previous = None
@@ -154,7 +151,7 @@ def flame_graph_folded(zones: DataFrame, texts: DataFrame) -> DataFrame:
     zone without one starts its own stack.  Unknown names print as ``?``.
     """
     z = distinct_zones(zones, NEST_COLUMNS + ["fullname_id"])
-    pairs = _pairs_with_depth(zones, z)
+    pairs = _pairs_with_depth(zones)
     rows = (with_child_totals(z, pairs).withColumn("self", duration() - F.col("child_tsc")))
     rows = named(rows, texts, how="left").withColumn("label", F.coalesce(F.col("name"), F.lit("?")))
     stack_parent = pairs.groupBy("capture_id", F.col("child_zone_id").alias("zone_id")).agg(

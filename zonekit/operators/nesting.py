@@ -31,6 +31,7 @@ from zonekit.operators.sizing import broadcast_if_small
 from zonekit.operators.zones import distinct_zones
 
 NEST_COLUMNS = ["capture_id", "zone_id", "thread_id", "depth", "start_tsc", "end_tsc"]
+JOIN_KEYS = ["capture_id", "thread_id", "p_depth", "bin"]
 
 
 def bin_widths(zones: DataFrame) -> DataFrame:
@@ -60,17 +61,20 @@ def bin_widths(zones: DataFrame) -> DataFrame:
 
 def containment_pairs(zones: DataFrame, parent_columns: Sequence[str] = (),
                       child_columns: Sequence[str] = (), widths: DataFrame | None = None,
-                      deduplicated: bool = False, require_end: bool = True) -> DataFrame:
-    """All direct (parent, child) pairs.
+                      require_end: bool = True) -> DataFrame:
+    """All direct (parent, child) pairs, each once.
 
     Returns ``capture_id, parent_zone_id, child_zone_id, child_dur`` plus the
     requested parent columns (prefixed ``parent_``) and child columns
     (prefixed ``child_``).  With ``require_end=False`` the test drops
     ``c.end <= p.end``: it pairs each zone with the zones one level up whose
     span holds its start, contained or overhanging.
+
+    ``zones`` may hold repeated rows.  Each side is hash-partitioned on the
+    join keys and its copies are removed inside that partitioning, so the
+    join needs no further shuffle and no separate de-duplication pass.
     """
-    z = zones if deduplicated else distinct_zones(
-        zones, NEST_COLUMNS + list(parent_columns) + list(child_columns))
+    z = zones.select(*dict.fromkeys(NEST_COLUMNS + list(parent_columns) + list(child_columns)))
     w = broadcast_if_small(widths if widths is not None else bin_widths(zones))
 
     parents = (
@@ -86,6 +90,7 @@ def containment_pairs(zones: DataFrame, parent_columns: Sequence[str] = (),
             F.explode(F.sequence(integral_divide(F.col("start_tsc"), F.col("width")),
                                  integral_divide(F.col("end_tsc"), F.col("width")))).alias("bin"),
         )
+        .repartition(*JOIN_KEYS).distinct()
     )
     children = (
         z.filter(F.col("end_tsc").isNotNull() & (F.col("depth") >= 1))
@@ -99,11 +104,12 @@ def containment_pairs(zones: DataFrame, parent_columns: Sequence[str] = (),
             *[F.col(c).alias(f"child_{c}") for c in child_columns],
             integral_divide(F.col("start_tsc"), F.col("width")).alias("bin"),
         )
+        .repartition(*JOIN_KEYS).distinct()
     )
     cond = (F.col("p_start") <= F.col("c_start")) & (F.col("c_start") <= F.col("p_end"))
     if require_end:
         cond = cond & (F.col("c_end") <= F.col("p_end"))
-    pairs = parents.join(children, ["capture_id", "thread_id", "p_depth", "bin"]).filter(cond)
+    pairs = parents.join(children, JOIN_KEYS).filter(cond)
     return pairs.select(
         "capture_id", "parent_zone_id", "child_zone_id",
         (F.col("c_end") - F.col("c_start")).alias("child_dur"),
@@ -130,7 +136,7 @@ def with_child_totals(z: DataFrame, pairs: DataFrame) -> DataFrame:
 def zone_children(zones: DataFrame) -> DataFrame:
     """Every (parent, child) pair, plus one row with a NULL child per childless zone."""
     z = distinct_zones(zones, NEST_COLUMNS)
-    pairs = containment_pairs(z, widths=bin_widths(zones), deduplicated=True)
+    pairs = containment_pairs(zones)
     return (z.select("capture_id", F.col("zone_id").alias("parent_zone_id"))
             .join(pairs.select("capture_id", "parent_zone_id", "child_zone_id"),
                   ["capture_id", "parent_zone_id"], "left"))
@@ -142,7 +148,7 @@ def zone_self_time(zones: DataFrame, extra_columns: Sequence[str] = ()) -> DataF
     ``self_tsc = duration_tsc - child_tsc``, not clamped; NULL for an open zone.
     """
     z = distinct_zones(zones, NEST_COLUMNS + list(extra_columns))
-    pairs = containment_pairs(z, widths=bin_widths(zones), deduplicated=True)
+    pairs = containment_pairs(zones)
     return (with_child_totals(z, pairs)
             .withColumn("duration_tsc", duration())
             .withColumn("self_tsc", F.col("duration_tsc") - F.col("child_tsc")))

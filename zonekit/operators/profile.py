@@ -15,12 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonekit.functions import duration, share_of_span
-from zonekit.operators.nesting import (
-    NEST_COLUMNS,
-    bin_widths,
-    containment_pairs,
-    with_child_totals,
-)
+from zonekit.operators.nesting import NEST_COLUMNS, containment_pairs, with_child_totals
 from zonekit.operators.zones import distinct_zones, named
 
 PROFILE_COLUMNS = ["capture_id", "rank", "excl", "incl", "num_inst", "name", "thread",
@@ -60,7 +55,7 @@ def zone_inclusive_totals(zones: DataFrame) -> DataFrame:
 def zone_rows(zones: DataFrame, extra: Sequence[str] = ("fullname_id",)) -> DataFrame:
     """Distinct zones with their child count and child time from containment."""
     z = distinct_zones(zones, NEST_COLUMNS + list(extra))
-    pairs = containment_pairs(z, widths=bin_widths(zones), deduplicated=True)
+    pairs = containment_pairs(zones)
     return with_child_totals(z, pairs).withColumn("dur", duration())
 
 

@@ -25,11 +25,16 @@ ZONE_KEY = ["capture_id", "zone_id"]
 
 
 def distinct_zones(zones: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``(capture_id, zone_id)``, optionally keeping only ``columns``."""
-    if columns is not None:
-        keep = list(dict.fromkeys(ZONE_KEY + list(columns)))
-        zones = zones.select(*keep)
-    return zones.dropDuplicates(ZONE_KEY)
+    """One row per ``(capture_id, zone_id)``, optionally keeping only ``columns``.
+
+    Copies of a zone are identical rows, so a full-row ``distinct`` after
+    hash-partitioning on the key removes them.  Grouping on every kept column
+    means later column pruning cannot change this subtree, so when several
+    branches of a plan read the same zones Spark reuses one shuffle, and the
+    result is partitioned by ``(capture_id, zone_id)`` for joins on the zone.
+    """
+    keep = list(dict.fromkeys(ZONE_KEY + list(columns if columns is not None else zones.columns)))
+    return zones.select(*keep).repartition(*ZONE_KEY).distinct()
 
 
 def distinct_texts(texts: DataFrame) -> DataFrame:
