@@ -2,8 +2,10 @@
 
 Percentiles use Spark's ``percentile_approx`` (a mergeable quantile summary
 with partial aggregation); the accuracy parameter bounds the rank error at
-about ``1 / accuracy`` of the group size.  Distinct counts use HyperLogLog++
-with a relative standard deviation well inside the stated error.
+about ``1 / accuracy`` of the group size.  Distinct counts use a mergeable
+HyperLogLog sketch (``hll_sketch_agg``) with ``2^16`` buckets: small groups
+are kept as exact hash lists and large ones have a relative standard error
+near 0.4%, far inside the stated 5%.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from zonekit.operators.sizing import broadcast_if_small
 from zonekit.operators.zones import distinct_zones, named
 
 PERCENTILE_ACCURACY = 10000  # rank error about n / 10000, far inside 1% of n + 1
-DISTINCT_RSD = 0.01
+SKETCH_LG_K = 16  # log2 of the HyperLogLog bucket count
 
 
 def duration_percentiles(zones: DataFrame, texts: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def zone_stats_approx(zones: DataFrame, texts: DataFrame) -> DataFrame:
     z = named(distinct_zones(zones, ["fullname_id", "start_tsc", "depth"]), texts)
     return z.groupBy("capture_id", "name").agg(
         F.count(F.lit(1)).alias("n_zones"),
-        F.approx_count_distinct("start_tsc", DISTINCT_RSD).alias("approx_num_inst"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("start_tsc", SKETCH_LG_K)).alias("approx_num_inst"),
         F.min("depth").alias("min_depth"),
         F.max("depth").alias("max_depth"))
 
