@@ -10,7 +10,7 @@ from zonekit.operators.clock import clock_rate, interpolated_seconds
 from zonekit.operators.sizing import broadcast_if_small
 from zonekit.operators.zones import distinct_texts, distinct_zones, named
 
-# Column labels of the timeline report as the command-line tool printed them.
+# Column labels of the timeline CSV report.
 TIMELINE_LABELS = ["name", "thread id", "start time", "duration (ms)", "depth"]
 
 

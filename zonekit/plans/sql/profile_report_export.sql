@@ -1,4 +1,4 @@
--- Per-capture profile report lines in the command-line dialect.
+-- Per-capture profile report lines in the report CSV dialect.
 WITH p AS (__ZONE_PROFILE__)
 SELECT DISTINCT capture_id, CAST(1 AS BIGINT) AS line_no,
        'excl,incl,num_inst,name,thread,num_parts,min_depth,max_depth' AS line FROM p

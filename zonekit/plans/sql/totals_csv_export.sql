@@ -1,4 +1,4 @@
--- Per-capture totals report lines in the command-line dialect.
+-- Per-capture totals report lines in the report CSV dialect.
 WITH t AS (__ZONE_TOTALS__)
 SELECT DISTINCT capture_id, CAST(1 AS BIGINT) AS line_no, 'time,fullname' AS line FROM t
 UNION ALL

@@ -6,7 +6,7 @@ skipped; the first remaining line of a file is its header.  Cells are split at
 commas outside double quotes; a quoted cell loses its quotes and ``""`` inside
 becomes ``"``.
 
-Cells are typed the way a viewer sorts them: integer if the cell is an
+Cells are typed so that columns sort numerically: integer if the cell is an
 optionally signed run of at most 38 digits (spaces around allowed), else float
 if it is a decimal or exponent number, ``inf``, ``infinity`` or ``nan`` in any
 case, else text.  Everything is built-in column expressions, so typing runs in

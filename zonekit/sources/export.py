@@ -1,4 +1,4 @@
-"""CSV report export in the command-line tool's dialect.
+"""CSV report export: minimal quoting, CR LF line ends, one file per capture.
 
 Reports are produced as ``(capture_id, line_no, line)`` rows and written one
 file per capture: a header line, then one line per report row, CR LF line
