@@ -74,3 +74,14 @@ def test_zone_timeline(hand):
     assert tl[5]["name"] is None
     assert tl[6]["start_s"] == 1.0 and tl[6]["duration_ms"] == 2000.0
     assert tl[9]["start_s"] == 0.5 and tl[9]["duration_ms"] == 300.0
+
+
+def test_inclusive_totals_and_attach(hand):
+    zones, *_ = hand
+    totals = profile.zone_inclusive_totals(zones)
+    assert rows(totals, "fullname_id", "total_tsc", "n_zones") == [
+        (1, 3600, 3), (2, 700, 2), (3, 800, 2), (4, 50, 2), (99, 100, 1)]
+    by_depth = profile.zone_inclusive_totals_by_depth(zones)
+    joined = profile.attach_zone_totals(zones, by_depth, by_depth=True)
+    got = {r["zone_id"]: r["total_tsc"] for r in joined.collect()}
+    assert got[3] == 600 and got[4] == 200 and got[10] == 50 and len(got) == 10

@@ -11,7 +11,7 @@ from zonekit.operators.nesting import containment_pairs
 from zonekit.operators.profile import capture_elapsed, profile_from_rows, zone_profile, zone_rows
 from zonekit.operators.zones import distinct_zones, named
 
-TOP_SALTS = 64  # first-stage groups per name for the top-k; bounds any one sort
+TOP_SALTS = 1024  # first-stage groups per name for the top-k; bounds any one sort
 
 
 def call_edges(zones: DataFrame, texts: DataFrame) -> DataFrame:

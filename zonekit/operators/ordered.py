@@ -116,3 +116,29 @@ def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     b = b.join(broadcast_if_small(counts), keys + ["_bucket"])
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     return b.withColumn(name, F.row_number().over(w) + F.col("_before")).drop("_bucket", "_before")
+
+
+def with_sorted_rank(df: DataFrame, keys: Sequence[str], order: Sequence, name: str = "rank") -> DataFrame:
+    """Add ``name``: 1-based position in ``order`` within each key, for any sort key.
+
+    The rows are sorted once across the cluster by ``keys`` then ``order``
+    (range partitioning, so a large key spans many tasks) and checkpointed so
+    the partition boundaries stay fixed.  Each row's position is the count of
+    the key's rows in earlier partitions, taken from a small per-partition
+    table, plus its offset inside its own partition.
+    """
+    from zonekit.session import checkpoint_root
+
+    keys = list(keys)
+    checkpoint_root(df.sparkSession)
+    ordered = (df.orderBy(*[F.col(k) for k in keys], *order)
+               .withColumn("_part", F.spark_partition_id())
+               .withColumn("_seq", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    spans = ordered.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"),
+                                               F.min("_seq").alias("_first"))
+    wk = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(wk), F.lit(0))).drop("_n")
+    out = ordered.join(broadcast_if_small(spans), keys + ["_part"])
+    return (out.withColumn(name, F.col("_before") + (F.col("_seq") - F.col("_first")) + 1)
+            .drop("_part", "_seq", "_first", "_before"))

@@ -52,6 +52,24 @@ def zone_inclusive_totals(zones: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_zones"))
 
 
+def zone_inclusive_totals_by_depth(zones: DataFrame) -> DataFrame:
+    """Cycles and zone count per (name id, depth), before any child subtraction."""
+    z = distinct_zones(zones, ["fullname_id", "depth", "start_tsc", "end_tsc"])
+    return z.groupBy("capture_id", "fullname_id", "depth").agg(
+        F.sum(duration()).alias("total_tsc"),
+        F.count(F.lit(1)).alias("n_zones"))
+
+
+def attach_zone_totals(zones: DataFrame, totals: DataFrame, by_depth: bool = False) -> DataFrame:
+    """Inner-join zones to their name id's pre-aggregated totals (and depth's, if split).
+
+    ``totals`` is :func:`zone_inclusive_totals` (or the by-depth variant); it
+    has one row per key, so the join never fans out.
+    """
+    keys = ["capture_id", "fullname_id"] + (["depth"] if by_depth else [])
+    return zones.join(totals.select(*keys, "total_tsc"), keys)
+
+
 def zone_rows(zones: DataFrame, extra: Sequence[str] = ("fullname_id",)) -> DataFrame:
     """Distinct zones with their child count and child time from containment."""
     z = distinct_zones(zones, NEST_COLUMNS + list(extra))

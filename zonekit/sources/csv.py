@@ -15,10 +15,10 @@ generated code on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.operators.ordered import with_row_number
+from zonekit.operators.ordered import with_row_number, with_sorted_rank
 
 # Cell kinds as regular expressions (Java syntax).
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
@@ -142,16 +142,16 @@ def natural_sort_key(cell: Column) -> Column:
 def csv_natural_sort(lines: DataFrame, column: int = 1, ascending: bool = True) -> DataFrame:
     """Rank each file's data rows by one column in natural order; ties by line number.
 
-    The rank is a window per file over the sort key.
+    The rank comes from one cluster-wide range-partitioned sort, so a large
+    report is sorted by many tasks rather than one.
     """
     rows = csv_rows(lines).filter(F.col("row_no") > 1)
     cell = F.coalesce(F.try_element_at(F.col("cells"), F.lit(column)), F.lit(""))
     keyed = rows.select("path", "line_no", cell.alias("sort_cell")).withColumn(
         "_key", natural_sort_key(F.col("sort_cell")))
     key = F.col("_key").asc() if ascending else F.col("_key").desc()
-    w = Window.partitionBy("path").orderBy(key, F.col("line_no"))
-    return keyed.select("path", "line_no", F.row_number().over(w).cast("long").alias("sort_rank"),
-                        "sort_cell")
+    ranked = with_sorted_rank(keyed, ["path"], [key, F.col("line_no")], name="sort_rank")
+    return ranked.select("path", "line_no", F.col("sort_rank").cast("long"), "sort_cell")
 
 
 def csv_cells_typed(lines: DataFrame) -> DataFrame:
