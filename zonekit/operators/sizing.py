@@ -14,13 +14,23 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 2_000_000
 
+_cached: list[DataFrame] = []
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows.
 
     The table is cached so that counting it is not repeated by the join; the
-    count reads at most ``max_rows + 1`` rows.
+    count reads at most ``max_rows + 1`` rows.  Long-running jobs call
+    :func:`release_size_checks` once the plans using these tables have run.
     """
     cached = df.cache()
+    _cached.append(cached)
     n = cached.limit(max_rows + 1).count()
     return F.broadcast(cached) if n <= max_rows else cached
+
+
+def release_size_checks() -> None:
+    """Unpersist the small tables cached by :func:`broadcast_if_small` so far."""
+    while _cached:
+        _cached.pop().unpersist()

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonekit.operators.profile import zone_profile
-from zonekit.session import work_path
+from zonekit.operators.sizing import release_size_checks
+from zonekit.session import remove_own_path, work_path
 from zonekit.sources import export, store
 from zonekit.tables import SCHEMAS, check_schema, read_table
 
@@ -110,6 +111,7 @@ def merge_zones(spark: SparkSession, updates: DataFrame, target: str) -> DataFra
     staging = work_path(spark, "zones-merge")
     write_partitioned(merged, staging)
     write_partitioned(_read_partitioned(spark, staging, "zones").select(*cols), target)
+    remove_own_path(spark, staging)
     return _read_partitioned(spark, target, "zones").select(*cols)
 
 
@@ -150,6 +152,7 @@ def merge_name_dictionary(spark: SparkSession, zones: DataFrame, texts: DataFram
     staging = work_path(spark, "name-dictionary")
     result.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(target)
+    remove_own_path(spark, staging)
     return spark.read.parquet(target)
 
 
@@ -179,6 +182,8 @@ def run_corpus_profile(spark: SparkSession, folder: str, out: str) -> DataFrame:
         written = spark.read.parquet(staging)
         export.write_lines_per_capture(export.profile_lines(written), f"{out}/reports", mode="append")
         write_partitioned(written, profile_path)
+        remove_own_path(spark, staging)
+    release_size_checks()
     cols = ["capture_id", "rank", "excl", "incl", "num_inst", "name", "thread", "num_parts",
             "min_depth", "max_depth"]
     if not _exists(spark, profile_path):

@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -58,6 +59,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created under the checkpoint folder.
+
+    Only paths inside the checkpoint folder are accepted, so a path that came
+    from an argument or the data is never removed.
+    """
+    root = checkpoint_root(spark)
+    if not path.startswith(root + "/"):
+        raise ValueError(f"{path} is not a work folder of this job")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one job's output."""
     root = checkpoint_root(spark)

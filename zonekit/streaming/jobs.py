@@ -24,7 +24,8 @@ from zonekit.functions import duration
 from zonekit.operators.profile import zone_profile
 from zonekit.operators.zones import distinct_texts
 from zonekit.plans.corpus import INGEST_KEYS, _exists, merge_zones, write_partitioned
-from zonekit.session import work_path
+from zonekit.operators.sizing import release_size_checks
+from zonekit.session import remove_own_path, work_path
 from zonekit.sources.store import file_status
 from zonekit.tables import SCHEMAS, check_schema, table_path
 
@@ -84,6 +85,8 @@ def zone_totals_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
         staging = work_path(spark, "totals-batch")
         batch.write.mode("overwrite").parquet(staging)
         write_partitioned(spark.read.parquet(staging), totals_path)
+        remove_own_path(spark, staging)
+        release_size_checks()
 
     _run(delta.writeStream.outputMode("update").foreachBatch(apply), f"{out}/checkpoint")
     if not _exists(spark, totals_path):
@@ -114,7 +117,9 @@ def zone_profile_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
         staging = work_path(spark, "profile-batch")
         prof.write.mode("overwrite").parquet(staging)
         write_partitioned(spark.read.parquet(staging), profile_path)
+        remove_own_path(spark, staging)
         touched.unpersist()
+        release_size_checks()
 
     _run(zones.writeStream.foreachBatch(apply), f"{out}/checkpoint")
     if not _exists(spark, profile_path):
@@ -200,6 +205,7 @@ def capture_validate_stream(spark: SparkSession, manifest: DataFrame, file_heads
         staging = work_path(spark, "status-batch")
         status.write.mode("overwrite").parquet(staging)
         spark.read.parquet(staging).write.mode("overwrite").parquet(status_path)
+        remove_own_path(spark, staging)
 
     _run(manifest.writeStream.foreachBatch(apply), f"{out}/checkpoint")
     if not _exists(spark, status_path):
