@@ -120,3 +120,15 @@ def test_csv_rows_split_and_unquote(spark):
            for r in csv_ops.csv_rows(spark.createDataFrame(lines, CSV_LINES)).collect()}
     assert got == {1: (1, ["a", "b"]), 3: (2, ["1", 'x, "y"']), 4: (3, ["2", ""]),
                    5: (4, ["3"]), 6: (5, ["4", "5", "6"])}
+
+
+def test_import_csv_tables_types_columns(spark, tmp_path):
+    lines = [("r.csv", 1, "n,x,label"), ("r.csv", 2, "1,2.5,a"), ("r.csv", 3, "2,inf,b"),
+             ("r.csv", 4, "3,1"), ("s.csv", 1, "only"), ("s.csv", 2, "x")]
+    written = csv_ops.import_csv_tables(spark.createDataFrame(lines, CSV_LINES), str(tmp_path))
+    r = spark.read.parquet(written["r.csv"])
+    assert [(f.name, f.dataType.simpleString()) for f in r.schema.fields] == [
+        ("line_no", "bigint"), ("n", "decimal(38,0)"), ("x", "double"), ("label", "string")]
+    rows = {row["line_no"]: row for row in r.collect()}
+    assert rows[3]["x"] == float("inf") and rows[4]["label"] is None
+    assert spark.read.parquet(written["s.csv"]).columns == ["line_no", "only"]

@@ -165,3 +165,41 @@ def csv_cells_typed(lines: DataFrame) -> DataFrame:
         F.when(F.col("column_kind") == "integer", F.col("t.int_value")).alias("int_value"),
         F.when(F.col("column_kind") == "float", F.col("t.float_value")).alias("float_value"),
         F.when(F.col("column_kind") == "text", F.col("cell")).alias("text_value"))
+
+
+SPARK_TYPES = {"integer": "decimal(38,0)", "float": "double", "text": "string"}
+
+
+def import_csv_tables(lines: DataFrame, out: str) -> dict[str, str]:
+    """Write each report as its own typed Parquet table under ``out``.
+
+    Column names come from the header (``col<N>`` where the header is short or
+    repeats a name) and types from the column profile.  One Spark job per file
+    pivots its cells by column number; the loop runs over the file list only.
+    Returns ``{path: table folder}``.
+    """
+    typed = csv_cells_typed(lines).cache()
+    profile = csv_column_profile(lines).collect()
+    columns: dict[str, list[tuple[int, str, str]]] = {}
+    for r in profile:
+        columns.setdefault(r["path"], []).append((r["col_no"], r["header"], r["kind"]))
+    written = {}
+    for i, (path, cols) in enumerate(sorted(columns.items())):
+        cols.sort()
+        names, seen = [], set()
+        for col_no, header, _ in cols:
+            name = header if header and header not in seen else f"col{col_no}"
+            seen.add(name)
+            names.append(name)
+        cells = typed.filter(F.col("path") == path)
+        wide = cells.groupBy("line_no").pivot("col_no", [c for c, _, _ in cols]).agg(
+            F.first(F.coalesce(F.col("int_value").cast("string"), F.col("float_value").cast("string"),
+                               F.col("text_value"))))
+        table = wide.select("line_no", *[
+            F.col(str(c)).cast(SPARK_TYPES[kind]).alias(n)
+            for (c, _, kind), n in zip(cols, names)])
+        target = f"{out.rstrip('/')}/file_{i:05d}"
+        table.write.mode("overwrite").parquet(target)
+        written[path] = target
+    typed.unpersist()
+    return written
