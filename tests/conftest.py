@@ -16,9 +16,7 @@ def spark(tmp_path_factory) -> SparkSession:
     s = local_session(cores=4, shuffle_partitions=8, app="zonekit-tests")
     s.sparkContext.setLogLevel("ERROR")
     if s.sparkContext.getCheckpointDir() is None and not s.conf.get("spark.checkpoint.dir", None):
-        root = str(tmp_path_factory.mktemp("checkpoints"))
-        s.conf.set("spark.checkpoint.dir", root)
-        s.sparkContext.setCheckpointDir(root)
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
 
 

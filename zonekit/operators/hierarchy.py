@@ -149,6 +149,12 @@ def flame_graph_folded(zones: DataFrame, texts: DataFrame) -> DataFrame:
 
     Each zone's stack parent is its containing zone with the smallest id; a
     zone without one starts its own stack.  Unknown names print as ``?``.
+
+    Stack text grows with depth and names can be long, so zones never carry
+    it: level by level a stack is identified by its parent stack and its own
+    label, and named by the smallest zone id carrying it.  Per-stack totals
+    are aggregated on these ids, and text is built only for distinct stacks
+    (a small table, cached rather than checkpointed level by level).
     """
     z = distinct_zones(zones, NEST_COLUMNS + ["fullname_id"])
     pairs = _pairs_with_depth(zones)
@@ -159,25 +165,47 @@ def flame_graph_folded(zones: DataFrame, texts: DataFrame) -> DataFrame:
     rows = _checkpoint(rows.join(stack_parent, ["capture_id", "zone_id"], "left")
                        .select("capture_id", "zone_id", "depth", "label", "stack_parent", "self",
                                "end_tsc"))
-    parts = []
+    members, stacks = [], []
     previous = None
     for d in _levels(z):
         here = rows.filter(F.col("depth") == d)
-        tops = here.filter(F.col("stack_parent").isNull()).withColumn("stack", F.col("label"))
-        if previous is None:
-            level = tops
-        else:
+        level = here.filter(F.col("stack_parent").isNull()).select(
+            "capture_id", "zone_id", F.lit(None).cast("long").alias("psid"), "label")
+        if previous is not None:
             up = previous.select("capture_id", F.col("zone_id").alias("stack_parent"),
-                                 F.col("stack").alias("_up"))
-            nested = (here.filter(F.col("stack_parent").isNotNull())
-                      .join(up, ["capture_id", "stack_parent"])
-                      .withColumn("stack", F.concat_ws(";", F.col("_up"), F.col("label")))
-                      .drop("_up"))
-            level = tops.unionByName(nested)
-        previous = _checkpoint(level.select("capture_id", "zone_id", "stack", "self", "end_tsc"))
-        parts.append(previous)
-    stacks = _union(parts, rows.select("capture_id", "zone_id", F.col("label").alias("stack"),
-                                       "self", "end_tsc").limit(0))
-    return (stacks.filter(F.col("end_tsc").isNotNull())
+                                 F.col("sid").alias("psid"))
+            level = level.unionByName(
+                here.filter(F.col("stack_parent").isNotNull())
+                .join(up, ["capture_id", "stack_parent"])
+                .select("capture_id", "zone_id", "psid", "label"))
+        ids = level.groupBy("capture_id", "psid", "label").agg(F.min("zone_id").alias("sid"))
+        keyed = ids.select(F.col("capture_id").alias("_cap"), F.col("psid").alias("_psid"),
+                           F.col("label").alias("_label"), "sid")
+        cond = ((F.col("capture_id") == F.col("_cap")) & F.col("psid").eqNullSafe(F.col("_psid"))
+                & (F.col("label") == F.col("_label")))
+        previous = _checkpoint(level.join(keyed, cond).select("capture_id", "zone_id", "sid"))
+        members.append(previous)
+        stacks.append(ids)
+    empty_members = rows.select("capture_id", "zone_id", F.col("zone_id").alias("sid")).limit(0)
+    per_stack = (_union(members, empty_members)
+                 .join(rows.filter(F.col("end_tsc").isNotNull()).select("capture_id", "zone_id", "self"),
+                       ["capture_id", "zone_id"])
+                 .groupBy("capture_id", "sid")
+                 .agg(F.count(F.lit(1)).alias("n_zones"), F.sum("self").alias("self_tsc")))
+    texts_by_sid = []
+    prev_text = None
+    for ids in stacks:
+        level = ids.filter(F.col("psid").isNull()).select("capture_id", "sid", F.col("label").alias("stack"))
+        if prev_text is not None:
+            up = prev_text.select("capture_id", F.col("sid").alias("psid"), F.col("stack").alias("_up"))
+            level = level.unionByName(
+                ids.filter(F.col("psid").isNotNull()).join(up, ["capture_id", "psid"])
+                .select("capture_id", "sid", F.concat_ws(";", F.col("_up"), F.col("label")).alias("stack")))
+        prev_text = level.cache()
+        texts_by_sid.append(prev_text)
+    empty_text = rows.select("capture_id", F.col("zone_id").alias("sid"),
+                             F.col("label").alias("stack")).limit(0)
+    return (per_stack.join(_union(texts_by_sid, empty_text), ["capture_id", "sid"])
             .groupBy("capture_id", "stack")
-            .agg(F.count(F.lit(1)).alias("n_zones"), F.sum("self").alias("self_tsc")))
+            .agg(F.sum("n_zones").cast("long").alias("n_zones"),
+                 F.sum("self_tsc").alias("self_tsc")))

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_local_root: str | None = None
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -40,23 +42,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "zonek
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
-    neither is set and the master is local, a fresh folder is made and
-    registered; on a cluster an unset folder is an error, since a machine-local
-    path would not be visible to the executors.
+    Reads ``spark.checkpoint.dir`` (or the folder already given to the
+    context).  When neither is set and the master is local, a fresh folder is
+    made and registered with the context; on a cluster an unset folder is an
+    error, since a machine-local path would not be visible to the executors.
     """
+    global _local_root
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or _local_root
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    root = tempfile.mkdtemp(prefix="zonekit-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    _local_root = tempfile.mkdtemp(prefix="zonekit-")
+    sc.setCheckpointDir(_local_root)
+    return _local_root
 
 
 def remove_own_path(spark: SparkSession, path: str) -> None:
