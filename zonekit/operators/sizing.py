@@ -34,3 +34,25 @@ def release_size_checks() -> None:
     """Unpersist the small tables cached by :func:`broadcast_if_small` so far."""
     while _cached:
         _cached.pop().unpersist()
+
+
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def broadcast_if_bytes_small(df: DataFrame, text_columns: list[str],
+                             max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when its measured size is at most ``max_bytes``.
+
+    The size is the text bytes of ``text_columns`` plus 32 bytes per row for
+    the other fields, measured with one aggregate over the cached table.
+    Dictionaries grow with the number of captures, so this decides at run
+    time instead of trusting the planner's file-size estimate.
+    """
+    cached = df.cache()
+    _cached.append(cached)
+    size = F.lit(0)
+    for c in text_columns:
+        size = size + F.coalesce(F.octet_length(c), F.lit(0))
+    row = cached.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    total = (row["b"] or 0) + 32 * row["n"]
+    return F.broadcast(cached) if total <= max_bytes else cached

@@ -7,9 +7,9 @@ copies are identical, so keeping any one is exact.
 Names are ids into the capture's own string dictionary.  ``resolve_text`` is a
 left equi-join per id column (unknown ids decode to NULL); ``named`` is the
 inner join the reports use, which drops zones whose name is unknown.  The
-dictionary grows with the number of captures, so the join strategy is left to
-Spark: it broadcasts the dictionary while it is small and otherwise shuffles,
-with adaptive skew splitting for the hot name ids.
+dictionary grows with the number of captures, so its size is measured at run
+time: it is broadcast while small, and otherwise the join shuffles, with
+adaptive skew splitting for the hot name ids.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.functions import duration
+from zonekit.operators.sizing import broadcast_if_bytes_small
 
 ZONE_KEY = ["capture_id", "zone_id"]
 
@@ -42,6 +43,11 @@ def distinct_texts(texts: DataFrame) -> DataFrame:
     return texts.select("capture_id", "id", "content").dropDuplicates(["capture_id", "id"])
 
 
+def dictionary(texts: DataFrame) -> DataFrame:
+    """The de-duplicated dictionary, broadcast when its measured size allows."""
+    return broadcast_if_bytes_small(distinct_texts(texts), ["capture_id", "content"])
+
+
 def with_duration(zones: DataFrame, name: str = "dur") -> DataFrame:
     return zones.withColumn(name, duration())
 
@@ -49,10 +55,10 @@ def with_duration(zones: DataFrame, name: str = "dur") -> DataFrame:
 def resolve_text(df: DataFrame, texts: DataFrame, id_columns: Sequence[str],
                  suffix: str = "_text") -> DataFrame:
     """Decode each id column into ``<column><suffix>`` with one left join per column."""
-    dictionary = distinct_texts(texts)
+    entries = dictionary(texts)
     out = df
     for col in id_columns:
-        d = dictionary.select(
+        d = entries.select(
             F.col("capture_id").alias("_cap"),
             F.col("id").alias("_id"),
             F.col("content").alias(f"{col}{suffix}"),
@@ -65,7 +71,7 @@ def resolve_text(df: DataFrame, texts: DataFrame, id_columns: Sequence[str],
 def named(df: DataFrame, texts: DataFrame, id_column: str = "fullname_id",
           name: str = "name", how: str = "inner") -> DataFrame:
     """Attach the decoded name; ``how='inner'`` drops zones whose id has no text."""
-    d = distinct_texts(texts).select(
+    d = dictionary(texts).select(
         F.col("capture_id").alias("_cap"),
         F.col("id").alias("_id"),
         F.col("content").alias(name),
