@@ -85,3 +85,14 @@ def test_inclusive_totals_and_attach(hand):
     joined = profile.attach_zone_totals(zones, by_depth, by_depth=True)
     got = {r["zone_id"]: r["total_tsc"] for r in joined.collect()}
     assert got[3] == 600 and got[4] == 200 and got[10] == 50 and len(got) == 10
+
+
+def test_named_zones_and_rank_zones(hand):
+    from zonekit.operators import zones as zone_ops
+
+    zones, texts, *_ = hand
+    named = zone_ops.named_zones(zones, texts)
+    assert named.count() == 9 and named.filter("name IS NULL").count() == 0
+    totals = profile.zone_totals(zones, texts).drop("rank").withColumnRenamed("fullname", "name")
+    ranked = profile.rank_zones(totals, "time")
+    assert rows(ranked, "rank", "name") == [(1, "frame"), (2, "render"), (3, "update"), (4, "io")]

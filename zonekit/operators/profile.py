@@ -28,6 +28,11 @@ def rank_within_capture(df: DataFrame, order: Sequence[Column], name: str = "ran
     return df.withColumn(name, F.row_number().over(w))
 
 
+def rank_zones(report: DataFrame, metric: str, name: str = "name") -> DataFrame:
+    """Rank a per-name report within each capture: ``metric`` descending, NULL last, then name."""
+    return rank_within_capture(report, [F.col(metric).desc_nulls_last(), F.col(name)])
+
+
 def capture_elapsed(zones: DataFrame) -> DataFrame:
     """``max(end_tsc) - min(start_tsc)`` per capture over all its zones, named or not."""
     return zones.groupBy("capture_id").agg(

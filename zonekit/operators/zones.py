@@ -80,6 +80,11 @@ def named(df: DataFrame, texts: DataFrame, id_column: str = "fullname_id",
     return df.join(d, cond, how).drop("_cap", "_id")
 
 
+def named_zones(zones: DataFrame, texts: DataFrame) -> DataFrame:
+    """Distinct zones with their name text; zones whose name id is unknown are dropped."""
+    return named(distinct_zones(zones), texts)
+
+
 def zone_select(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Plain zone columns with the three dictionary ids decoded to text."""
     plain = ["capture_id", "zone_id", "start_tsc", "end_tsc", "depth", "line", "flags",
