@@ -101,3 +101,30 @@ def test_csv_cell_quoting(spark):
                                "v string")
     got = [r[0] for r in df.select(export.csv_cell(F.col("v"))).collect()]
     assert got == ["plain", '"q""uote"', '"com,ma"', '"line\nbreak"', ""]
+
+
+def test_resolve_text_names_decoded_columns_on_an_empty_table(spark):
+    from zonekit.operators import zones as zone_ops
+    from zonekit.tables import ZONE_TEXTS
+
+    table = spark.createDataFrame([], "capture_id string, col1 bigint, col2 bigint, "
+                                      "textCol1 bigint, textCol2 bigint")
+    texts = spark.createDataFrame([], ZONE_TEXTS)
+    out = zone_ops.resolve_text(table, texts, ["textCol1", "textCol2"]).drop("textCol1", "textCol2")
+    assert out.columns == ["capture_id", "col1", "col2", "textCol1_text", "textCol2_text"]
+    assert out.count() == 0
+
+
+def test_sample_csv_with_doubled_carriage_returns(spark, tmp_path):
+    from zonekit.sources import csv as csv_ops
+    from zonekit.tables import CSV_LINES
+
+    # The sample report's lines end in CR CR LF; split on LF they keep two CRs.
+    raw = b"col1,col2,col3\r\r\n1,one,ONE\r\r\n2,two,TWO\r\r\n3,three,THREE\r\r\n"
+    lines = [("simple.csv", i + 1, ln) for i, ln in enumerate(raw.decode().split("\n")[:-1])]
+    rows = csv_ops.csv_rows(spark.createDataFrame(lines, CSV_LINES)).orderBy("row_no").collect()
+    assert [list(r["cells"]) for r in rows] == [["col1", "col2", "col3"], ["1", "one", "ONE"],
+                                               ["2", "two", "TWO"], ["3", "three", "THREE"]]
+    profile = {r["col_no"]: (r["header"], r["kind"])
+               for r in csv_ops.csv_column_profile(spark.createDataFrame(lines, CSV_LINES)).collect()}
+    assert profile == {1: ("col1", "integer"), 2: ("col2", "text"), 3: ("col3", "text")}
