@@ -8,6 +8,7 @@ at shared storage; only a local session without it gets a fresh scratch folder.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -61,6 +62,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _local_root
 
 
+_shipped: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``zonekit`` importable by Python workers, once per Spark context.
+
+    Python code that runs on executors (the capture-file reader and audits)
+    imports this package there.  The package is zipped on the driver and
+    added with ``addPyFile``, as ``--py-files`` would do at submit time.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="zonekit-package-")
+    archive = shutil.make_archive(os.path.join(staging, "zonekit"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _shipped.add(key)
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created under the checkpoint folder.
 

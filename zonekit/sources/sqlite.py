@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from zonekit.session import ship_package
+
 ROWS_PER_PARTITION = 200_000
 
 # SQLite declared types map to Spark types by SQLite's affinity rules.
@@ -164,6 +166,7 @@ def scan_capture_table(spark: SparkSession, paths: list[str], table: str,
                        schema: T.StructType | None = None, as_strings: bool = False,
                        rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Read one named table out of many capture files, a task per file and row range."""
+    ship_package(spark)
     spark.dataSource.register(CaptureFileSource)
     reader = (spark.read.format("capture_file")
               .option("paths", "\n".join(paths)).option("table", table)
@@ -191,6 +194,8 @@ def _status(path: str) -> str:
 
 def file_status(paths: DataFrame) -> DataFrame:
     """``ok`` / ``missing`` / ``not_a_database`` for each path in column ``path``."""
+    ship_package(paths.sparkSession)
+
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"path": b["path"],
@@ -201,6 +206,8 @@ def file_status(paths: DataFrame) -> DataFrame:
 
 def file_tables(paths: DataFrame) -> DataFrame:
     """Catalog entries of every readable file; unreadable files give no rows."""
+    ship_package(paths.sparkSession)
+
     def listing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
