@@ -14,14 +14,12 @@ capture, and a large capture still spreads over several tasks.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonekit.operators.profile import zone_profile
 from zonekit.operators.sizing import release_size_checks
-from zonekit.session import remove_own_path, work_path
+from zonekit.session import path_exists, remove_own_path, work_path
 from zonekit.sources import export, store
 from zonekit.tables import SCHEMAS, check_schema, read_table
 
@@ -48,15 +46,6 @@ def write_partitioned(df: DataFrame, path: str) -> None:
      .partitionBy("capture_id").parquet(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if path.startswith("/") or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _read_partitioned(spark: SparkSession, path: str, table: str) -> DataFrame:
     schema = SCHEMAS[table]
     other = [f for f in schema.fields if f.name != "capture_id"]
@@ -98,7 +87,7 @@ def merge_zones(spark: SparkSession, updates: DataFrame, target: str) -> DataFra
     keys = INGEST_KEYS["zones"]
     cols = [f.name for f in SCHEMAS["zones"].fields]
     fresh = updates.select(*cols).withColumn("_prio", F.lit(1))
-    if _exists(spark, target):
+    if path_exists(spark, target):
         touched = updates.select("capture_id").distinct()
         old = (_read_partitioned(spark, target, "zones").join(touched, "capture_id", "left_semi")
                .select(*cols).withColumn("_prio", F.lit(0)))
@@ -133,7 +122,7 @@ def merge_name_dictionary(spark: SparkSession, zones: DataFrame, texts: DataFram
     new texts get fresh ids above the current maximum; no text is deleted.
     """
     usage = name_usage(zones, texts)
-    if _exists(spark, target):
+    if path_exists(spark, target):
         old = spark.read.parquet(target)
         base = old.agg(F.max("global_id")).first()[0]
         base = -1 if base is None else int(base)
@@ -169,7 +158,7 @@ def run_corpus_profile(spark: SparkSession, folder: str, out: str) -> DataFrame:
     store.capture_validate(manifest, heads).write.mode("overwrite").parquet(f"{out}/status")
     usable = store.usable_captures(manifest, heads, catalog)
     profile_path = f"{out}/profile"
-    if _exists(spark, profile_path):
+    if path_exists(spark, profile_path):
         done = spark.read.parquet(profile_path).select("capture_id").distinct()
         usable = usable.join(done, "capture_id", "left_anti")
     usable = usable.cache()
@@ -186,7 +175,7 @@ def run_corpus_profile(spark: SparkSession, folder: str, out: str) -> DataFrame:
     release_size_checks()
     cols = ["capture_id", "rank", "excl", "incl", "num_inst", "name", "thread", "num_parts",
             "min_depth", "max_depth"]
-    if not _exists(spark, profile_path):
+    if not path_exists(spark, profile_path):
         return zone_profile(read_table(spark, folder, "zones").limit(0),
                             read_table(spark, folder, "zone_texts").limit(0))
     return spark.read.parquet(profile_path).withColumn(

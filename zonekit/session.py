@@ -85,6 +85,15 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(key)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on local disk or any Hadoop file system."""
+    if path.startswith("/") or path.startswith("file:"):
+        return os.path.exists(path.removeprefix("file:"))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created under the checkpoint folder.
 

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from zonekit.functions import duration
 from zonekit.operators.profile import zone_profile
 from zonekit.operators.zones import distinct_texts
-from zonekit.plans.corpus import INGEST_KEYS, _exists, merge_zones, write_partitioned
+from zonekit.plans.corpus import INGEST_KEYS, merge_zones, write_partitioned
 from zonekit.operators.sizing import release_size_checks
-from zonekit.session import remove_own_path, work_path
+from zonekit.session import path_exists, remove_own_path, work_path
 from zonekit.sources.store import file_status
 from zonekit.tables import SCHEMAS, check_schema, table_path
 
@@ -76,7 +76,7 @@ def zone_totals_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
     delta = named.groupBy("capture_id", "fullname").agg(F.sum(duration()).alias("time"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _exists(spark, totals_path):
+        if path_exists(spark, totals_path):
             touched = batch.select("capture_id").distinct()
             current = spark.read.parquet(totals_path).join(touched, "capture_id", "left_semi")
             keep = current.join(batch.select("capture_id", "fullname"), ["capture_id", "fullname"],
@@ -89,7 +89,7 @@ def zone_totals_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
         release_size_checks()
 
     _run(delta.writeStream.outputMode("update").foreachBatch(apply), f"{out}/checkpoint")
-    if not _exists(spark, totals_path):
+    if not path_exists(spark, totals_path):
         return delta.sparkSession.createDataFrame([], "capture_id string, fullname string, time bigint")
     return spark.read.parquet(totals_path).select(
         F.col("capture_id").cast("string"), "fullname", "time")
@@ -122,7 +122,7 @@ def zone_profile_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
         release_size_checks()
 
     _run(zones.writeStream.foreachBatch(apply), f"{out}/checkpoint")
-    if not _exists(spark, profile_path):
+    if not path_exists(spark, profile_path):
         return zone_profile(zones.sparkSession.createDataFrame([], SCHEMAS["zones"]), texts.limit(0))
     profile_cols = ["capture_id", "rank", "excl", "incl", "num_inst", "name", "thread",
                     "num_parts", "min_depth", "max_depth"]
@@ -147,7 +147,7 @@ def requests_daily_stream(spark: SparkSession, manifest: DataFrame, out: str) ->
          .partitionBy("batch_id").parquet(deltas))
 
     _run(manifest.writeStream.foreachBatch(apply), f"{out}/checkpoint")
-    if not _exists(spark, deltas):
+    if not path_exists(spark, deltas):
         return spark.createDataFrame([], "day date, n_rows bigint, n_paths bigint")
     return (spark.read.parquet(deltas).groupBy("day")
             .agg(F.sum("n").cast("long").alias("n_rows"),
@@ -170,7 +170,7 @@ def capture_ingest_stream(spark: SparkSession, streams: dict[str, DataFrame], ou
         writer = (deduped.writeStream.format("parquet").partitionBy("capture_id")
                   .option("path", target).outputMode("append"))
         _run(writer, f"{out}/checkpoints/{table}")
-        if _exists(spark, target):
+        if path_exists(spark, target):
             parts.append(spark.read.parquet(target).groupBy(F.col("capture_id").cast("string").alias("capture_id"))
                          .agg(F.count(F.lit(1)).alias("rows_written"))
                          .select("capture_id", F.lit(table).alias("table_name"), "rows_written"))
@@ -195,7 +195,7 @@ def capture_validate_stream(spark: SparkSession, manifest: DataFrame, file_heads
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("path").agg(F.min("listed_at").alias("first_listed_at"))
-        if _exists(spark, status_path):
+        if path_exists(spark, status_path):
             old = spark.read.parquet(status_path).select("path", "first_listed_at")
             firsts = (firsts.unionByName(old).groupBy("path")
                       .agg(F.min("first_listed_at").alias("first_listed_at")))
@@ -208,6 +208,6 @@ def capture_validate_stream(spark: SparkSession, manifest: DataFrame, file_heads
         remove_own_path(spark, staging)
 
     _run(manifest.writeStream.foreachBatch(apply), f"{out}/checkpoint")
-    if not _exists(spark, status_path):
+    if not path_exists(spark, status_path):
         return spark.createDataFrame([], "path string, status string, first_listed_at timestamp_ntz")
     return spark.read.parquet(status_path)
