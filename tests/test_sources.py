@@ -128,3 +128,19 @@ def test_sample_csv_with_doubled_carriage_returns(spark, tmp_path):
     profile = {r["col_no"]: (r["header"], r["kind"])
                for r in csv_ops.csv_column_profile(spark.createDataFrame(lines, CSV_LINES)).collect()}
     assert profile == {1: ("col1", "integer"), 2: ("col2", "text"), 3: ("col3", "text")}
+
+
+def test_timeline_written_per_capture_with_labels(spark, tmp_path):
+    tl = spark.createDataFrame(
+        [("c1", 1, "frame", 7, 0.5, 2.0, 0), ("c1", 2, "a,b", 7, 0.6, None, 1),
+         ("c2", 3, None, 8, 1.0, 3.0, 0)],
+        "capture_id string, zone_id bigint, name string, thread_id bigint, start_s double, "
+        "duration_ms double, depth int")
+    out = str(tmp_path / "timeline")
+    export.write_timeline(tl, out)
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == ["name", "thread id", "start time", "duration (ms)", "depth", "capture_id"]
+    got = sorted((r["capture_id"], r["name"], r["duration (ms)"]) for r in back.collect())
+    assert got == [("c1", "a,b", None), ("c1", "frame", "2.0"), ("c2", None, "3.0")]
+    raw = b"".join(open(f, "rb").read() for f in glob.glob(os.path.join(out, "capture_id=c1", "part-*")))
+    assert raw.startswith(b"name,thread id,start time,duration (ms),depth\r\n")
