@@ -144,3 +144,14 @@ def test_timeline_written_per_capture_with_labels(spark, tmp_path):
     assert got == [("c1", "a,b", None), ("c1", "frame", "2.0"), ("c2", None, "3.0")]
     raw = b"".join(open(f, "rb").read() for f in glob.glob(os.path.join(out, "capture_id=c1", "part-*")))
     assert raw.startswith(b"name,thread id,start time,duration (ms),depth\r\n")
+
+
+def test_table_dump_checks_the_catalog(spark, data_root):
+    from zonekit.plans import store as store_queries
+
+    folder = os.path.join(data_root, "sf0.001")
+    lines = store_queries.capture_table_dump(spark, folder, table="TMZONES")
+    heads = lines.filter("line LIKE 'start_tsc,%'").count()
+    assert heads == lines.select("capture_id").distinct().count() > 0
+    with pytest.raises(ValueError):
+        store_queries.capture_table_dump(spark, folder, table="tmnothing")

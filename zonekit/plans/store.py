@@ -10,8 +10,14 @@ from zonekit.sources import export, store
 from zonekit.tables import read_table
 
 DUMP_TABLE = "tmticks"
-DUMP_COLUMNS = {"ticks": ["tick", "tsc"], "session_info": ["ticks_per_second"],
-                "zone_texts": ["id", "content"]}
+# Columns of each capture-file table as a dump prints them, in file order.
+DUMP_COLUMNS = {
+    "zones": ["start_tsc", "end_tsc", "depth", "line", "flags", "thread_id", "process_id",
+              "lock_ptr", "fullname_id", "filename_id", "path_id"],
+    "zone_texts": ["id", "content"],
+    "ticks": ["tick", "tsc"],
+    "session_info": ["ticks_per_second"],
+}
 
 
 def capture_validate(spark: SparkSession, folder: str) -> DataFrame:
