@@ -173,8 +173,8 @@ SPARK_TYPES = {"integer": "decimal(38,0)", "float": "double", "text": "string"}
 def import_csv_tables(lines: DataFrame, out: str) -> dict[str, str]:
     """Write each report as its own typed Parquet table under ``out``.
 
-    Column names come from the header (``col<N>`` where the header is short or
-    repeats a name) and types from the column profile.  One Spark job per file
+    Column names come from the header (``col<N>`` where the header is short,
+    repeats a name or says ``line_no``) and types from the column profile.  One Spark job per file
     pivots its cells by column number; the loop runs over the file list only.
     Returns ``{path: table folder}``.
     """
@@ -186,7 +186,7 @@ def import_csv_tables(lines: DataFrame, out: str) -> dict[str, str]:
     written = {}
     for i, (path, cols) in enumerate(sorted(columns.items())):
         cols.sort()
-        names, seen = [], set()
+        names, seen = [], {"line_no"}
         for col_no, header, _ in cols:
             name = header if header and header not in seen else f"col{col_no}"
             seen.add(name)
