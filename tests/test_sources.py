@@ -155,3 +155,27 @@ def test_table_dump_checks_the_catalog(spark, data_root):
     assert heads == lines.select("capture_id").distinct().count() > 0
     with pytest.raises(ValueError):
         store_queries.capture_table_dump(spark, folder, table="tmnothing")
+
+
+def test_exported_reports_and_dumps_are_one_file_per_capture(spark, data_root, tmp_path):
+    from zonekit.operators import profile
+    from zonekit.tables import read_table
+
+    folder = os.path.join(data_root, "sf0.001")
+    totals = profile.zone_totals(read_table(spark, folder, "zones"), read_table(spark, folder, "zone_texts"))
+    out = str(tmp_path / "totals")
+    lines = export.export_report(spark, export.totals_lines(totals), out)
+    captures = {r[0] for r in lines.select("capture_id").distinct().collect()}
+    for cap in captures:
+        files = [f for f in glob.glob(os.path.join(out, "files", f"capture_id={cap}", "part-*"))
+                 if os.path.getsize(f)]
+        assert len(files) == 1
+        data = open(files[0], "rb").read()
+        assert data.startswith(b"time,fullname\r\n") and data.endswith(b"\r\n")
+        assert data.count(b"\r\n") == lines.filter(f"capture_id = '{cap}'").count()
+    ticks = read_table(spark, folder, "ticks")
+    dump = export.table_dump_lines(ticks, ["tick", "tsc"])
+    export.write_dump_per_capture(dump, "tick,tsc", str(tmp_path / "dump"))
+    for f in glob.glob(os.path.join(str(tmp_path / "dump"), "capture_id=*", "part-*")):
+        if os.path.getsize(f):
+            assert open(f, "rb").read().startswith(b"tick,tsc\r\n")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonekit.operators import approx, profile, timeline
+from zonekit.session import work_path
 from zonekit.sources import csv as csv_ops
 from zonekit.sources import export, store
 from zonekit.tables import read_table
@@ -43,14 +44,21 @@ def capture_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_table_dump(spark: SparkSession, folder: str, table: str = DUMP_TABLE) -> DataFrame:
-    """One capture table as CSV lines per capture whose catalog lists it."""
+    """One capture table dumped as a CSV file per capture whose catalog lists it.
+
+    Returns the dumped lines; the files are under a fresh work folder.
+    """
     catalog = read_table(spark, folder, "capture_catalog")
     holders = store.catalog_has_table(catalog, table)
     if holders.isEmpty():
         raise ValueError(f"no capture catalog lists a table named {table!r}")
     name = store.store_table_for(table)
     data = read_table(spark, folder, name).join(holders, "capture_id", "left_semi")
-    return export.table_dump_lines(data, DUMP_COLUMNS[name])
+    out = work_path(spark, f"dump-{name}")
+    export.table_dump_lines(data, DUMP_COLUMNS[name]).write.parquet(f"{out}/lines")
+    snapshot = spark.read.parquet(f"{out}/lines")
+    export.write_dump_per_capture(snapshot, ",".join(DUMP_COLUMNS[name]), f"{out}/files")
+    return snapshot
 
 
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,17 +97,17 @@ def csv_import(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def totals_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-capture totals report as CSV lines."""
+    """Per-capture totals report: writes one CSV file per capture, returns its lines."""
     totals = profile.zone_totals(read_table(spark, folder, "zones"),
                                  read_table(spark, folder, "zone_texts"))
-    return export.totals_lines(totals)
+    return export.export_report(spark, export.totals_lines(totals), work_path(spark, "totals-csv"))
 
 
 def profile_report_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-capture self-time profile report as CSV lines."""
+    """Per-capture profile report: writes one CSV file per capture, returns its lines."""
     prof = profile.zone_profile(read_table(spark, folder, "zones"),
                                 read_table(spark, folder, "zone_texts"))
-    return export.profile_lines(prof)
+    return export.export_report(spark, export.profile_lines(prof), work_path(spark, "profile-csv"))
 
 
 def timeline_csv_export(spark: SparkSession, folder: str) -> DataFrame:

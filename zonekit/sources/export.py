@@ -98,3 +98,30 @@ def table_dump_lines(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         "capture_id", F.lit(",".join(columns)).alias("line"))
     body = table.select("capture_id", csv_line([F.col(c) for c in columns]).alias("line"))
     return head.unionByName(body)
+
+
+def write_dump_per_capture(lines: DataFrame, header: str, out: str, mode: str = "overwrite") -> None:
+    """Write dump lines as one file per capture folder, the header line first, CR LF ends.
+
+    A capture's rows go to one task here, since its file must start with the
+    header; use it for tables the size of a dictionary or clock, not zones.
+    """
+    ordered = lines.withColumn("_body", (F.col("line") != F.lit(header)).cast("int"))
+    (ordered.repartition("capture_id")
+     .sortWithinPartitions("capture_id", "_body")
+     .select("capture_id", "line")
+     .write.mode(mode).partitionBy("capture_id")
+     .option("lineSep", CRLF)
+     .text(out))
+
+
+def export_report(spark, lines: DataFrame, out: str) -> DataFrame:
+    """Snapshot report lines once, write one CSV file per capture, return the snapshot.
+
+    ``out/lines`` holds the Parquet snapshot and ``out/files`` the CSV files,
+    so the report is computed once for both.
+    """
+    lines.write.mode("overwrite").parquet(f"{out}/lines")
+    snapshot = spark.read.parquet(f"{out}/lines")
+    write_lines_per_capture(snapshot, f"{out}/files")
+    return snapshot
