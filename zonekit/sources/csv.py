@@ -26,8 +26,10 @@ FLOAT_PATTERN = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|in
 NAN_PATTERN = r"(?i)^\s*[+-]?nan\s*$"
 MAX_DIGITS = 38
 
-# One cell per match: a quoted cell (with doubled quotes inside) or a run of non-commas.
-CELL_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# One cell per match: a comma, then a quoted cell (with doubled quotes inside)
+# or a run of non-commas.  Lines are matched with a comma prepended, so every
+# match consumes its separator and no cell is lost after an empty first cell.
+CELL_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r+$", "")
@@ -42,7 +44,7 @@ def unquote(cell: Column) -> Column:
 
 def split_cells(line: Column) -> Column:
     """The line's cells as ``array<string>`` (no cell is NULL)."""
-    raw = F.regexp_extract_all(line, F.lit(CELL_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_PATTERN), 1)
     return F.transform(raw, unquote)
 
 
