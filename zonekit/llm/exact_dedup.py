@@ -8,6 +8,8 @@ before anything is shuffled, however many there are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 
 def normalised(text: Column) -> Column:
     """The text without ASCII white space; null counts as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
+    return reduce(lambda left, space: F.replace(left, F.lit(space), F.lit("")), WHITE_SPACE,
+                  F.coalesce(text, F.lit("")))
 
 
 def md5_128(text: Column) -> Column:
