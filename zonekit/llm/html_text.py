@@ -270,7 +270,7 @@ def _merge_partials(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _templates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"host": batch["host"], "constant": [template(pickle.loads(w)) for w in batch["wrapper"]]})
+        yield pd.DataFrame({"host": batch["host"].tolist(), "constant": [template(pickle.loads(w)) for w in batch["wrapper"]]})
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
