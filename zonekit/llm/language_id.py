@@ -2,7 +2,7 @@
 
 A word seen in training scores each language by its log frequency there.  An
 unseen word falls back to its character n-grams: from each position the
-longest known n-gram is used, each step down costing a fixed penalty.  The
+longest n-gram seen in training is used, down to single characters.  The
 model is small (the most frequent words and n-grams of each language), so it
 is broadcast; prediction is one pass over whole texts.
 """
@@ -25,8 +25,7 @@ from zonekit.session import ship_package
 TRAINING_ROWS = 4000  # per language, about: a bounded random sample of its labelled rows
 MODEL_WORDS = 20000  # per language
 MODEL_GRAMS = 20000  # per language, over all lengths
-GRAM_LENGTHS = (4, 3, 2, 1)
-BACKOFF = math.log(0.4)
+LONGEST_GRAM = 4
 UNKNOWN = "und"
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -42,7 +41,7 @@ def has_letter(text: str | None) -> bool:
 
 def _grams(word: str) -> Iterator[str]:
     padded = f" {word} "
-    for n in GRAM_LENGTHS:
+    for n in range(1, LONGEST_GRAM + 1):
         for at in range(len(padded) - n + 1):
             yield padded[at:at + n]
 
@@ -65,44 +64,48 @@ class LanguageModel:
     def __init__(self, counts: pd.DataFrame):
         self.languages = sorted(counts["lang"].unique())
         at = {lang: i for i, lang in enumerate(self.languages)}
-        self.scores: dict[str, dict[str, np.ndarray]] = {"word": {}, "gram": {}}
+        self.index: dict[str, dict[str, int]] = {"word": {}, "gram": {}}
+        self.logs = {"word": np.zeros((0, len(at))), "gram": np.zeros((0, len(at)))}
         for kind, rows in counts.groupby("kind"):
-            items, codes = pd.factorize(rows["item"])[::-1]
+            codes, items = pd.factorize(rows["item"])
             langs = rows["lang"].map(at).to_numpy()
-            logs = np.empty((len(items), len(self.languages)))
+            logs = np.empty((len(items), len(at)))
             for lang, total in zip(langs, rows["total"]):
                 logs[:, lang] = math.log(0.5 / total)
             logs[codes, langs] = np.log(rows["n"].to_numpy() / rows["total"].to_numpy())
-            self.scores[kind] = dict(zip(items, logs))
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """The word's log frequency per language, or its characters' if it is unknown."""
-        known = self.scores["word"].get(word)
-        if known is not None:
-            return known
-        padded, grams = f" {word} ", self.scores["gram"]
-        total, used = np.zeros(len(self.languages)), 0
-        for at in range(len(padded)):
-            for step, n in enumerate(GRAM_LENGTHS):
-                found = grams.get(padded[at:at + n]) if at + n <= len(padded) else None
-                if found is not None:
-                    total += found + step * BACKOFF
-                    used += 1
-                    break
-        return total / max(used, 1)
-
-    def predict(self, text: str | None, cache: dict[str, np.ndarray]) -> tuple[str, float]:
+            self.index[kind] = {item: i for i, item in enumerate(items)}
+            self.logs[kind] = logs
+
+    def _backed_off(self, unseen: list[str]) -> np.ndarray:
+        """Summed scores of unseen words, each the mean over its longest known n-grams."""
+        index, rows, sizes = self.index["gram"], [], []
+        for word in unseen:
+            padded, before = f" {word} ", len(rows)
+            for at in range(len(word) + 1):
+                for end in range(at + LONGEST_GRAM, at, -1):
+                    row = index.get(padded[at:end])
+                    if row is not None:
+                        rows.append(row)
+                        break
+            if len(rows) > before:
+                sizes.append(len(rows) - before)
+        if not rows:
+            return np.zeros(len(self.languages))
+        weights = np.repeat(1 / np.array(sizes), sizes)
+        return weights @ self.logs["gram"][rows]
+
+    def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood; ties go to the first by name."""
         if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
-        total = np.zeros(len(self.languages))
-        for word, n in Counter(words(text)).items():
-            scores = cache.get(word)
-            if scores is None:
-                if len(cache) > 200_000:
-                    cache.clear()
-                scores = cache[word] = self.word_scores(word)
-            total += n * scores
+        index, total = self.index["word"], np.zeros(len(self.languages))
+        found = words(text)
+        for at in range(0, len(found), 100_000):  # bounds memory for very long texts
+            part = found[at:at + 100_000]
+            rows = np.array([index.get(w, -1) for w in part])
+            known = rows >= 0
+            total += self.logs["word"][rows[known]].sum(axis=0)
+            total += self._backed_off([part[i] for i in np.flatnonzero(~known).tolist()])
         share = np.exp(total - total.max())
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum())
@@ -144,10 +147,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cache: dict[str, np.ndarray] = {}
-        for texts in batches:
-            yield pd.DataFrame([shared.value.predict(t, cache) for t in texts], columns=["lang", "score"])
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
 
     return docs.withColumn(name, predict(F.col(text)))
 
