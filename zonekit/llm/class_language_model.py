@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,27 +33,36 @@ ENDING_UNITS = 400
 ENDING_CHARACTERS = 3
 KNOWN_WORDS = 200_000  # sent to every task; counts of rarer words are joined
 SWEEPS = 10
-END = ""  # the token after a text's last word
+END = b""  # the token after a text's last word
 
 
-def tokens(text: str | None) -> list[str]:
+def tokens(text: bytes | None) -> list[bytes]:
     """Words (runs without ASCII white space, A-Z lower-cased), then one end token."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    return [*(w.decode("utf-8") for w in words), END]
+    words = (text or b"").lower().split()
+    words.append(END)
+    return words
+
+
+def _texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[list[bytes]]:
+    return (tokens(text.as_py()) for text in batch.column(column).cast(pa.binary()))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``(word, n)`` over all of ``texts (text)``."""
 
+    def packed(seen: Counter) -> pa.RecordBatch:
+        words = pa.array(seen.keys(), pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([words, pa.array(seen.values(), pa.int64())], ["word", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
-            for text in batch.column("text"):
-                seen.update(tokens(text.as_py()))
+            for found in _texts(batch):
+                seen.update(found)
             if len(seen) > 500_000:
-                yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+                yield packed(seen)
                 seen.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+        yield packed(seen)
 
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -107,29 +117,39 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
 class Units:
     """The unit of every word: its own, its ending's, or the last one."""
 
-    words: dict[str, int]
+    words: dict[bytes, int]
     endings: dict[str, int]
 
     @property
     def count(self) -> int:
         return len(self.words) + len(self.endings) + 1
 
-    def of(self, word: str) -> int:
+    def of(self, word: bytes) -> int:
         own = self.words.get(word)
-        return self.endings.get(word[-ENDING_CHARACTERS:], self.count - 1) if own is None else own
+        if own is not None:
+            return own
+        return self.endings.get(word.decode("utf-8")[-ENDING_CHARACTERS:], self.count - 1)
+
+
+def _places(words: list[bytes], index: dict[bytes, int]) -> np.ndarray:
+    """Each word's place in ``index``, or -1."""
+    return np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
 
 
-def _unit_bigrams(texts: DataFrame, units: Units, known: dict[str, int]) -> np.ndarray:
-    size, shared = units.count, texts.sparkSession.sparkContext.broadcast((units, known))
+def _unit_bigrams(texts: DataFrame, units: Units, known: list[bytes], known_units: np.ndarray) -> np.ndarray:
+    size, shared = units.count, texts.sparkSession.sparkContext.broadcast((units, known, known_units))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, known = shared.value
-        cells = np.zeros(size * size, np.int64)
+        units, known, known_units = shared.value
+        index, of = {w: i for i, w in enumerate(known)}, np.append(known_units, 0)
+        cells, start = np.zeros(size * size, np.int64), units.of(END)
         for batch in batches:
-            for text in batch.column("text"):
-                row = [known[w] if w in known else units.of(w) for w in (END, *tokens(text.as_py()))]
-                ids = np.array(row, np.int64)
-                np.add.at(cells, ids[:-1] * size + ids[1:], 1)
+            for words in _texts(batch):
+                at = _places(words, index)
+                ids = of[at]
+                for i in np.flatnonzero(at < 0).tolist():
+                    ids[i] = units.of(words[i])
+                np.add.at(cells, np.concatenate([[start], ids[:-1]]) * size + ids, 1)
         used = np.flatnonzero(cells)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(cells[used])], ["cell", "n"])
 
@@ -144,7 +164,9 @@ class Model:
     """Bounded tables of the model; counts of rare words stay in ``vocabulary``."""
 
     units: Units
-    known: dict[str, tuple[int, int]]  # unit and count of frequent words
+    known: list[bytes]  # frequent words, with their units and counts
+    known_units: np.ndarray
+    known_counts: np.ndarray
     class_of: np.ndarray
     step: np.ndarray  # log10 probability of a class after a class, and of a unit in its class
     in_class: np.ndarray
@@ -174,20 +196,24 @@ def train(texts: DataFrame, known_words: int = KNOWN_WORDS, classes: int = CLASS
     vocabulary = staged(count_words(texts), "vocabulary")
     totals = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1),
                             F.count_if(F.col("n") == 2)).first()
-    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(known_words).toPandas()
+    # The most frequent words, by the lowest count that leaves no more than wanted.
+    sizes = vocabulary.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(known_words).toPandas()
+    enough = sizes["n"][sizes["words"].cumsum() <= known_words].min() if len(sizes) else 0
+    frequent = vocabulary.filter(F.col("n") >= int(enough)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     top = frequent.head(WORD_UNITS)
     ending = F.right("word", F.lit(ENDING_CHARACTERS))
     rare = vocabulary.join(F.broadcast(texts.sparkSession.createDataFrame([(w,) for w in top["word"]], "word string")),
                            "word", "left_anti")
     by_ending = rare.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types"))
     endings = by_ending.orderBy(F.desc("n"), "ending").limit(ENDING_UNITS).toPandas()
-    units = Units({w: i for i, w in enumerate(top["word"])}, {e: len(top) + i for i, e in enumerate(endings["ending"])})
+    units = Units({w.encode(): i for i, w in enumerate(top["word"])}, {e: len(top) + i for i, e in enumerate(endings["ending"])})
     unit_tokens = np.array([*top["n"], *endings["n"], 0], np.int64)
     unit_types = np.array([*(1 for _ in top["n"]), *endings["types"], 0], np.int64)
     unit_tokens[-1], unit_types[-1] = totals[0] - unit_tokens.sum(), totals[1] - unit_types.sum()
-    known = {w: (units.of(w), n) for w, n in zip(frequent["word"], frequent["n"].tolist())}
+    known = [w.encode() for w in frequent["word"]]
+    known_units = np.array([units.of(w) for w in known], np.int64)
 
-    bigrams = _unit_bigrams(texts, units, {w: u for w, (u, _) in known.items()})
+    bigrams = _unit_bigrams(texts, units, known, known_units)
     class_of = exchange_classes(bigrams, classes)
     member = np.eye(classes)[class_of]
     follows = member.T @ bigrams @ member
@@ -197,7 +223,7 @@ def train(texts: DataFrame, known_words: int = KNOWN_WORDS, classes: int = CLASS
     weight = unit_tokens + 0.5
     in_class = np.log10(weight / (member.T @ weight)[class_of])
     discount = (totals[2] + 1) / (totals[2] + 2 * totals[3] + 2)
-    return Model(units, known, class_of, step, in_class, unit_tokens, unit_types, discount, totals[0], totals[1], vocabulary)
+    return Model(units, known, known_units, frequent["n"].to_numpy(np.int64), class_of, step, in_class, unit_tokens, unit_types, discount, totals[0], totals[1], vocabulary)
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text", carry: list[str] | None = None) -> DataFrame:
@@ -214,37 +240,36 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", carry: list[s
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, row = shared.value, TaskContext.get().partitionId() << 33
-        words = {w: i for i, w in enumerate(m.known)}
-        unit = np.array([*(u for u, _ in m.known.values()), 0], np.int64)
-        base = np.array([*(np.log10(n + 1.0) for _, n in m.known.values()), 0.0])
-        within = np.array([*(m.in_unit(u, n) for u, n in m.known.values()), 0.0])
+        index = {w: i for i, w in enumerate(m.known)}
+        of, base = np.append(m.known_units, 0), np.append(np.log10(m.known_counts + 1.0), 0.0)
+        within = np.array([*(m.in_unit(u, n) for u, n in zip(m.known_units, m.known_counts)), 0.0])
         start = m.class_of[m.units.of(END)]
         for batch in batches:
             out: list[tuple] = []
             rare: list[tuple] = []
-            for text in batch.column("_text"):
-                found = tokens(text.as_py())
-                at = np.array([words.get(w, -1) for w in found], np.int64)
-                units = unit[at]
+            for words in _texts(batch, "_text"):
+                at = _places(words, index)
+                units = of[at]
                 missing = np.flatnonzero(at < 0).tolist()
                 for i in missing:
-                    units[i] = m.units.of(found[i])
+                    units[i] = m.units.of(words[i])
                 classes = m.class_of[units]
                 steps = m.step[np.concatenate([[start], classes[:-1]]), classes]
                 total = steps.sum() + m.in_class[units].sum() + within[at].sum()
-                out.append((row, len(found), len(found) - len(missing), float(base[at].sum()), float(total)))
-                rare += [(row, w, m.units.of(w), n) for w, n in Counter(found[i] for i in missing).items()]
+                out.append((row, len(words), len(words) - len(missing), float(base[at].sum()), float(total)))
+                # a word always has the same unit
+                rare += [(row, w, u, n) for (w, u), n in Counter((words[i], int(units[i])) for i in missing).items()]
                 row += 1
             places = pa.array([*range(len(out)), *[None] * len(rare)], pa.int64())
             columns = zip(*((r, None, None, n, k, b, s) for r, n, k, b, s in out),
                           *((r, w, u, n, None, None, None) for r, w, u, n in rare))
             yield pa.RecordBatch.from_arrays([*(batch.column(c).take(places) for c in carry),
-                                              *map(pa.array, columns, kinds)], names)
+                                              *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
 
     names = [*carry, "row", "word", "unit", "n", "known", "base", "score"]
-    kinds = [pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    kinds = [pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     schema = ", ".join([*(f"`{c}` {dict(slim.dtypes)[c]}" for c in carry),
-                        "row long, word string, unit int, n long, known long, base double, score double"])
+                        "row long, word binary, unit int, n long, known long, base double, score double"])
     parts = staged(slim.mapInArrow(score, schema), "scores")
     texts = parts.filter("word is null")
     seen = F.coalesce("seen", F.lit(0))
@@ -253,7 +278,7 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", carry: list[s
         [(i, float(max(n, 1)), float(u)) for i, (n, u) in enumerate(zip(model.unit_tokens, unseen))],
         "unit int, tokens double, unseen double"))
     chance = F.when(seen > 0, seen - model.discount).otherwise(F.col("unseen")) / F.col("tokens")
-    rare = (parts.filter("word is not null").select("row", "word", "unit", "n")
+    rare = (parts.filter("word is not null").select("row", F.decode("word", "UTF-8").alias("word"), "unit", "n")
             .join(vocabulary.select("word", F.col("n").alias("seen")), "word", "left").join(sizes, "unit")
             .groupBy("row").agg(F.sum(F.when(seen > 0, F.col("n")).otherwise(0)).alias("rare_known"),
                                 F.sum(F.col("n") * F.log10(seen + 1)).alias("rare_base"),

@@ -255,7 +255,8 @@ def _partial_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         if len(wrappers) > 10_000:
             yield _packed(wrappers)
             wrappers = {}
-    yield _packed(wrappers)
+    if wrappers:
+        yield _packed(wrappers)
 
 
 def _packed(wrappers: dict[str, Slot]) -> pd.DataFrame:
