@@ -24,8 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.llm.common import hash_remainder, staged, table
-from zonekit.session import ship_package
+from zonekit.llm.common import hash_remainder, python_ready, staged, table
 
 CLASSES = 64
 WORD_UNITS = 600
@@ -192,7 +191,7 @@ class Model:
 
 def train(texts: DataFrame, known_words: int = KNOWN_WORDS, classes: int = CLASSES) -> Model:
     """Fit the model on all of ``texts (text)``; null counts as empty."""
-    ship_package(texts.sparkSession)
+    python_ready(texts.sparkSession)
     vocabulary = staged(count_words(texts), "vocabulary")
     totals = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1),
                             F.count_if(F.col("n") == 2)).first()

@@ -7,7 +7,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.session import work_path
+from zonekit.session import ship_package, work_path
+
+
+BATCH_ROWS = 500
+
+
+def python_ready(spark: SparkSession) -> None:
+    """Prepare a session for Python tasks over whole texts.
+
+    Ships the package, and lowers the session's Arrow batch size to
+    ``BATCH_ROWS`` where it is larger: at the default of 10,000 rows a batch
+    of long texts takes hundreds of megabytes in every Python worker.
+    """
+    ship_package(spark)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

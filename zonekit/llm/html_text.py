@@ -28,8 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.llm.common import staged, table
-from zonekit.session import ship_package
+from zonekit.llm.common import python_ready, staged, table
 
 ARTICLE = {"article", "main"}
 MAX_SIBLINGS = 200  # slots a wrapper keeps under one node
@@ -293,7 +292,7 @@ def extract_text(pages: DataFrame, html_column: str = "html", url: str = "url",
 
     Pages without a host in their URL share no wrapper.
     """
-    ship_package(pages.sparkSession)
+    python_ready(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#]+)", 1))
     host = F.when(host != "", host)
     constant = staged(host_templates(pages.select(host.alias("host"), F.col(html_column).alias("html"))), "templates")

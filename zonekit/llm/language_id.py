@@ -19,8 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonekit.llm.common import hash_remainder, table
-from zonekit.session import ship_package
+from zonekit.llm.common import hash_remainder, python_ready, table
 
 TRAINING_ROWS = 4000  # per language, about: a bounded random sample of its labelled rows
 MODEL_WORDS = 20000  # per language
@@ -118,7 +117,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
     The counts of the sample are aggregated in Spark; only the most frequent
     words and n-grams of each language reach the driver.
     """
-    ship_package(labelled.sparkSession)
+    python_ready(labelled.sparkSession)
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"),
                            F.pmod(F.xxhash64(text), F.lit(1_000_000)).alias("draw")).filter("lang is not null")
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -143,7 +142,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     A null text, or one without a letter, is ``und`` with score 0.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    python_ready(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")

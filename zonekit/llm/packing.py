@@ -22,8 +22,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.llm.common import staged, table, tokenizer_file
-from zonekit.session import ship_package
+from zonekit.llm.common import python_ready, staged, table, tokenizer_file
 
 SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 4096
@@ -144,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", t
     ``tokenizer.json`` on the driver.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    python_ready(spark)
     name = tokenizer_file(spark, tokenizer)
     named = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
     kind = dict(named.dtypes)["doc_id"]

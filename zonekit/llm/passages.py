@@ -26,8 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonekit.llm.common import staged, table
-from zonekit.session import ship_package
+from zonekit.llm.common import python_ready, staged, table
 
 MIN_WORDS = 50
 ANCHOR_WORDS = 25
@@ -90,7 +89,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     one row or by several that overlap or touch.  Rows sharing an id count as
     one document; rows with a null id are left out.
     """
-    ship_package(docs.sparkSession)
+    python_ready(docs.sparkSession)
     named = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
 
     def keep_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

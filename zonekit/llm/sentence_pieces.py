@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from zonekit.llm.common import table, tokenizer_file
-from zonekit.session import ship_package
+from zonekit.llm.common import python_ready, table, tokenizer_file
 
 SPACE = "▁".encode()
 
@@ -155,7 +154,7 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text:
     is the path of a SentencePiece model on the driver.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    python_ready(spark)
     name = tokenizer_file(spark, model)
     named = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
 

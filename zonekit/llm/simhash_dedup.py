@@ -21,9 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.llm.common import staged, table
+from zonekit.llm.common import python_ready, staged, table
 from zonekit.llm.components import connected_components
-from zonekit.session import ship_package
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -58,7 +57,7 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 def with_fingerprint(docs: DataFrame, text: str = "text", words: int = SHINGLE_WORDS,
                      name: str = "fingerprint") -> DataFrame:
     """``docs`` with its SimHash as a ``bigint`` column ``name`` (null text counts as empty)."""
-    ship_package(docs.sparkSession)
+    python_ready(docs.sparkSession)
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
