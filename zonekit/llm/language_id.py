@@ -46,15 +46,27 @@ def _grams(word: str) -> Iterator[str]:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
-            seen = Counter(w for t in texts for w in words(t))
+    seen: dict[str, Counter] = {}
+
+    def counted() -> Iterator[pd.DataFrame]:
+        for lang, found in seen.items():
             grams: Counter = Counter()
-            for word, n in seen.items():
+            for word, n in found.items():
                 for gram in _grams(word):
                     grams[gram] += n
-            for kind, found in (("word", seen), ("gram", grams)):
-                yield pd.DataFrame({"lang": lang, "kind": kind, "item": list(found), "n": list(found.values())})
+            for kind, items in (("word", found), ("gram", grams)):
+                if items:
+                    yield pd.DataFrame({"lang": lang, "kind": kind, "item": list(items), "n": list(items.values())})
+        seen.clear()
+
+    for batch in batches:
+        for lang, texts in batch.groupby("lang")["text"]:
+            found = seen.setdefault(lang, Counter())
+            for text in texts:
+                found.update(words(text))
+        if sum(map(len, seen.values())) > 200_000:
+            yield from counted()
+    yield from counted()
 
 
 class LanguageModel:
