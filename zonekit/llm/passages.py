@@ -1,7 +1,7 @@
 """Repeated passages across documents, through sparse suffix arrays.
 
 Of all suffixes of all texts only those that start at a minimiser are kept: a
-position whose next ``ANCHOR_WORDS`` words hash lowest within some stretch of
+position whose next ``min_words / 2`` words hash lowest within some stretch of
 ``min_words``.  The choice depends on the words alone, so two copies of a
 passage of ``min_words`` keep the same suffixes.  Sorted by what they start
 with, suffixes of repeated text become neighbours; those without an equal
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from zonekit.llm.common import python_ready, staged, table
 
 MIN_WORDS = 50
-ANCHOR_WORDS = 25
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -81,7 +80,7 @@ def _repeated(hashes: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
-                      min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
+                      min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of at least ``min_words`` words that a document with a smaller id has too.
 
     Columns: ``<id>``, ``first_id`` (the smallest id with these words),
@@ -90,6 +89,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     one document; rows with a null id are left out.
     """
     python_ready(docs.sparkSession)
+    anchor_words = (min_words + 1) // 2
     named = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
 
     def keep_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
