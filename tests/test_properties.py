@@ -6,7 +6,6 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from conftest import make_texts, make_zones
 from zonekit.operators import nesting, profile
@@ -37,12 +36,11 @@ def build(draw_rows):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(ZONE, min_size=1, max_size=25), st.sampled_from([1, 3, 17, 10**6]))
-def test_pairs_do_not_depend_on_bin_width(spark, drawn, width):
+@given(st.lists(ZONE, min_size=1, max_size=25), st.sampled_from([1, 2, 6, 40]))
+def test_pairs_do_not_depend_on_duration_classes(spark, drawn, bits):
     rows = build(drawn)
     zones = make_zones(spark, rows + rows[:3])
-    widths = nesting.bin_widths(zones).withColumn("width", F.lit(width).cast("long"))
-    got = nesting.containment_pairs(zones, widths=widths)
+    got = nesting.containment_pairs(zones, bits=bits)
     pairs = [(r["parent_zone_id"], r["child_zone_id"]) for r in got.collect()]
     assert len(pairs) == len(set(pairs))
     assert set(pairs) == brute_pairs(rows)

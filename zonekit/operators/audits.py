@@ -27,7 +27,7 @@ def ascii_lower(col: Column) -> Column:
 
 def trim_spaces(col: Column) -> Column:
     """Remove leading and trailing space characters (U+0020) only."""
-    return F.regexp_replace(col, r"^ +| +$", "")
+    return F.trim(col)
 
 
 def orphan_zones(zones: DataFrame) -> DataFrame:
@@ -37,17 +37,14 @@ def orphan_zones(zones: DataFrame) -> DataFrame:
     holds its start but ends too early; otherwise ``no_container``.
     """
     z = distinct_zones(zones, NEST_COLUMNS)
-    widths = bin_widths(zones)
-    contained = containment_pairs(zones, widths=widths)
-    stabbed = containment_pairs(zones, widths=widths, require_end=False)
-    has_parent = contained.select("capture_id", F.col("child_zone_id").alias("zone_id")).distinct()
-    has_start_holder = (stabbed.select("capture_id", F.col("child_zone_id").alias("zone_id"))
-                        .distinct().withColumn("_held", F.lit(True)))
-    nested = z.filter(F.col("depth") > 0).join(has_parent, ["capture_id", "zone_id"], "left_anti")
-    return (nested.join(has_start_holder, ["capture_id", "zone_id"], "left")
+    holders = containment_pairs(zones, parent_columns=["end_tsc"], child_columns=["end_tsc"], require_end=False)
+    held = holders.groupBy("capture_id", F.col("child_zone_id").alias("zone_id")).agg(
+        F.max(F.col("child_end_tsc") <= F.col("parent_end_tsc")).alias("_contained"))
+    return (z.filter(F.col("depth") > 0).join(held, ["capture_id", "zone_id"], "left")
+            .filter(~F.coalesce("_contained", F.lit(False)))
             .select("capture_id", "zone_id", "thread_id", "depth",
                     F.when(F.col("end_tsc").isNull(), "open")
-                    .when(F.col("_held"), "overhang")
+                    .when(F.col("_contained").isNotNull(), "overhang")
                     .otherwise("no_container").alias("reason")))
 
 
@@ -59,7 +56,7 @@ def overlapping_children(zones: DataFrame) -> DataFrame:
     reported once and non-overlapping children are never compared.
     """
     widths = bin_widths(zones)
-    pairs = containment_pairs(zones, child_columns=["start_tsc", "end_tsc", "depth"], widths=widths)
+    pairs = containment_pairs(zones, child_columns=["start_tsc", "end_tsc", "depth"])
     kids = pairs.filter(F.col("child_end_tsc") > F.col("child_start_tsc"))
     w = widths.select("capture_id", F.col("depth").alias("child_depth"),
                       F.col("width").alias("kid_width"))

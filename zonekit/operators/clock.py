@@ -49,8 +49,9 @@ def clock_rate(ticks: DataFrame, session_info: DataFrame) -> DataFrame:
         F.min_by(F.struct("tick", "tsc"), "pos").alias("a"),
         F.max_by(F.struct("tick", "tsc"), "pos").alias("b"))
     tps = ticks_per_second(session_info)
-    slope = F.col("b.tsc").cast("double") - F.col("a.tsc").cast("double")
-    dtick = F.col("b.tick").cast("double") - F.col("a.tick").cast("double")
+    # Counters can exceed 2^53, so they are subtracted before they become doubles.
+    slope = (F.col("b.tsc") - F.col("a.tsc")).cast("double")
+    dtick = (F.col("b.tick") - F.col("a.tick")).cast("double")
     raw = F.when(dtick != 0, slope / dtick) * F.col("ticks_per_second").cast("double")
     return (counts.join(pair, "capture_id", "left")
             .join(tps, "capture_id", "full")
@@ -140,9 +141,9 @@ def interpolated_seconds(zones: DataFrame, ticks: DataFrame, session_info: DataF
                 & (out["_cx"] >= s["_lo"]) & (out["_cx"] <= s["_hi"]))
         out = out.join(s, cond, "left")
         secs = ((F.col("_a_tick").cast("double")
-                 + (x.cast("double") - F.col("_a_tsc").cast("double"))
-                 * (F.col("_b_tick").cast("double") - F.col("_a_tick").cast("double"))
-                 / (F.col("_b_tsc").cast("double") - F.col("_a_tsc").cast("double")))
+                 + (x - F.col("_a_tsc")).cast("double")
+                 * (F.col("_b_tick") - F.col("_a_tick")).cast("double")
+                 / (F.col("_b_tsc") - F.col("_a_tsc")).cast("double"))
                 / F.col("_tps").cast("double"))
         out = out.withColumn(f"{col[:-4] if col.endswith('_tsc') else col}_s", secs).drop(
             "_c", "_bin", "_lo", "_hi", "_a_tsc", "_a_tick", "_b_tsc", "_b_tick", "_tps",

@@ -6,39 +6,41 @@
 child may have several parents (a zero-length zone on a shared boundary).
 
 Joining on ``(capture, thread, depth)`` alone is quadratic within each key and
-runs a hot thread in one task.  Instead the time axis is cut into bins whose
-width is chosen per capture and parent depth: each child falls in the single
-bin of its start, each parent is exploded over the bins it spans, and the join
-is an equi-join on ``(capture, thread, parent depth, bin)`` with the exact
-containment test as a residual.  A child has one bin, so no pair is produced
-twice, and the result does not depend on the width.
-
-The width for a (capture, depth) level is ``sum(parent durations) /
-max(#parents, #children)``, at least 1.  That bounds the exploded parent rows
-by ``#parents + max(#parents, #children)`` while keeping about one child per
-parent bin.
+runs a hot thread in one task.  Instead parents are put in classes by duration,
+each class with time bins that suit it: a parent spans at most five bins, and
+a child looks up the one bin of its start in every class that its capture and
+level has, three or four as a rule.  The join is an equi-join on ``(capture,
+thread, parent depth, class, bin)`` with the exact containment test as a
+residual.  Durations may be as uneven as they like: a long parent never widens
+the bins of short ones.  Where few parents of a class face many children, those
+are dealt over several copies of the parent, so one root zone with all children
+is no single task's work.  Every (parent, child) pair meets in one class, bin
+and share, so none is produced twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.functions import duration, integral_divide
+from zonekit.functions import duration
 from zonekit.operators.sizing import broadcast_if_small
 from zonekit.operators.zones import distinct_zones
 
 NEST_COLUMNS = ["capture_id", "zone_id", "thread_id", "depth", "start_tsc", "end_tsc"]
-JOIN_KEYS = ["capture_id", "thread_id", "p_depth", "bin"]
+JOIN_KEYS = ["capture_id", "thread_id", "p_depth", "klass", "bin", "share"]
+CLASS_BITS = 6  # durations of a class differ by less than a factor of 2 ** CLASS_BITS
+SHARE_CHILDREN = 64  # children per parent and share, about
+MAX_SHARES = 4096
 
 
 def bin_widths(zones: DataFrame) -> DataFrame:
-    """Bin width per ``(capture_id, depth)`` of the parent level.
+    """The mean duration per ``(capture_id, depth)``, for cutting a level's time axis into bins.
 
     Computed from raw (possibly repeated) rows with map-side partial
-    aggregation; the width only tunes the join and never changes its result.
+    aggregation; the width only tunes a join and never changes its result.
     """
     valid = F.col("end_tsc") >= F.col("start_tsc")
     stats = zones.groupBy("capture_id", "depth").agg(
@@ -59,9 +61,31 @@ def bin_widths(zones: DataFrame) -> DataFrame:
                 ).alias("width")))
 
 
+def _duration_class(bits: int) -> Column:
+    return F.floor(F.log2(duration().cast("double") + 1) / bits).cast("int")
+
+
+def _bin(column: str, bits: int) -> Column:
+    """The time bin of a cycle count; a class's bins are a quarter of its longest duration."""
+    shift = F.greatest((F.col("klass") + 1) * bits - 2, F.lit(0))
+    return F.call_function("shiftright", F.col(column), shift)
+
+
+def parent_classes(zones: DataFrame, bits: int = CLASS_BITS) -> DataFrame:
+    """``capture_id, depth, klass, shares`` for the duration classes among each level's parents.
+
+    Counted from raw (possibly repeated) rows; the shares only tune the join.
+    """
+    counts = zones.groupBy("capture_id", "depth", _duration_class(bits).alias("klass")).agg(F.count(F.lit(1)).alias("n"))
+    kids = counts.groupBy("capture_id", (F.col("depth") - 1).alias("depth")).agg(F.sum("n").alias("n_children"))
+    shares = F.ceil(F.col("n_children") / F.col("n") / SHARE_CHILDREN)
+    return (counts.filter("klass is not null").join(kids, ["capture_id", "depth"])
+            .select("capture_id", "depth", "klass", F.least(shares, F.lit(MAX_SHARES)).cast("int").alias("shares")))
+
+
 def containment_pairs(zones: DataFrame, parent_columns: Sequence[str] = (),
-                      child_columns: Sequence[str] = (), widths: DataFrame | None = None,
-                      require_end: bool = True) -> DataFrame:
+                      child_columns: Sequence[str] = (), require_end: bool = True,
+                      bits: int = CLASS_BITS) -> DataFrame:
     """All direct (parent, child) pairs, each once.
 
     Returns ``capture_id, parent_zone_id, child_zone_id, child_dur`` plus the
@@ -75,34 +99,36 @@ def containment_pairs(zones: DataFrame, parent_columns: Sequence[str] = (),
     join needs no further shuffle and no separate de-duplication pass.
     """
     z = zones.select(*dict.fromkeys(NEST_COLUMNS + list(parent_columns) + list(child_columns)))
-    w = broadcast_if_small(widths if widths is not None else bin_widths(zones))
+    classes = broadcast_if_small(parent_classes(zones.filter("end_tsc is null or end_tsc >= start_tsc"), bits))
 
     parents = (
         z.filter(F.col("end_tsc").isNotNull() & (F.col("end_tsc") >= F.col("start_tsc")))
-        .join(w, ["capture_id", "depth"])
+        .withColumn("klass", _duration_class(bits))
+        .join(classes, ["capture_id", "depth", "klass"])
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         .select(
-            "capture_id", "thread_id",
+            "capture_id", "thread_id", "klass", "share",
             F.col("depth").alias("p_depth"),
             F.col("zone_id").alias("parent_zone_id"),
             F.col("start_tsc").alias("p_start"),
             F.col("end_tsc").alias("p_end"),
             *[F.col(c).alias(f"parent_{c}") for c in parent_columns],
-            F.explode(F.sequence(integral_divide(F.col("start_tsc"), F.col("width")),
-                                 integral_divide(F.col("end_tsc"), F.col("width")))).alias("bin"),
+            F.explode(F.sequence(_bin("start_tsc", bits), _bin("end_tsc", bits))).alias("bin"),
         )
         .repartition(*JOIN_KEYS).distinct()
     )
     children = (
         z.filter(F.col("end_tsc").isNotNull() & (F.col("depth") >= 1))
         .withColumn("p_depth", F.col("depth") - 1)
-        .join(w.withColumnRenamed("depth", "p_depth"), ["capture_id", "p_depth"])
+        .join(classes.withColumnRenamed("depth", "p_depth"), ["capture_id", "p_depth"])
         .select(
-            "capture_id", "thread_id", "p_depth",
+            "capture_id", "thread_id", "p_depth", "klass",
+            F.pmod(F.xxhash64("zone_id"), F.col("shares")).cast("int").alias("share"),
             F.col("zone_id").alias("child_zone_id"),
             F.col("start_tsc").alias("c_start"),
             F.col("end_tsc").alias("c_end"),
             *[F.col(c).alias(f"child_{c}") for c in child_columns],
-            integral_divide(F.col("start_tsc"), F.col("width")).alias("bin"),
+            _bin("start_tsc", bits).alias("bin"),
         )
         .repartition(*JOIN_KEYS).distinct()
     )

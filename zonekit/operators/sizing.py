@@ -3,8 +3,11 @@
 Small per-capture tables (clock rates, bin widths) are joined to the zones,
 which are large and skewed by capture.  Hash-partitioning the zones by capture
 would put a whole capture in one task, so these tables are broadcast, but only
-after their row count has been measured.  Beyond the limit the join is left to
+after their size has been measured.  Beyond the limit the join is left to
 Spark, whose adaptive skew handling splits oversized partitions.
+
+Nothing is cached: Spark answers later queries from a cached plan even when
+new files have landed under the same path.
 """
 
 from __future__ import annotations
@@ -12,31 +15,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 2_000_000
-
-_cached: list[DataFrame] = []
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
-    The table is cached so that counting it is not repeated by the join; the
-    count reads at most ``max_rows + 1`` rows.  Long-running jobs call
-    :func:`release_size_checks` once the plans using these tables have run.
-    """
-    cached = df.cache()
-    _cached.append(cached)
-    n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached
 
+def _row_bytes(df: DataFrame) -> int:
+    """About the size of a row in memory: 8 bytes a field, 32 more for a text."""
+    return 16 + sum(40 if kind == "string" else 8 for _, kind in df.dtypes)
 
-def release_size_checks() -> None:
-    """Unpersist the small tables cached by :func:`broadcast_if_small` so far."""
-    while _cached:
-        _cached.pop().unpersist()
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df``, a table of numbers and short keys, when it is at most ``max_bytes``.
 
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+    The count that decides reads no more rows than the limit allows.
+    """
+    most = max_bytes // _row_bytes(df)
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
 def broadcast_if_bytes_small(df: DataFrame, text_columns: list[str],
@@ -44,15 +37,12 @@ def broadcast_if_bytes_small(df: DataFrame, text_columns: list[str],
     """Broadcast ``df`` when its measured size is at most ``max_bytes``.
 
     The size is the text bytes of ``text_columns`` plus 32 bytes per row for
-    the other fields, measured with one aggregate over the cached table.
-    Dictionaries grow with the number of captures, so this decides at run
-    time instead of trusting the planner's file-size estimate.
+    the other fields.  Dictionaries grow with the number of captures, so this
+    decides at run time instead of trusting the planner's file-size estimate.
     """
-    cached = df.cache()
-    _cached.append(cached)
     size = F.lit(0)
     for c in text_columns:
         size = size + F.coalesce(F.octet_length(c), F.lit(0))
-    row = cached.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
     total = (row["b"] or 0) + 32 * row["n"]
-    return F.broadcast(cached) if total <= max_bytes else cached
+    return F.broadcast(df) if total <= max_bytes else df

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonekit.operators.profile import zone_profile
-from zonekit.operators.sizing import release_size_checks
 from zonekit.session import path_exists, remove_own_path, work_path
 from zonekit.sources import export, store
-from zonekit.tables import SCHEMAS, check_schema, read_table
+from zonekit.tables import SCHEMAS, check_schema, read_by_capture, read_table
 
 INGEST_KEYS = {
     "zones": ["capture_id", "zone_id"],
@@ -49,7 +48,7 @@ def write_partitioned(df: DataFrame, path: str) -> None:
 def _read_partitioned(spark: SparkSession, path: str, table: str) -> DataFrame:
     schema = SCHEMAS[table]
     other = [f for f in schema.fields if f.name != "capture_id"]
-    df = spark.read.parquet(path)
+    df = read_by_capture(spark, path)
     return df.select("capture_id", *[F.col(f.name).cast(f.dataType) for f in other])
 
 
@@ -66,7 +65,7 @@ def capture_ingest(spark: SparkSession, inputs: dict[str, DataFrame], out: str)
         target = f"{out.rstrip('/')}/{table}"
         write_partitioned(dedupe(df, INGEST_KEYS[table]), target)
         read = df.groupBy("capture_id").agg(F.count(F.lit(1)).alias("rows_read"))
-        written = (spark.read.parquet(target).groupBy("capture_id")
+        written = (read_by_capture(spark, target).groupBy("capture_id")
                    .agg(F.count(F.lit(1)).alias("rows_written")))
         parts.append(read.join(written, "capture_id", "left")
                      .select("capture_id", F.lit(table).alias("table_name"), "rows_read",
@@ -159,7 +158,7 @@ def run_corpus_profile(spark: SparkSession, folder: str, out: str) -> DataFrame:
     usable = store.usable_captures(manifest, heads, catalog)
     profile_path = f"{out}/profile"
     if path_exists(spark, profile_path):
-        done = spark.read.parquet(profile_path).select("capture_id").distinct()
+        done = read_by_capture(spark, profile_path).select("capture_id").distinct()
         usable = usable.join(done, "capture_id", "left_anti")
     usable = usable.cache()
     if not usable.isEmpty():
@@ -172,14 +171,12 @@ def run_corpus_profile(spark: SparkSession, folder: str, out: str) -> DataFrame:
         export.write_lines_per_capture(export.profile_lines(written), f"{out}/reports", mode="append")
         write_partitioned(written, profile_path)
         remove_own_path(spark, staging)
-    release_size_checks()
     cols = ["capture_id", "rank", "excl", "incl", "num_inst", "name", "thread", "num_parts",
             "min_depth", "max_depth"]
     if not path_exists(spark, profile_path):
         return zone_profile(read_table(spark, folder, "zones").limit(0),
                             read_table(spark, folder, "zone_texts").limit(0))
-    return spark.read.parquet(profile_path).withColumn(
-        "capture_id", F.col("capture_id").cast("string")).select(*cols)
+    return read_by_capture(spark, profile_path).select(*cols)
 
 
 def ingest_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,9 +86,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on local disk or any Hadoop file system."""
-    if path.startswith("/") or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
+    """Whether a file or folder exists in the file system that Spark would use for ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -110,8 +108,4 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one job's output."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") and not path.startswith("file:"):
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

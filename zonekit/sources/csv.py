@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 from zonekit.operators.ordered import with_row_number, with_sorted_rank
 
 # Cell kinds as regular expressions (Java syntax).
-INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
-FLOAT_PATTERN = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)\s*$"
-NAN_PATTERN = r"(?i)^\s*[+-]?nan\s*$"
+INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
+FLOAT_PATTERN = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)\s*\z"
+NAN_PATTERN = r"(?i)^\s*[+-]?nan\s*\z"
 MAX_DIGITS = 38
 
-# One cell per match: a comma, then a quoted cell (with doubled quotes inside)
-# or a run of non-commas.  Lines are matched with a comma prepended, so every
+# One cell per match: a comma, then any mix of quoted runs (which may hold commas)
+# and unquoted ones; a quote that is never closed is an ordinary character.  Lines are matched with a comma prepended, so every
 # match consumes its separator and no cell is lost after an empty first cell.
-CELL_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+CELL_PATTERN = r',((?:"[^"]*"|[^,"]|"(?![^"]*"))*+)'
+
 
 def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r+$", "")
@@ -37,7 +38,7 @@ def strip_cr(line: Column) -> Column:
 
 def unquote(cell: Column) -> Column:
     """Remove enclosing quotes and undouble inner quotes of a quoted cell."""
-    quoted = (F.length(cell) >= 2) & cell.startswith('"') & cell.endswith('"')
+    quoted = cell.rlike(r'(?s)\A"(?:[^"]|"")*+"\z')
     inner = F.regexp_replace(F.substring(cell, F.lit(2), F.length(cell) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(cell)
 
@@ -69,7 +70,7 @@ def cell_kind(cell: Column) -> Column:
 
 
 def _trimmed(cell: Column) -> Column:
-    return F.regexp_replace(cell, r"^\s+|\s+$", "")
+    return F.regexp_replace(cell, r"^\s+|\s+\z", "")
 
 
 def typed_cell(cell: Column) -> Column:
@@ -131,13 +132,13 @@ def natural_sort_key(cell: Column) -> Column:
     """Sort key: numbers by value (NaN after all numbers), then text by code points."""
     t = typed_cell(cell)
     is_text = t["kind"] == "text"
-    exact = F.when(t["kind"] == "integer", t["int_value"].cast("decimal(38,6)")).otherwise(
-        F.when(~F.isnan(t["float_value"]) & (F.abs(t["float_value"]) < F.lit(1e31)),
-               t["float_value"].try_cast("decimal(38,6)")))
+    # Numbers whose doubles are equal are told apart by their whole part, then by the rest.
+    whole = F.when(t["kind"] == "integer", t["int_value"]).otherwise(
+        F.when(~F.isnan(t["float_value"]), F.floor(t["float_value"]).try_cast("decimal(38,0)")))
     return F.struct(
         is_text.cast("int").alias("cls"),
         F.when(~is_text, t["float_value"]).alias("num"),
-        exact.alias("exact"),
+        whole.alias("exact"),
         F.when(is_text, cell).alias("txt"))
 
 

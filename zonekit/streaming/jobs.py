@@ -24,10 +24,9 @@ from zonekit.functions import duration
 from zonekit.operators.profile import zone_profile
 from zonekit.operators.zones import distinct_texts
 from zonekit.plans.corpus import INGEST_KEYS, merge_zones, write_partitioned
-from zonekit.operators.sizing import release_size_checks
 from zonekit.session import path_exists, remove_own_path, work_path
 from zonekit.sources.store import file_status
-from zonekit.tables import SCHEMAS, check_schema, table_path
+from zonekit.tables import SCHEMAS, check_schema, read_by_capture, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -78,7 +77,7 @@ def zone_totals_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
     def apply(batch: DataFrame, batch_id: int) -> None:
         if path_exists(spark, totals_path):
             touched = batch.select("capture_id").distinct()
-            current = spark.read.parquet(totals_path).join(touched, "capture_id", "left_semi")
+            current = read_by_capture(spark, totals_path).join(touched, "capture_id", "left_semi")
             keep = current.join(batch.select("capture_id", "fullname"), ["capture_id", "fullname"],
                                 "left_anti")
             batch = batch.unionByName(keep.select(*batch.columns))
@@ -86,12 +85,11 @@ def zone_totals_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
         batch.write.mode("overwrite").parquet(staging)
         write_partitioned(spark.read.parquet(staging), totals_path)
         remove_own_path(spark, staging)
-        release_size_checks()
 
     _run(delta.writeStream.outputMode("update").foreachBatch(apply), f"{out}/checkpoint")
     if not path_exists(spark, totals_path):
         return delta.sparkSession.createDataFrame([], "capture_id string, fullname string, time bigint")
-    return spark.read.parquet(totals_path).select(
+    return read_by_capture(spark, totals_path).select(
         F.col("capture_id").cast("string"), "fullname", "time")
 
 
@@ -119,14 +117,13 @@ def zone_profile_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
         write_partitioned(spark.read.parquet(staging), profile_path)
         remove_own_path(spark, staging)
         touched.unpersist()
-        release_size_checks()
 
     _run(zones.writeStream.foreachBatch(apply), f"{out}/checkpoint")
     if not path_exists(spark, profile_path):
         return zone_profile(zones.sparkSession.createDataFrame([], SCHEMAS["zones"]), texts.limit(0))
     profile_cols = ["capture_id", "rank", "excl", "incl", "num_inst", "name", "thread",
                     "num_parts", "min_depth", "max_depth"]
-    return (spark.read.parquet(profile_path)
+    return (read_by_capture(spark, profile_path)
             .withColumn("capture_id", F.col("capture_id").cast("string")).select(*profile_cols))
 
 
@@ -171,7 +168,7 @@ def capture_ingest_stream(spark: SparkSession, streams: dict[str, DataFrame], ou
                   .option("path", target).outputMode("append"))
         _run(writer, f"{out}/checkpoints/{table}")
         if path_exists(spark, target):
-            parts.append(spark.read.parquet(target).groupBy(F.col("capture_id").cast("string").alias("capture_id"))
+            parts.append(read_by_capture(spark, target).groupBy(F.col("capture_id").cast("string").alias("capture_id"))
                          .agg(F.count(F.lit(1)).alias("rows_written"))
                          .select("capture_id", F.lit(table).alias("table_name"), "rows_written"))
     if not parts:

@@ -107,6 +107,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_by_capture(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table partitioned by ``capture_id``, with the ids as the texts they are.
+
+    Spark would otherwise guess a type from the folder names and turn the ids
+    ``007`` and ``7`` into one number.
+    """
+    found = spark.read.parquet(path).schema
+    text = T.StructType([T.StructField(f.name, T.StringType() if f.name == "capture_id" else f.dataType) for f in found])
+    return spark.read.schema(text).parquet(path)
+
+
 def check_schema(df: DataFrame, expected: T.StructType, table: str) -> DataFrame:
     """Fail unless ``df`` has exactly the expected column names and types."""
     have = [(f.name, f.dataType) for f in df.schema.fields]
