@@ -133,3 +133,13 @@ def test_ingest_stream_writes_late_repeats_once(spark, folder, tmp_path):
     expected = read_table(spark, folder, "ticks").distinct().groupBy("capture_id").count()
     assert {r["capture_id"]: r["rows_written"] for r in got.collect()} == \
         {r["capture_id"]: r["count"] for r in expected.collect()}
+
+
+def test_stream_state_is_kept_on_disk(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, "")
+    spark.conf.unset(key)
+    jobs._use_rocksdb(spark)
+    assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
+    if before:
+        spark.conf.set(key, before)

@@ -47,8 +47,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    """Keep stream state on disk unless the session chose a provider; an unset choice may read as empty."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    chosen = spark.conf.get(key, "")
+    if not chosen or chosen.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -74,7 +77,9 @@ def zone_totals_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
              .join(names, ["capture_id", "fullname_id"]))
     delta = named.groupBy("capture_id", "fullname").agg(F.sum(duration()).alias("time"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()  # used several times below, but its state may advance only once
+        batch = changed
         if path_exists(spark, totals_path):
             touched = batch.select("capture_id").distinct()
             current = read_by_capture(spark, totals_path).join(touched, "capture_id", "left_semi")
@@ -85,6 +90,7 @@ def zone_totals_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
         batch.write.mode("overwrite").parquet(staging)
         write_partitioned(spark.read.parquet(staging), totals_path)
         remove_own_path(spark, staging)
+        changed.unpersist()
 
     _run(delta.writeStream.outputMode("update").foreachBatch(apply), f"{out}/checkpoint")
     if not path_exists(spark, totals_path):
