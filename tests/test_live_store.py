@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tests.conftest import LINEAR_TICKS, make_session, make_texts, make_ticks, make_zones
+from conftest import LINEAR_TICKS, make_session, make_texts, make_ticks, make_zones
 from zonekit.operators import clock, nesting
 from zonekit.plans import corpus, reports
 from zonekit.sources import csv as csv_ops
