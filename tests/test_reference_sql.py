@@ -49,6 +49,10 @@ QUERIES = {
     "root_breakdown": reports.root_breakdown,
     "recursion_report": reports.recursion_report,
     "flame_graph_folded": reports.flame_graph_folded,
+    "lock_contention": reports.lock_contention,
+    "capture_parallelism": reports.capture_parallelism,
+    "zone_activity_heatmap": reports.zone_activity_heatmap,
+    "csv_sort_index": store.csv_sort_index,
     "capture_validate": store.capture_validate,
     "unrequested_files": store.unrequested_files,
     "capture_tables": store.capture_tables,

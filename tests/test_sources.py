@@ -8,7 +8,7 @@ import sqlite3
 
 import pytest
 
-from zonekit.sources import export, sqlite, store
+from zonekit.sources import csv, export, sqlite, store
 from zonekit.tables import CAPTURE_MANIFEST, FILE_HEADS
 
 
@@ -40,6 +40,17 @@ def test_scan_finds_table_ignoring_case_and_rejects_unknown(spark, test_db):
         sqlite.scan_capture_table(spark, [test_db], "nope").collect()
 
 
+def test_scan_cuts_by_rows_and_reads_untyped_columns_as_text(spark, tmp_path):
+    path = str(tmp_path / "sparse.db")
+    with sqlite3.connect(path) as conn:
+        conn.execute("CREATE TABLE t (a, b INTEGER)")
+        conn.execute("INSERT INTO t (rowid, a, b) VALUES (1, 5, 1), (9007199254740993, 'x', NULL)")
+    df = sqlite.scan_capture_table(spark, [path], "t")
+    assert df.rdd.getNumPartitions() == 1
+    assert sorted(map(tuple, df.collect())) == [("sparse", 1, "5", 1), ("sparse", 9007199254740993, "x", None)]
+    assert sqlite.scan_capture_table(spark, [path], "t", rows_per_partition=1).count() == 2
+
+
 def test_dump_as_csv_lines(spark, test_db):
     df = sqlite.scan_capture_table(spark, [test_db], "tab2")
     lines = export.table_dump_lines(df, ["col1", "col2", "col3"])
@@ -179,3 +190,25 @@ def test_exported_reports_and_dumps_are_one_file_per_capture(spark, data_root, t
     for f in glob.glob(os.path.join(str(tmp_path / "dump"), "capture_id=*", "part-*")):
         if os.path.getsize(f):
             assert open(f, "rb").read().startswith(b"tick,tsc\r\n")
+
+
+def test_csv_reports_become_typed_tables(spark, tmp_path):
+    lines = spark.createDataFrame([("/r/a", 1, "n,text,N"), ("/r/a", 2, "1,x,0.5"), ("/r/a", 3, "2"), ("/r/b", 1, "only")],
+                                  "path string, line_no long, line string")
+    written = csv.import_csv_tables(lines, str(tmp_path))
+    table = spark.read.parquet(written["/r/a"])
+    assert table.dtypes == [("line_no", "bigint"), ("n", "decimal(38,0)"), ("text", "string"), ("col3", "double")]
+    assert sorted(map(tuple, table.collect())) == [(2, 1, "x", 0.5), (3, 2, None, None)]
+    assert spark.read.parquet(written["/r/b"]).count() == 0
+
+
+def test_sort_index_orders_large_numbers_exactly_both_ways(spark):
+    cells = ["-1180591620717411303425", "-1180591620717411303424.0", "9007199254740993", "9007199254740992.0", "nan",
+             "1e300", "7.0", " 7 ", "text", "1180591620717411303423", "1180591620717411303424.0"]
+    rising = [0, 1, 6, 7, 3, 2, 9, 10, 5, 4, 8]
+    falling = [8, 4, 5, 10, 9, 2, 3, 6, 7, 1, 0]
+    lines = spark.createDataFrame([("/r", 1, "h")] + [("/r", i + 2, c) for i, c in enumerate(cells)],
+                                  "path string, line_no long, line string")
+    got = csv.csv_sort_index(lines).collect()
+    assert [r.line_no - 2 for r in sorted(got, key=lambda r: r.asc_rank)] == rising
+    assert [r.line_no - 2 for r in sorted(got, key=lambda r: r.desc_rank)] == falling

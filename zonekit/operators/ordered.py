@@ -13,29 +13,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonekit.functions import integral_divide
 from zonekit.operators.sizing import broadcast_if_small
-
-BUCKETS_PER_KEY = 1024
+from zonekit.session import checkpoint_root
 
 
 def with_buckets(df: DataFrame, keys: Sequence[str], order_col: str,
-                 buckets: int = BUCKETS_PER_KEY) -> DataFrame:
-    """Add ``_bucket``: a monotone bucket of ``order_col`` within each key."""
-    keys = list(keys)
-    stats = df.groupBy(*keys).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    stats = stats.withColumn(
-        "_width",
-        integral_divide(F.col("_hi").cast("decimal(38,0)") - F.col("_lo"), F.lit(buckets))
-        .cast("long") + 1)
-    b = df.join(broadcast_if_small(stats), keys)
-    return (b.withColumn("_bucket", integral_divide(
-        F.col(order_col).cast("decimal(38,0)") - F.col("_lo"), F.col("_width")).cast("long"))
-        .drop("_lo", "_hi", "_width"))
+                 buckets: int | None = None) -> DataFrame:
+    """Add ``_bucket``: a monotone bucket of ``order_col`` within each key.
+
+    Buckets are the partitions of a range partitioning by key and order, whose
+    bounds come from a sample: they hold similar numbers of rows whatever the
+    values, and rows with equal values share one.  The result is checkpointed,
+    which fixes the bounds for every later use.
+    """
+    checkpoint_root(df.sparkSession)
+    by = [*keys, order_col]
+    ranged = df.repartitionByRange(*by) if buckets is None else df.repartitionByRange(buckets, *by)
+    return ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint()
 
 
 def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-              wanted: DataFrame, buckets: int = BUCKETS_PER_KEY) -> DataFrame:
+              wanted: DataFrame, buckets: int | None = None) -> DataFrame:
     """Rows of ``df`` at given zero-based positions in ``order`` within each key.
 
     ``wanted`` has the key columns and ``pos``.  The first order column is
@@ -59,7 +57,7 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def with_next(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
-              carry: Sequence[str], buckets: int = BUCKETS_PER_KEY) -> DataFrame:
+              carry: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Add ``next_<c>`` for each carried column: its value on the next row in order.
 
     ``order`` is one column or a list; rows are bucketed on the first one, and
@@ -85,7 +83,7 @@ def with_next(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
 
 
 def with_prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                   name: str = "prior_max", buckets: int = BUCKETS_PER_KEY) -> DataFrame:
+                   name: str = "prior_max", buckets: int | None = None) -> DataFrame:
     """Add ``name``: the largest ``value`` over the rows before this one in order.
 
     NULL for the first row of a key.  Buckets on the first order column; the
@@ -104,8 +102,30 @@ def with_prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
         "_bucket", "_inside", "_before")
 
 
+def with_running_total(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                       name: str = "total", buckets: int | None = None) -> DataFrame:
+    """Add ``name``, the sum of ``value`` up to this row, and ``next_<order>``, where the next row lies.
+
+    ``order`` has no ties within a key; ``next_<order>`` is NULL on the last row.
+    """
+    keys = list(keys)
+    b = with_buckets(df, keys, order, buckets)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    b = (b.withColumn("_inside", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+         .withColumn("_next", F.lead(order).over(w)))
+    wk = Window.partitionBy(*keys).orderBy("_bucket")
+    edges = b.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_sum"), F.min(order).alias("_first"))
+    edges = edges.select(
+        *keys, "_bucket", F.lead("_first").over(wk).alias("_after"),
+        F.coalesce(F.sum("_sum").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    return (b.join(broadcast_if_small(edges), keys + ["_bucket"])
+            .withColumn(name, F.col("_inside") + F.col("_before"))
+            .withColumn(f"next_{order}", F.coalesce("_next", "_after"))
+            .drop("_bucket", "_inside", "_next", "_after", "_before"))
+
+
 def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                    name: str = "row_no", buckets: int = BUCKETS_PER_KEY) -> DataFrame:
+                    name: str = "row_no", buckets: int | None = None) -> DataFrame:
     """Add ``name``: 1-based row number in ``order`` within each key."""
     keys = list(keys)
     order = list(order)
@@ -127,8 +147,6 @@ def with_sorted_rank(df: DataFrame, keys: Sequence[str], order: Sequence, name:
     the key's rows in earlier partitions, taken from a small per-partition
     table, plus its offset inside its own partition.
     """
-    from zonekit.session import checkpoint_root
-
     keys = list(keys)
     checkpoint_root(df.sparkSession)
     ordered = (df.orderBy(*[F.col(k) for k in keys], *order)

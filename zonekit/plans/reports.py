@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonekit.operators import audits, breakdown, clock, hierarchy, intervals, nesting, profile
+from zonekit.operators import activity, audits, breakdown, clock, hierarchy, intervals, nesting, profile
 from zonekit.operators import timeline, zones as zone_ops
 from zonekit.tables import read_table
 
@@ -205,3 +205,18 @@ def recursion_report(spark: SparkSession, folder: str) -> DataFrame:
 def flame_graph_folded(spark: SparkSession, folder: str) -> DataFrame:
     """Folded call stacks with self cycles, for flame graphs."""
     return hierarchy.flame_graph_folded(*_zt(spark, folder))
+
+
+def lock_contention(spark: SparkSession, folder: str) -> DataFrame:
+    """Which locks threads fought over, and for how long."""
+    return activity.lock_contention(read_table(spark, folder, "zones"))
+
+
+def capture_parallelism(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each capture ran with so many threads busy at once."""
+    return activity.capture_parallelism(read_table(spark, folder, "zones"))
+
+
+def zone_activity_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """When in its capture each name was active, in hundredths of the capture."""
+    return activity.zone_activity_heatmap(*_zt(spark, folder))

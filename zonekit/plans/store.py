@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonekit.operators import approx, profile, timeline
 from zonekit.session import work_path
 from zonekit.sources import csv as csv_ops
-from zonekit.sources import export, store
+from zonekit.sources import export, inbox, store
 from zonekit.tables import read_table
 
 DUMP_TABLE = "tmticks"
@@ -61,6 +61,17 @@ def capture_table_dump(spark: SparkSession, folder: str, table: str = DUMP_TABLE
     return snapshot
 
 
+def capture_files_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the capture files of the inbox into new analysis tables; returns each file's status and counts."""
+    listed = inbox.import_files(spark, read_table(spark, folder, "capture_files"), work_path(spark, "inbox"))
+    return listed.select("path", "status", "n_zones", "n_texts", "n_ticks", "n_sessions", "n_rejected")
+
+
+def capture_file_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump every table of every capture file in the inbox as CSV; returns the lines."""
+    return inbox.dump_files(spark, read_table(spark, folder, "capture_files"), work_path(spark, "inbox-dump"))
+
+
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The self-time profile of every usable capture (valid file, all four tables)."""
     usable = store.usable_captures(read_table(spark, folder, "capture_manifest"),
@@ -91,9 +102,15 @@ def csv_natural_sort(spark: SparkSession, folder: str) -> DataFrame:
     return csv_ops.csv_natural_sort(read_table(spark, folder, "csv_lines"), column=1)
 
 
+def csv_sort_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Row orders of every CSV report by each of its headings, both ways."""
+    return csv_ops.csv_sort_index(read_table(spark, folder, "csv_lines"))
+
+
 def csv_import(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV data cells cast by the inferred kind of their column."""
-    return csv_ops.csv_cells_typed(read_table(spark, folder, "csv_lines"))
+    """Write every CSV report as a typed table of its own; returns where each one lies."""
+    written = csv_ops.import_csv_tables(read_table(spark, folder, "csv_lines"), work_path(spark, "csv-import"))
+    return spark.createDataFrame(sorted(written.items()), "path string, table_path string")
 
 
 def totals_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,12 +128,16 @@ def profile_report_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timeline_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-capture timeline as CSV lines with the original column labels."""
+    """Write each capture's timeline as CSV files with the report's labels; returns their lines."""
     tl = timeline.zone_timeline(read_table(spark, folder, "zones"),
                                 read_table(spark, folder, "zone_texts"),
                                 read_table(spark, folder, "ticks"),
                                 read_table(spark, folder, "session_info"))
-    return export.timeline_lines(tl)
+    out = work_path(spark, "timeline-csv")
+    tl.write.parquet(f"{out}/rows")
+    snapshot = spark.read.parquet(f"{out}/rows")
+    export.write_timeline(snapshot, f"{out}/files")
+    return export.timeline_lines(snapshot)
 
 
 def duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:

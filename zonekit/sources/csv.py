@@ -15,10 +15,14 @@ generated code on the executors.
 
 from __future__ import annotations
 
+import hashlib
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.operators.ordered import with_row_number, with_sorted_rank
+from zonekit.operators.sizing import broadcast_if_small
 
 # Cell kinds as regular expressions (Java syntax).
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
@@ -128,13 +132,28 @@ def csv_column_profile(lines: DataFrame) -> DataFrame:
                       kind.alias("kind"))
 
 
+def _exact_whole(value: Column) -> Column:
+    """A double's whole part as ``decimal(38,0)``, every digit exact; NULL from 10^38 on.
+
+    Spark's own cast goes through the shortest decimal text, which rounds large
+    doubles.  Splitting at powers of two loses nothing.
+    """
+    size = F.abs(value)
+    high = F.floor(size / 2.0 ** 74)
+    rest = size - high * F.lit(2.0 ** 74)
+    middle = F.floor(rest / 2.0 ** 37)
+    low = F.floor(rest - middle * F.lit(2.0 ** 37))
+    whole = (high.cast("decimal(20,0)") * F.lit(Decimal(2 ** 74))
+             + (middle.cast("decimal(20,0)") * F.lit(Decimal(2 ** 37)) + low)).cast("decimal(38,0)")
+    return F.when(size < 1e38, F.when(value < 0, -whole).otherwise(whole))
+
+
 def natural_sort_key(cell: Column) -> Column:
-    """Sort key: numbers by value (NaN after all numbers), then text by code points."""
+    """Sort key: numbers by exact value (NaN after all numbers), then text by code points."""
     t = typed_cell(cell)
     is_text = t["kind"] == "text"
-    # Numbers whose doubles are equal are told apart by their whole part, then by the rest.
-    whole = F.when(t["kind"] == "integer", t["int_value"]).otherwise(
-        F.when(~F.isnan(t["float_value"]), F.floor(t["float_value"]).try_cast("decimal(38,0)")))
+    # Numbers too large for their doubles to differ are told apart by their whole part.
+    whole = F.when(t["kind"] == "integer", t["int_value"]).otherwise(_exact_whole(t["float_value"]))
     return F.struct(
         is_text.cast("int").alias("cls"),
         F.when(~is_text, t["float_value"]).alias("num"),
@@ -157,6 +176,24 @@ def csv_natural_sort(lines: DataFrame, column: int = 1, ascending: bool = True)
     return ranked.select("path", "line_no", F.col("sort_rank").cast("long"), "sort_cell")
 
 
+def csv_sort_index(lines: DataFrame) -> DataFrame:
+    """Each report's row order by each of its headings, ascending and descending.
+
+    A cell missing from a short line is empty text; cells beyond the header are
+    ignored.  Equal cells keep their line order both ways.
+    """
+    rows = csv_rows(lines)
+    widths = rows.filter("row_no = 1").select("path", F.size("cells").alias("n_cols"))
+    cells = (rows.filter("row_no > 1").join(broadcast_if_small(widths), "path")
+             .select("path", "line_no", "cells", F.explode(F.sequence(F.lit(1), "n_cols")).alias("col_no")))
+    cell = F.coalesce(F.try_element_at("cells", F.col("col_no")), F.lit(""))
+    keyed = cells.select("path", "col_no", "line_no", natural_sort_key(cell).alias("_key"))
+    order = ["path", "col_no"]
+    rising = with_sorted_rank(keyed, order, [F.col("_key").asc(), F.col("line_no")], name="asc_rank")
+    both = with_sorted_rank(rising, order, [F.col("_key").desc(), F.col("line_no")], name="desc_rank")
+    return both.select("path", "line_no", "col_no", F.col("asc_rank").cast("long"), F.col("desc_rank").cast("long"))
+
+
 def csv_cells_typed(lines: DataFrame) -> DataFrame:
     """Data cells cast by their column's inferred kind, for importing reports as tables."""
     profile = csv_column_profile(lines).select("path", "col_no", "header",
@@ -174,35 +211,32 @@ SPARK_TYPES = {"integer": "decimal(38,0)", "float": "double", "text": "string"}
 
 
 def import_csv_tables(lines: DataFrame, out: str) -> dict[str, str]:
-    """Write each report as its own typed Parquet table under ``out``.
+    """Write each report as its own typed Parquet table under ``out/tables``.
 
     Column names come from the header (``col<N>`` where the header is short,
-    repeats a name or says ``line_no``) and types from the column profile.  One Spark job per file
-    pivots its cells by column number; the loop runs over the file list only.
-    Returns ``{path: table folder}``.
+    repeats a name or says ``line_no``) and types from the column profile.  The
+    typed cells are written once, a folder per report, so that each table reads
+    its own cells only.  Returns ``{path: table folder}``.
     """
-    typed = csv_cells_typed(lines).cache()
-    profile = csv_column_profile(lines).collect()
+    spark, out = lines.sparkSession, out.rstrip("/")
+    typed = csv_cells_typed(lines)
+    typed.withColumn("report", F.sha2("path", 256)).write.partitionBy("report").parquet(f"{out}/cells")
+    cells = spark.read.parquet(f"{out}/cells")
     columns: dict[str, list[tuple[int, str, str]]] = {}
-    for r in profile:
+    for r in csv_column_profile(lines).collect():
         columns.setdefault(r["path"], []).append((r["col_no"], r["header"], r["kind"]))
     written = {}
     for i, (path, cols) in enumerate(sorted(columns.items())):
         cols.sort()
         names, seen = [], {"line_no"}
         for col_no, header, _ in cols:
-            name = header if header and header not in seen else f"col{col_no}"
-            seen.add(name)
+            name = header if header and header.lower() not in seen else f"col{col_no}"
+            seen.add(name.lower())
             names.append(name)
-        cells = typed.filter(F.col("path") == path)
-        wide = cells.groupBy("line_no").pivot("col_no", [c for c, _, _ in cols]).agg(
-            F.first(F.coalesce(F.col("int_value").cast("string"), F.col("float_value").cast("string"),
-                               F.col("text_value"))))
-        table = wide.select("line_no", *[
-            F.col(str(c)).cast(SPARK_TYPES[kind]).alias(n)
-            for (c, _, kind), n in zip(cols, names)])
-        target = f"{out.rstrip('/')}/file_{i:05d}"
-        table.write.mode("overwrite").parquet(target)
-        written[path] = target
-    typed.unpersist()
+        own = cells.filter(F.col("report") == hashlib.sha256(path.encode()).hexdigest())
+        value = F.coalesce(F.col("int_value").cast("string"), F.col("float_value").cast("string"), "text_value")
+        wide = own.groupBy("line_no").pivot("col_no", [c for c, _, _ in cols]).agg(F.first(value))
+        written[path] = f"{out}/tables/file_{i:05d}"
+        wide.select("line_no", *[F.col(str(c)).cast(SPARK_TYPES[kind]).alias(n)
+                                 for (c, _, kind), n in zip(cols, names)]).write.parquet(written[path])
     return written

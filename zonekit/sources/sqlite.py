@@ -1,9 +1,8 @@
 """Reading SQLite capture files in parallel.
 
-No JDBC driver is needed: a Python data source opens each file with the
-standard ``sqlite3`` module on the executors.  Work is split into one input
-partition per file and ``rowid`` range, so a large capture is read by many
-tasks.  Files are opened read-only; a table name is checked against the
+No JDBC driver is needed: tasks open each file with the standard ``sqlite3``
+module.  Work is split by file and range of rows, so a large capture is read by
+many tasks.  Files are opened read-only; a table name is checked against the
 file's catalog and quoted, never pasted into SQL.  Executors must see the
 files on a shared mount.
 
@@ -17,15 +16,18 @@ from __future__ import annotations
 import os
 import sqlite3
 from collections.abc import Iterator
+from contextlib import closing
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from zonekit.session import ship_package
+from zonekit.session import checkpoint_root, ship_package
 
 ROWS_PER_PARTITION = 200_000
+BATCH_ROWS = 20_000
+MOST_TASKS = 10_000
 
 # SQLite declared types map to Spark types by SQLite's affinity rules.
 AFFINITY_TYPES = [
@@ -54,7 +56,7 @@ def spark_type(declared: str | None) -> T.DataType:
     for token, dtype in AFFINITY_TYPES:
         if token in d:
             return dtype
-    return T.StringType() if d else T.BinaryType()
+    return T.StringType()
 
 
 def catalog_table(conn: sqlite3.Connection, table: str) -> str | None:
@@ -79,53 +81,34 @@ def table_schema(path: str, table: str, as_strings: bool = False) -> T.StructTyp
     return T.StructType(fields)
 
 
-class RowRange(InputPartition):
-    def __init__(self, path: str, lo: int, hi: int | None):
-        self.path, self.lo, self.hi = path, lo, hi
-
-
-class CaptureFileReader(DataSourceReader):
-    def __init__(self, options: dict, schema: T.StructType):
-        self.paths = [p for p in options["paths"].split("\n") if p]
-        self.table = options["table"]
-        self.rows = int(options.get("rows_per_partition", ROWS_PER_PARTITION))
-        self.schema = schema
-
-    def partitions(self) -> list[RowRange]:
-        parts = []
-        for path in self.paths:
-            with _connect(path) as conn:
-                stored = catalog_table(conn, self.table)
-                if stored is None:
-                    raise ValueError(f"{path}: no table {self.table!r} in the catalog")
-                try:
-                    lo, hi = conn.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(stored)}").fetchone()
-                except sqlite3.OperationalError:
-                    parts.append(RowRange(path, 0, None))
-                    continue
-            if lo is None:
-                continue
-            start = lo - 1
-            while start < hi:
-                parts.append(RowRange(path, start, min(start + self.rows, hi)))
-                start += self.rows
-        return parts
-
-    def read(self, partition: RowRange) -> Iterator[tuple]:
-        cols = [f.name for f in self.schema.fields[2:]]
-        converters = [_converter(f.dataType) for f in self.schema.fields[2:]]
-        cid = capture_id_of(partition.path)
-        with _connect(partition.path) as conn:
-            stored = catalog_table(conn, self.table)
-            select = ", ".join(_quote(c) for c in cols)
-            if partition.hi is None:
-                cur = conn.execute(f"SELECT NULL, {select} FROM {_quote(stored)}")
-            else:
-                cur = conn.execute(
-                    f"SELECT rowid, {select} FROM {_quote(stored)} WHERE rowid > ? AND rowid <= ?",
-                    (partition.lo, partition.hi))
-            for row in cur:
-                yield (cid, row[0], *[conv(v) for conv, v in zip(converters, row[1:])])
+def row_ranges(path: str, table: str, rows: int) -> Iterator[tuple[str, int | None, int | None]]:
+    """``(path, first row id, first row id of the next range)``, cut every ``rows`` rows."""
+    with closing(_connect(path)) as conn:
+        stored = catalog_table(conn, table)
+        if stored is None:
+            raise ValueError(f"{path}: no table {table!r} in the catalog")
+        numbered = f"SELECT rowid AS id, row_number() OVER (ORDER BY rowid) - 1 AS n FROM {_quote(stored)}"
+        try:
+            starts = [i for (i,) in conn.execute(f"SELECT id FROM ({numbered}) WHERE n % ? = 0", (rows,))]
+        except sqlite3.OperationalError:  # a table without row ids is read in one piece
+            starts = [None]
+    yield from ((path, start, end) for start, end in zip(starts, [*starts[1:], None]))
+
+
+def _read_range(path: str, table: str, start: int | None, end: int | None, schema: T.StructType) -> Iterator[list]:
+    with closing(_connect(path)) as conn:
+        stored = _quote(catalog_table(conn, table))
+        have = {c[0].lower(): c[0] for c in conn.execute(f"SELECT * FROM {stored} LIMIT 0").description}
+        wanted = schema.fields[2:]
+        cells = [_quote(have[f.name.lower()]) if f.name.lower() in have else "NULL" for f in wanted]
+        row_id, where, bounds = "NULL", "", []
+        if start is not None:
+            row_id, where, bounds = "rowid", "WHERE rowid >= ?", [start]
+        if end is not None:
+            where, bounds = where + " AND rowid < ?", [start, end]
+        convert = [_converter(f.dataType) for f in wanted]
+        for first, *values in conn.execute(f"SELECT {', '.join([row_id, *cells])} FROM {stored} {where}", bounds):
+            yield [capture_id_of(path), first, *(c(v) for c, v in zip(convert, values))]
 
 
 def _converter(dtype: T.DataType):
@@ -142,39 +125,43 @@ def _converter(dtype: T.DataType):
     return lambda v: v
 
 
-class CaptureFileSource(DataSource):
-    """``spark.read.format("capture_file")`` over SQLite capture files.
-
-    Options: ``paths`` (newline-separated), ``table``, optional
-    ``rows_per_partition`` and ``as_strings``.
-    """
-
-    @classmethod
-    def name(cls) -> str:
-        return "capture_file"
-
-    def schema(self) -> T.StructType:
-        first = self.options["paths"].split("\n")[0]
-        return table_schema(first, self.options["table"],
-                            self.options.get("as_strings", "false").lower() == "true")
-
-    def reader(self, schema: T.StructType) -> CaptureFileReader:
-        return CaptureFileReader(self.options, schema)
-
-
-def scan_capture_table(spark: SparkSession, paths: list[str], table: str,
+def scan_capture_table(spark: SparkSession, paths: list[str] | DataFrame, table: str,
                        schema: T.StructType | None = None, as_strings: bool = False,
                        rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Read one named table out of many capture files, a task per file and row range."""
+    """Read one named table out of many capture files, a task per file and row range.
+
+    ``paths`` is a list or a table with a column ``path``.  ``schema`` leads with
+    ``capture_id`` and ``rowid``; without one, the first file's is taken.
+    Columns are found by name in any letter case, and are NULL where a file
+    lacks them.  Tasks open the files both to plan the ranges and to read them.
+    """
     ship_package(spark)
-    spark.dataSource.register(CaptureFileSource)
-    reader = (spark.read.format("capture_file")
-              .option("paths", "\n".join(paths)).option("table", table)
-              .option("rows_per_partition", str(rows_per_partition))
-              .option("as_strings", str(as_strings).lower()))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load()
+    checkpoint_root(spark)
+    files = paths if isinstance(paths, DataFrame) else spark.createDataFrame([(p,) for p in paths], "path string")
+    if schema is None:
+        first = files.first()
+        if first is None:
+            raise ValueError("no files to take the columns from; pass a schema")
+        schema = table_schema(first["path"], table, as_strings)
+    names = schema.fieldNames()
+
+    def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = [(p, *(None if i is None else str(i) for i in ends))
+                     for path in b["path"] for p, *ends in row_ranges(path, table, rows_per_partition)]
+            yield pd.DataFrame(found, columns=["path", "first_id", "end_id"], dtype=object)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for path, *ends in b.itertuples(index=False, name=None):
+                rows = _read_range(path, table, *(None if i is None else int(i) for i in ends), schema)
+                while held := list(islice(rows, BATCH_ROWS)):
+                    yield pd.DataFrame(held, columns=names, dtype=object)
+
+    # Row ids travel as text: pandas would round large ones next to a missing value.
+    ranges = files.select("path").mapInPandas(plan, "path string, first_id string, end_id string").checkpoint()
+    tasks = min(max(ranges.count(), 1), MOST_TASKS)
+    return ranges.repartition(tasks).mapInPandas(read, schema)
 
 
 STATUS_SCHEMA = "path string, capture_id string, status string"
