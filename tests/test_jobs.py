@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zonekit.operators import profile
 from zonekit.plans import corpus
 from zonekit.streaming import jobs
-from zonekit.tables import read_table
+from zonekit.tables import read_latest, read_table, write_version
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,17 @@ def test_dictionary_keeps_ids_when_captures_are_added(spark, folder, tmp_path):
     assert len(after) >= len(before)
 
 
+def test_a_version_that_was_not_finished_is_ignored(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert read_latest(spark, path) is None
+    write_version(spark.range(3), path)
+    write_version(spark.range(5), path)
+    os.remove(f"{path}/version=2/_SUCCESS")  # as if the job had stopped while writing
+    assert read_latest(spark, path).count() == 3
+    write_version(read_latest(spark, path).union(spark.range(1)), path)
+    assert read_latest(spark, path).count() == 4
+
+
 def test_corpus_run_skips_reported_captures(spark, folder, tmp_path):
     out = str(tmp_path / "run")
     first = bag(corpus.run_corpus_profile(spark, folder, out))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from zonekit.operators.profile import zone_profile
 from zonekit.session import path_exists, remove_own_path, work_path
 from zonekit.sources import export, store
-from zonekit.tables import SCHEMAS, check_schema, read_by_capture, read_table
+from zonekit.tables import SCHEMAS, check_schema, read_by_capture, read_latest, read_table, write_version
 
 INGEST_KEYS = {
     "zones": ["capture_id", "zone_id"],
@@ -119,10 +119,11 @@ def merge_name_dictionary(spark: SparkSession, zones: DataFrame, texts: DataFram
 
     Texts already present keep their ``global_id`` and take the new counts;
     new texts get fresh ids above the current maximum; no text is deleted.
+    The dictionary is kept in versions: read it with ``tables.read_latest``.
     """
     usage = name_usage(zones, texts)
-    if path_exists(spark, target):
-        old = spark.read.parquet(target)
+    old = read_latest(spark, target)
+    if old is not None:
         base = old.agg(F.max("global_id")).first()[0]
         base = -1 if base is None else int(base)
         kept = (old.alias("o").join(usage.alias("u"), "name", "left")
@@ -137,11 +138,7 @@ def merge_name_dictionary(spark: SparkSession, zones: DataFrame, texts: DataFram
     new = new.select((F.lit(base + 1) + F.monotonically_increasing_id()).alias("global_id"),
                      "name", "n_captures", "n_ids")
     result = new if kept is None else kept.unionByName(new)
-    staging = work_path(spark, "name-dictionary")
-    result.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-    remove_own_path(spark, staging)
-    return spark.read.parquet(target)
+    return write_version(result, target)
 
 
 def run_corpus_profile(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -168,7 +165,7 @@ def run_corpus_profile(spark: SparkSession, folder: str, out: str) -> DataFrame:
         staging = work_path(spark, "corpus-profile")
         prof.write.mode("overwrite").parquet(staging)
         written = spark.read.parquet(staging)
-        export.write_lines_per_capture(export.profile_lines(written), f"{out}/reports", mode="append")
+        export.write_lines_per_capture(export.profile_lines(written), f"{out}/reports")
         write_partitioned(written, profile_path)
         remove_own_path(spark, staging)
     cols = ["capture_id", "rank", "excl", "incl", "num_inst", "name", "thread", "num_parts",

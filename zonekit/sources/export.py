@@ -43,16 +43,17 @@ def report_lines(report: DataFrame, columns: Sequence[str], rank: str = "rank",
     return head.unionByName(body)
 
 
-def write_lines_per_capture(lines: DataFrame, out: str, mode: str = "overwrite") -> None:
+def write_lines_per_capture(lines: DataFrame, out: str) -> None:
     """Write ``(capture_id, line_no, line)`` as one text file per capture folder.
 
     Files land in ``<out>/capture_id=<id>/``; lines are in ``line_no`` order and
-    end in CR LF.
+    end in CR LF.  Writing a capture again replaces its file and leaves others alone.
     """
     (lines.repartition("capture_id")
      .sortWithinPartitions("capture_id", "line_no")
      .select("capture_id", "line")
-     .write.mode(mode).partitionBy("capture_id")
+     .write.mode("overwrite").partitionBy("capture_id")
+     .option("partitionOverwriteMode", "dynamic")
      .option("lineSep", CRLF)
      .text(out))
 

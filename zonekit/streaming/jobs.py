@@ -26,7 +26,7 @@ from zonekit.operators.zones import distinct_texts
 from zonekit.plans.corpus import INGEST_KEYS, merge_zones, write_partitioned
 from zonekit.session import path_exists, remove_own_path, work_path
 from zonekit.sources.store import file_status
-from zonekit.tables import SCHEMAS, check_schema, read_by_capture, table_path
+from zonekit.tables import SCHEMAS, check_schema, read_by_capture, read_latest, table_path, write_version
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -198,19 +198,16 @@ def capture_validate_stream(spark: SparkSession, manifest: DataFrame, file_heads
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("path").agg(F.min("listed_at").alias("first_listed_at"))
-        if path_exists(spark, status_path):
-            old = spark.read.parquet(status_path).select("path", "first_listed_at")
-            firsts = (firsts.unionByName(old).groupBy("path")
+        old = read_latest(spark, status_path)
+        if old is not None:
+            firsts = (firsts.unionByName(old.select("path", "first_listed_at")).groupBy("path")
                       .agg(F.min("first_listed_at").alias("first_listed_at")))
         status = (firsts.join(heads, "path", "left")
                   .select("path", file_status(F.col("size_bytes"), F.col("head")).alias("status"),
                           "first_listed_at"))
-        staging = work_path(spark, "status-batch")
-        status.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(status_path)
-        remove_own_path(spark, staging)
+        write_version(status, status_path)
 
     _run(manifest.writeStream.foreachBatch(apply), f"{out}/checkpoint")
-    if not path_exists(spark, status_path):
-        return spark.createDataFrame([], "path string, status string, first_listed_at timestamp_ntz")
-    return spark.read.parquet(status_path)
+    found = read_latest(spark, status_path)
+    empty = "path string, status string, first_listed_at timestamp_ntz"
+    return spark.createDataFrame([], empty) if found is None else found

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from zonekit.session import folder_names, path_exists
+
 ZONES = T.StructType([
     T.StructField("capture_id", T.StringType()),
     T.StructField("zone_id", T.LongType()),
@@ -118,6 +120,30 @@ def read_by_capture(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(text).parquet(path)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    found = (n.removeprefix("version=") for n in folder_names(spark, path) if n.startswith("version="))
+    return sorted(int(n) for n in found if n.isdigit())
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of a table kept by :func:`write_version` that was written to its end."""
+    for n in reversed(_versions(spark, path)):
+        if path_exists(spark, f"{path}/version={n}/_SUCCESS"):
+            return spark.read.parquet(f"{path}/version={n}")
+    return None
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Replace a whole table by writing its next version beside the earlier ones; returns it.
+
+    The version before stays readable until the new one is complete, so a job
+    that stops half-way loses nothing, and ``df`` may read the table itself.
+    """
+    target = f"{path}/version={max(_versions(df.sparkSession, path), default=0) + 1}"
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 def check_schema(df: DataFrame, expected: T.StructType, table: str) -> DataFrame:
     """Fail unless ``df`` has exactly the expected column names and types."""
     have = [(f.name, f.dataType) for f in df.schema.fields]
