@@ -9,10 +9,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import make_zones
 from zonekit.operators import profile
 from zonekit.plans import corpus
 from zonekit.streaming import jobs
-from zonekit.tables import read_latest, read_table, write_version
+from zonekit.tables import ZONES, read_captures, read_latest, read_table, write_version
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +79,24 @@ def test_a_version_that_was_not_finished_is_ignored(spark, tmp_path):
     assert read_latest(spark, path).count() == 4
 
 
+def test_a_merge_that_was_not_finished_loses_no_zone(spark, tmp_path):
+    path = str(tmp_path / "zones")
+
+    def kept(table):
+        return sorted((r.capture_id, r.zone_id, r.end_tsc) for r in table.collect())
+
+    assert kept(read_captures(spark, path, ZONES)) == []
+    corpus.merge_zones(spark, make_zones(spark, [(1, 1, 0, 1, 0, 5), (2, 1, 0, 1, 6, 9)], "a"), path)
+    corpus.merge_zones(spark, make_zones(spark, [(1, 1, 0, 1, 0, 5)], "b"), path)
+    update = make_zones(spark, [(2, 1, 0, 1, 6, 8), (3, 1, 0, 1, 9, 9)], "a")
+    merged = [("a", 1, 5), ("a", 2, 8), ("a", 3, 9), ("b", 1, 5)]
+    assert kept(corpus.merge_zones(spark, update, path)) == merged
+    os.remove(f"{path}/version=3/_SUCCESS")  # as if the job had stopped while writing
+    assert kept(read_captures(spark, path, ZONES)) == [("a", 1, 5), ("a", 2, 9), ("b", 1, 5)]
+    assert kept(corpus.merge_zones(spark, update, path)) == merged
+    assert kept(corpus.merge_zones(spark, update.limit(0), path)) == merged
+
+
 def test_corpus_run_skips_reported_captures(spark, folder, tmp_path):
     out = str(tmp_path / "run")
     first = bag(corpus.run_corpus_profile(spark, folder, out))

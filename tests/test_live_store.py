@@ -8,7 +8,7 @@ from conftest import LINEAR_TICKS, make_session, make_texts, make_ticks, make_zo
 from zonekit.operators import clock, nesting
 from zonekit.plans import corpus, reports
 from zonekit.sources import csv as csv_ops
-from zonekit.tables import CSV_LINES, read_by_capture
+from zonekit.tables import CSV_LINES
 
 TEXTS = [(1, "frame"), (2, "work")]
 
@@ -40,7 +40,7 @@ def test_capture_ids_stay_texts(spark, tmp_path):
         for capture in ("007", "7"):
             merged = corpus.merge_zones(spark, make_zones(spark, [(1, 1, 0, 1, 0, 5)], capture), str(tmp_path / "zones"))
         assert sorted(r.capture_id for r in merged.collect()) == ["007", "7"]
-        assert dict(read_by_capture(spark, str(tmp_path / "zones")).dtypes)["capture_id"] == "string"
+        assert dict(merged.dtypes)["capture_id"] == "string"
     finally:
         spark.conf.set(setting, before)
 

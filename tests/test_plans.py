@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from zonekit.operators import hierarchy
 from zonekit.plans import reports, store
+from zonekit.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -43,6 +45,18 @@ def test_scan_reads_only_needed_columns(spark, folder):
         assert "lock_ptr" not in schema and "path_id" not in schema
 
 
+def test_names_are_tested_before_zones_are_shuffled(spark, folder):
+    plan = reports.zone_filter(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Repartition") < plan.index("Join")  # the join lies below the shuffle
+    assert "LeftOuter" not in plan
+
+
+def test_each_depth_reads_its_own_pairs(spark, folder):
+    pairs = hierarchy._pairs_with_depth(read_table(spark, folder, "zones"))
+    plan = plan_of(pairs.filter("child_depth = 2"))
+    assert "PartitionFilters: [isnotnull(child_depth" in plan
+
+
 def test_capture_filter_reaches_the_scan(spark, folder):
     plan = plan_of(reports.profile_compare(spark, folder))
     assert "PushedFilters: [IsNotNull(capture_id), In(capture_id" in plan or "In(capture_id" in plan

@@ -6,7 +6,8 @@ depth ``d`` joined with the already finished rows of depth ``d - 1``.  The
 loop runs once per depth level (a few dozen at most), each step is an
 ordinary shuffle join, and each finished level is checkpointed to the shared
 checkpoint folder so that lineage stays short and a lost executor only
-recomputes the current level.
+recomputes the current level.  Tables that every level reads are written in a
+folder per depth, so a level scans only its own rows.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from zonekit.functions import duration
 from zonekit.operators.nesting import NEST_COLUMNS, containment_pairs, with_child_totals
 from zonekit.operators.zones import distinct_zones, named
-from zonekit.session import checkpoint_root
+from zonekit.session import checkpoint_root, work_path
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -34,8 +35,15 @@ def _levels(z: DataFrame) -> list[int]:
     return list(range(int(row[0]), int(row[1]) + 1))
 
 
+def _by_depth(df: DataFrame, depth: str, name: str) -> DataFrame:
+    """``df``, written to the shared checkpoint folder with a folder per value of ``depth``."""
+    path = work_path(df.sparkSession, name)
+    df.write.partitionBy(depth).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def _pairs_with_depth(zones: DataFrame) -> DataFrame:
-    return _checkpoint(containment_pairs(zones, child_columns=["depth"]))
+    return _by_depth(containment_pairs(zones, child_columns=["depth"]), "child_depth", "zone-pairs")
 
 
 def _union(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
@@ -162,9 +170,9 @@ def flame_graph_folded(zones: DataFrame, texts: DataFrame) -> DataFrame:
     rows = named(rows, texts, how="left").withColumn("label", F.coalesce(F.col("name"), F.lit("?")))
     stack_parent = pairs.groupBy("capture_id", F.col("child_zone_id").alias("zone_id")).agg(
         F.min("parent_zone_id").alias("stack_parent"))
-    rows = _checkpoint(rows.join(stack_parent, ["capture_id", "zone_id"], "left")
-                       .select("capture_id", "zone_id", "depth", "label", "stack_parent", "self",
-                               "end_tsc"))
+    rows = _by_depth(rows.join(stack_parent, ["capture_id", "zone_id"], "left")
+                     .select("capture_id", "zone_id", "depth", "label", "stack_parent", "self",
+                             "end_tsc"), "depth", "zone-stacks")
     members, stacks = [], []
     previous = None
     for d in _levels(z):

@@ -95,12 +95,15 @@ def zone_select(zones: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def zone_filter(zones: DataFrame, texts: DataFrame, predicate: Column | str) -> DataFrame:
-    """Zones whose decoded ``name`` satisfies ``predicate``, tested after decoding."""
+    """Zones whose decoded ``name`` satisfies ``predicate``, tested after decoding.
+
+    Repeated rows are removed last, so only zones that match are shuffled for it.
+    """
     cols = ["capture_id", "zone_id", "thread_id", "depth", "start_tsc", "end_tsc", "fullname_id"]
-    z = named(distinct_zones(zones, cols), texts, how="left")
     cond = F.expr(predicate) if isinstance(predicate, str) else predicate
-    return z.filter(cond).select("capture_id", "zone_id", "name", "thread_id", "depth",
-                                 "start_tsc", "end_tsc")
+    matching = named(zones.select(*cols), texts, how="left").filter(cond)
+    return distinct_zones(matching, ["capture_id", "zone_id", "name", "thread_id", "depth",
+                                     "start_tsc", "end_tsc"])
 
 
 def name_starts_with(prefix: str, column: str = "name") -> Column:

@@ -1,10 +1,10 @@
 """Corpus jobs that write tables: ingest, zone merge, dictionary upsert, corpus run.
 
-Tables are Parquet folders partitioned by ``capture_id`` and written with
-dynamic partition overwrite, so rerunning a job replaces exactly the captures
-it touches.  A job never reads and overwrites the same files in one step: the
-new state is first written to a staging folder under the shared checkpoint
-folder, then copied over the target partitions.
+Tables are Parquet folders partitioned by ``capture_id``, and rerunning a job
+replaces exactly the captures it touches.  Tables written from their inputs
+alone use dynamic partition overwrite; a stop is mended by running the job
+again.  Tables whose new state builds on the old one (merged zones, the name
+dictionary) are kept in versions, so that a stop loses nothing.
 
 Deduplication ranges the rows by ``(capture_id, key)`` before removing
 repeats: the range shuffle both groups the copies of a row together and keeps
@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 from zonekit.operators.profile import zone_profile
 from zonekit.session import path_exists, remove_own_path, work_path
 from zonekit.sources import export, store
-from zonekit.tables import SCHEMAS, check_schema, read_by_capture, read_latest, read_table, write_version
+from zonekit.tables import (
+    SCHEMAS,
+    check_schema,
+    read_by_capture,
+    read_captures,
+    read_latest,
+    read_table,
+    replace_captures,
+    write_version,
+)
 
 INGEST_KEYS = {
     "zones": ["capture_id", "zone_id"],
@@ -45,13 +54,6 @@ def write_partitioned(df: DataFrame, path: str) -> None:
      .partitionBy("capture_id").parquet(path))
 
 
-def _read_partitioned(spark: SparkSession, path: str, table: str) -> DataFrame:
-    schema = SCHEMAS[table]
-    other = [f for f in schema.fields if f.name != "capture_id"]
-    df = read_by_capture(spark, path)
-    return df.select("capture_id", *[F.col(f.name).cast(f.dataType) for f in other])
-
-
 def capture_ingest(spark: SparkSession, inputs: dict[str, DataFrame], out: str) -> DataFrame:
     """Load the four capture tables into ``out/<table>``, checked and deduplicated.
 
@@ -81,26 +83,22 @@ def merge_zones(spark: SparkSession, updates: DataFrame, target: str) -> DataFra
 
     New keys are inserted, existing keys take the update's values, no key is
     deleted, and merging the same rows again changes nothing.  Only the
-    captures present in ``updates`` are rewritten.
+    captures present in ``updates`` are rewritten.  The table is kept in
+    versions: read it with ``tables.read_captures``.
     """
     keys = INGEST_KEYS["zones"]
-    cols = [f.name for f in SCHEMAS["zones"].fields]
-    fresh = updates.select(*cols).withColumn("_prio", F.lit(1))
-    if path_exists(spark, target):
-        touched = updates.select("capture_id").distinct()
-        old = (_read_partitioned(spark, target, "zones").join(touched, "capture_id", "left_semi")
-               .select(*cols).withColumn("_prio", F.lit(0)))
-        fresh = fresh.unionByName(old)
-    merged = (fresh.repartitionByRange(_partitions(spark), *keys)
+    cols = SCHEMAS["zones"].names
+    touched = updates.select("capture_id").distinct()
+    old = read_captures(spark, target, SCHEMAS["zones"]).join(touched, "capture_id", "left_semi")
+    rows = (updates.select(*cols).withColumn("_prio", F.lit(1))
+            .unionByName(old.select(*cols).withColumn("_prio", F.lit(0))))
+    merged = (rows.repartitionByRange(_partitions(spark), *keys)
               .groupBy(*keys)
               .agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), F.col("_prio")).alias("_row"))
               .select(*keys, "_row.*")
               .select(*cols))
-    staging = work_path(spark, "zones-merge")
-    write_partitioned(merged, staging)
-    write_partitioned(_read_partitioned(spark, staging, "zones").select(*cols), target)
-    remove_own_path(spark, staging)
-    return _read_partitioned(spark, target, "zones").select(*cols)
+    replace_captures(merged, target)
+    return read_captures(spark, target, SCHEMAS["zones"])
 
 
 def name_usage(zones: DataFrame, texts: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ checkpoint neither loses nor repeats rows:
   (keys held in the state store; RocksDB when configured);
 * appends go through the file sink, which commits each batch exactly once;
 * table updates run in ``foreachBatch`` and are written so that replaying a
-  batch gives the same table: replaced rows, recomputed partitions, per-batch
-  delta partitions keyed by batch id, or an idempotent (minimum) merge.
+  batch gives the same table: replaced rows, recomputed captures, per-batch
+  delta partitions keyed by batch id, or an idempotent (minimum) merge.  A
+  table whose new state builds on the old one is kept in versions, so a stop
+  while a batch is written loses nothing.
 """
 
 from __future__ import annotations
@@ -19,14 +21,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonekit.functions import duration
 from zonekit.operators.profile import zone_profile
+from zonekit.operators.sizing import broadcast_if_small
 from zonekit.operators.zones import distinct_texts
-from zonekit.plans.corpus import INGEST_KEYS, merge_zones, write_partitioned
-from zonekit.session import path_exists, remove_own_path, work_path
+from zonekit.plans.corpus import INGEST_KEYS
+from zonekit.session import path_exists
 from zonekit.sources.store import file_status
-from zonekit.tables import SCHEMAS, check_schema, read_by_capture, read_latest, table_path, write_version
+from zonekit.tables import (
+    NAME_TOTALS,
+    SCHEMAS,
+    ZONE_PROFILE,
+    check_schema,
+    read_by_capture,
+    read_captures,
+    read_latest,
+    replace_captures,
+    table_path,
+    write_version,
+)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -79,58 +94,38 @@ def zone_totals_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()  # used several times below, but its state may advance only once
-        batch = changed
-        if path_exists(spark, totals_path):
-            touched = batch.select("capture_id").distinct()
-            current = read_by_capture(spark, totals_path).join(touched, "capture_id", "left_semi")
-            keep = current.join(batch.select("capture_id", "fullname"), ["capture_id", "fullname"],
-                                "left_anti")
-            batch = batch.unionByName(keep.select(*batch.columns))
-        staging = work_path(spark, "totals-batch")
-        batch.write.mode("overwrite").parquet(staging)
-        write_partitioned(spark.read.parquet(staging), totals_path)
-        remove_own_path(spark, staging)
+        touched = changed.select("capture_id").distinct()
+        keep = (read_captures(spark, totals_path, NAME_TOTALS).join(touched, "capture_id", "left_semi")
+                .join(changed.select("capture_id", "fullname"), ["capture_id", "fullname"], "left_anti"))
+        replace_captures(changed.unionByName(keep), totals_path)
         changed.unpersist()
 
     _run(delta.writeStream.outputMode("update").foreachBatch(apply), f"{out}/checkpoint")
-    if not path_exists(spark, totals_path):
-        return delta.sparkSession.createDataFrame([], "capture_id string, fullname string, time bigint")
-    return read_by_capture(spark, totals_path).select(
-        F.col("capture_id").cast("string"), "fullname", "time")
+    return read_captures(spark, totals_path, NAME_TOTALS)
 
 
 def zone_profile_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame, out: str) -> DataFrame:
     """Keep each capture's self-time profile current while its zones stream in.
 
-    Each batch is upserted into the zones table at ``out/zones`` (repeats
-    collapse on their key), then the profiles of the captures the batch
-    touched are recomputed from that table and overwrite their partitions of
-    ``out/profile``.  Both steps give the same result when a batch is replayed,
+    Each batch is appended to the zones at ``out/zones``; earlier batches are
+    not rewritten.  Then the profiles of the captures the batch touched are
+    recomputed from all their zones and replaced in ``out/profile``.  Zones
+    repeated by the input or by a replayed batch collapse on their key there,
     and a child arriving before its parent is counted once the parent lands.
     """
     zones_path, profile_path = f"{out}/zones", f"{out}/profile"
-    cols = [f.name for f in SCHEMAS["zones"].fields]
+    stored = T.StructType([*SCHEMAS["zones"].fields, T.StructField("batch", T.LongType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("capture_id").distinct().cache()
-        if touched.isEmpty():
-            return
-        merged = merge_zones(spark, batch.select(*cols), zones_path)
-        current = merged.join(touched, "capture_id", "left_semi")
-        prof = zone_profile(current, texts.join(touched, "capture_id", "left_semi"))
-        staging = work_path(spark, "profile-batch")
-        prof.write.mode("overwrite").parquet(staging)
-        write_partitioned(spark.read.parquet(staging), profile_path)
-        remove_own_path(spark, staging)
-        touched.unpersist()
+        (batch.repartitionByRange("capture_id", "zone_id").write.mode("append")
+         .partitionBy("capture_id").parquet(f"{zones_path}/batch={batch_id}"))
+        landed = spark.read.schema(stored).parquet(zones_path)
+        touched = broadcast_if_small(landed.filter(F.col("batch") == batch_id).select("capture_id").distinct())
+        current = landed.drop("batch").join(touched, "capture_id", "left_semi")
+        replace_captures(zone_profile(current, texts.join(touched, "capture_id", "left_semi")), profile_path)
 
     _run(zones.writeStream.foreachBatch(apply), f"{out}/checkpoint")
-    if not path_exists(spark, profile_path):
-        return zone_profile(zones.sparkSession.createDataFrame([], SCHEMAS["zones"]), texts.limit(0))
-    profile_cols = ["capture_id", "rank", "excl", "incl", "num_inst", "name", "thread",
-                    "num_parts", "min_depth", "max_depth"]
-    return (read_by_capture(spark, profile_path)
-            .withColumn("capture_id", F.col("capture_id").cast("string")).select(*profile_cols))
+    return read_captures(spark, profile_path, ZONE_PROFILE)
 
 
 def requests_daily_stream(spark: SparkSession, manifest: DataFrame, out: str) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonekit.operators.sizing import broadcast_if_small
 from zonekit.session import folder_names, path_exists
 
 ZONES = T.StructType([
@@ -80,6 +82,26 @@ CSV_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# Tables the streams maintain.
+NAME_TOTALS = T.StructType([
+    T.StructField("capture_id", T.StringType()),
+    T.StructField("fullname", T.StringType()),
+    T.StructField("time", T.LongType()),
+])
+
+ZONE_PROFILE = T.StructType([
+    T.StructField("capture_id", T.StringType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("excl", T.LongType()),
+    T.StructField("incl", T.LongType()),
+    T.StructField("num_inst", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("thread", T.LongType()),
+    T.StructField("num_parts", T.LongType()),
+    T.StructField("min_depth", T.IntegerType()),
+    T.StructField("max_depth", T.IntegerType()),
+])
+
 SCHEMAS = {
     "zones": ZONES,
     "zone_texts": ZONE_TEXTS,
@@ -125,10 +147,18 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(n) for n in found if n.isdigit())
 
 
+def _complete(spark: SparkSession, path: str, version: int) -> bool:
+    return path_exists(spark, f"{path}/version={version}/_SUCCESS")
+
+
+def _next_version(spark: SparkSession, path: str) -> str:
+    return f"{path}/version={max(_versions(spark, path), default=0) + 1}"
+
+
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest version of a table kept by :func:`write_version` that was written to its end."""
     for n in reversed(_versions(spark, path)):
-        if path_exists(spark, f"{path}/version={n}/_SUCCESS"):
+        if _complete(spark, path, n):
             return spark.read.parquet(f"{path}/version={n}")
     return None
 
@@ -139,11 +169,37 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
     The version before stays readable until the new one is complete, so a job
     that stops half-way loses nothing, and ``df`` may read the table itself.
     """
-    target = f"{path}/version={max(_versions(df.sparkSession, path), default=0) + 1}"
+    target = _next_version(df.sparkSession, path)
     df.write.parquet(target)
     return df.sparkSession.read.parquet(target)
 
 
+def read_captures(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table kept by :func:`replace_captures`: each capture as it was last written to the end.
+
+    Empty if nothing has been written yet.
+    """
+    done = [n for n in _versions(spark, path) if _complete(spark, path, n)]
+    if not done:
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField("version", T.LongType())])
+    rows = spark.read.schema(stored).parquet(path).filter(F.col("version").isin(done))
+    if len(done) > 1:
+        newest = rows.groupBy("capture_id").agg(F.max("version").alias("version"))
+        rows = rows.join(broadcast_if_small(newest), ["capture_id", "version"])
+    return rows.select(*schema.names)
+
+
+def replace_captures(df: DataFrame, path: str) -> None:
+    """Replace in the table at ``path`` the captures that ``df`` holds; others stay as they are.
+
+    The captures are written as a new version beside the earlier ones, which
+    readers see once it is complete.  A job that stops half-way loses nothing,
+    and ``df`` may read the table itself.  Earlier versions are not deleted.
+    """
+    df.write.partitionBy("capture_id").parquet(_next_version(df.sparkSession, path))
+
+
 def check_schema(df: DataFrame, expected: T.StructType, table: str) -> DataFrame:
     """Fail unless ``df`` has exactly the expected column names and types."""
     have = [(f.name, f.dataType) for f in df.schema.fields]
