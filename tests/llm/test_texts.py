@@ -67,6 +67,16 @@ def test_language_of_held_out_texts(spark):
     assert language_id.with_known_language(unlabelled).count() == len(asked)
 
 
+def test_a_label_with_two_short_rows_wins_no_other_texts(spark):
+    said = {"en": "the house and the garden were green while we stood near the old river",
+            "de": "das haus und der garten waren grün als wir an dem alten fluss standen"}
+    rows = [(" ".join(np.random.default_rng(i).permutation(t.split())), k) for i in range(30) for k, t in said.items()]
+    model = language_id.train(spark.createDataFrame([*rows, ("huset er rødt", "da"), ("vi går hjem", "da")], "text string, lang string"))
+    assert [model.predict(t)[0] for t, _ in rows] == [lang for _, lang in rows]
+    assert model.predict("the greenhouse and the river")[0] == "en"
+    assert model.predict("vi går")[0] == "da"
+
+
 def test_pieces_match_the_library_and_cover_the_text(odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)

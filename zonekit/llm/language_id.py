@@ -1,9 +1,9 @@
 """Language identification that looks at words first and backs off to characters.
 
-A word seen in training scores each language by its log frequency there.  An
-unseen word falls back to its character n-grams: from each position the
-longest n-gram seen in training is used, down to single characters.  The
-model is small (the most frequent words and n-grams of each language), so it
+A word scores each language that has it by its log frequency there.  In a
+language without it, the word is spelled out: each character is as likely as
+that language's n-grams make it after those before, from the longest n-gram
+down to single characters, with one floor for all languages.  The model is small (the most frequent words and n-grams of each language), so it
 is broadcast; prediction is one pass over whole texts.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,9 @@ TRAINING_ROWS = 4000  # per language, about: a bounded random sample of its labe
 MODEL_WORDS = 20000  # per language
 MODEL_GRAMS = 20000  # per language, over all lengths
 LONGEST_GRAM = 4
+# The same for every language, so that one with little text gains nothing from what it lacks.
+UNSEEN_WORD = 0.1  # share of words that a language has not seen
+UNSEEN_CHARACTER = 1e-5  # chance of a character that a language has not seen
 UNKNOWN = "und"
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -70,53 +73,87 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class LanguageModel:
-    """Log frequencies per language; built from ``(lang, kind, item, n, total)`` rows."""
+    """Log probabilities per language; built from ``(lang, kind, item, n, total)`` rows."""
 
     def __init__(self, counts: pd.DataFrame):
         self.languages = sorted(counts["lang"].unique())
-        at = {lang: i for i, lang in enumerate(self.languages)}
-        self.index: dict[str, dict[str, int]] = {"word": {}, "gram": {}}
-        self.logs = {"word": np.zeros((0, len(at))), "gram": np.zeros((0, len(at)))}
-        for kind, rows in counts.groupby("kind"):
-            codes, items = pd.factorize(rows["item"])
-            langs = rows["lang"].map(at).to_numpy()
-            logs = np.empty((len(items), len(at)))
-            for lang, total in zip(langs, rows["total"]):
-                logs[:, lang] = math.log(0.5 / total)
-            logs[codes, langs] = np.log(rows["n"].to_numpy() / rows["total"].to_numpy())
-            self.index[kind] = {item: i for i, item in enumerate(items)}
-            self.logs[kind] = logs
-
-    def _backed_off(self, unseen: list[str]) -> np.ndarray:
-        """Summed scores of unseen words, each the mean over its longest known n-grams."""
-        index, rows, sizes = self.index["gram"], [], []
+        self._learn_grams(counts[counts["kind"] == "gram"])
+        rows = counts[counts["kind"] == "word"]
+        codes, items = pd.factorize(rows["item"])
+        self.words = {item: i for i, item in enumerate(items)}
+        self.word_logs = np.zeros((len(items), len(self.languages)))
+        for at in range(0, len(items), 10_000):
+            self.word_logs[at:at + 10_000] = self._spelled(items[at:at + 10_000])
+        self.word_logs[codes, self._columns(rows)] = np.log(rows["n"].to_numpy() / rows["total"].to_numpy())
+
+    def _columns(self, rows: pd.DataFrame) -> np.ndarray:
+        return rows["lang"].map({lang: i for i, lang in enumerate(self.languages)}).to_numpy(np.int64)
+
+    def _learn_grams(self, rows: pd.DataFrame) -> None:
+        """Each n-gram's last character given those before it, in every language.
+
+        Witten-Bell smoothing: a language that lacks the n-gram, or has seen
+        little after its first characters, relies on its own shorter n-grams.
+        ``gram_logs`` holds these, then what each n-gram leaves to characters
+        never seen after it, then the floor.
+        """
+        codes, items = pd.factorize(rows["item"])
+        self.grams = index = {item: i for i, item in enumerate(items)}
+        size = len(items)
+        seen = np.zeros((size, len(self.languages)))
+        seen[codes, self._columns(rows)] = rows["n"]
+        chance = np.full((size + 1, len(self.languages)), UNSEEN_CHARACTER)
+        left = np.ones((size, len(self.languages)))
+        lengths = np.array([len(item) for item in items], np.int64)
+        single = np.flatnonzero(lengths == 1)
+        chance[single] = np.maximum(seen[single] / np.maximum(seen[single].sum(axis=0), 1), UNSEEN_CHARACTER)
+        for n in range(2, LONGEST_GRAM + 1):
+            these = np.flatnonzero(lengths == n)
+            before = np.array([index[items[i][:-1]] for i in these], np.int64)  # at least as frequent, so kept too
+            shorter = np.array([next((index[items[i][k:]] for k in range(1, n) if items[i][k:] in index), size)
+                                for i in these], np.int64)
+            after, kinds = np.zeros_like(seen), np.zeros_like(seen)
+            np.add.at(after, before, seen[these])
+            np.add.at(kinds, before, seen[these] > 0)
+            left = np.where(after > 0, kinds / np.maximum(after + kinds, 1), left)
+            known = seen[these] / np.maximum(after + kinds, 1)[before]
+            chance[these] = known + left[before] * chance[shorter]
+        self.gram_logs = np.log(np.concatenate([chance[:-1], left, chance[-1:]]))
+
+    def _spelled(self, unseen: Sequence[str]) -> np.ndarray:
+        """Each word's score in every language, from its characters alone."""
+        index, rows, starts = self.grams, [], []
+        size = len(index)
         for word in unseen:
-            padded, before = f" {word} ", len(rows)
-            for at in range(len(word) + 1):
-                for end in range(at + LONGEST_GRAM, at, -1):
+            padded = f" {word} "
+            starts.append(len(rows))
+            for end in range(2, len(padded) + 1):
+                for at in range(max(0, end - LONGEST_GRAM), end):
                     row = index.get(padded[at:end])
                     if row is not None:
                         rows.append(row)
                         break
-            if len(rows) > before:
-                sizes.append(len(rows) - before)
+                    before = index.get(padded[at:end - 1])
+                    if before is not None:
+                        rows.append(size + before)
+                else:
+                    rows.append(2 * size)
         if not rows:
-            return np.zeros(len(self.languages))
-        weights = np.repeat(1 / np.array(sizes), sizes)
-        return weights @ self.logs["gram"][rows]
+            return np.zeros((0, len(self.languages)))
+        return np.add.reduceat(self.gram_logs[rows], starts) + math.log(UNSEEN_WORD)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood; ties go to the first by name."""
         if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
-        index, total = self.index["word"], np.zeros(len(self.languages))
+        index, total = self.words, np.zeros(len(self.languages))
         found = words(text)
         for at in range(0, len(found), 100_000):  # bounds memory for very long texts
             part = found[at:at + 100_000]
             rows = np.array([index.get(w, -1) for w in part])
             known = rows >= 0
-            total += self.logs["word"][rows[known]].sum(axis=0)
-            total += self._backed_off([part[i] for i in np.flatnonzero(~known).tolist()])
+            total += self.word_logs[rows[known]].sum(axis=0)
+            total += self._spelled([part[i] for i in np.flatnonzero(~known).tolist()]).sum(axis=0)
         share = np.exp(total - total.max())
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum())
