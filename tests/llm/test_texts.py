@@ -41,6 +41,13 @@ def test_page_text_leaves_out_template_and_boilerplate(spark):
     assert [got[n] for n in range(20, 26)] == ["alone", "", "", "open text", "deep", "plain <b> text"]
 
 
+def test_end_tags_of_deep_elements_close_only_those():
+    deep = "<div>" * 300 + "in" + "</div>" * 300
+    assert html_text.main_text(f"<div><article>a{deep}<p>after</article></div><p>outside") == "a in after"
+    advert = "<div>" * 150 + f"<div class='ad'>{deep} advert</div>" + "</div>" * 150
+    assert html_text.main_text(f"<article>a{advert}<p>after</article>") == "a after"
+
+
 def test_constant_nodes_of_a_host_are_template():
     body = "<body><div class='box'>Same everywhere</div><p>{}</p></body>"
     slots = [html_text.outline(html_text.parse(body.format(n))) for n in range(6)]

@@ -18,6 +18,7 @@ from __future__ import annotations
 import html
 import pickle
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -79,14 +80,23 @@ class Node:
 def parse(page: str) -> Node:
     """The page's tree of block elements; inline elements dissolve into their block's text."""
     root = Node("", "", False)
-    open_nodes, at = [root], 0
+    # Open elements by name, each with the node that takes its text: its own, or the one around it.
+    stack, at = [("", root)], 0
+    names: Counter = Counter()
+    nodes = [root]  # the open nodes alone
     text: list[str] = []
 
     def flush() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if block:
-            open_nodes[-1].parts.append(block)
+            nodes[-1].parts.append(block)
+
+    def close() -> None:
+        name, node = stack.pop()
+        names[name] -= 1
+        if stack[-1][1] is not node:
+            nodes.pop()
 
     while (tag := TAG.search(page, at)) is not None:
         text.append(page[at:tag.start()])
@@ -96,9 +106,10 @@ def parse(page: str) -> Node:
             continue
         flush()
         if tag[1]:
-            for depth in range(len(open_nodes) - 1, 0, -1):
-                if open_nodes[depth].tag == name:
-                    del open_nodes[depth:]
+            while names[name]:
+                last = stack[-1][0]
+                close()
+                if last == name:
                     break
             continue
         if name in RAW:
@@ -107,15 +118,18 @@ def parse(page: str) -> Node:
             continue
         if name in VOID:
             continue
-        if name in CLOSED_BY.get(open_nodes[-1].tag, ()):
-            open_nodes.pop()
+        if name in CLOSED_BY.get(stack[-1][0], ()):
+            close()
         label = " ".join(a or b or c for _, a, b, c in NAMED.findall(tag[3])).lower()
         label = " ".join(re.findall(r"[a-z]+", label))  # numbered names are alike
-        marked = name in AROUND or name not in WHOLE and not MARKS.isdisjoint(label.split())
-        node = Node(name, label, marked)
-        if marked or len(open_nodes) < MAX_DEPTH:  # deeper elements stay flat, with their text
-            open_nodes[-1].parts.append(node)
-            open_nodes.append(node)
+        by_name = name not in WHOLE and not MARKS.isdisjoint(label.split())
+        node = Node(name, label, name in AROUND or by_name)
+        # Deeper elements stay flat, with their text; marked ones may lie deeper, to be left out.
+        if name in AROUND or len(nodes) < (2 if by_name else 1) * MAX_DEPTH:
+            nodes[-1].parts.append(node)
+            nodes.append(node)
+        stack.append((name, nodes[-1]))
+        names[name] += 1
     text.append(page[at:])
     flush()
     return root
