@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import pickle
 import zlib
 from collections import Counter
 
@@ -41,11 +42,25 @@ def test_page_text_leaves_out_template_and_boilerplate(spark):
     assert [got[n] for n in range(20, 26)] == ["alone", "", "", "open text", "deep", "plain <b> text"]
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><div class='ad'>buy</div><article>kept</article></div>",
+    "<div class='has-sidebar'><div>kept</div></div><div class='sidebar'>links</div>",
+    "<div class='search'><main><p>kept</main></div>",
+    "<article class='post category-advertising'>kept<div class='share'>post it</div></article>",
+    "<article><section id='related-work'><h2 id='social-impact'>kept</h2></section><div id='related'>more</div></article>",
+    "<main><article>kept</article><div class='comments'><article class='comment-body'>a reader</article></div></main>",
+])
+def test_class_words_never_drop_the_article(page):
+    assert html_text.main_text(f"<body>{page}</body>") == "kept"
+
+
 def test_end_tags_of_deep_elements_close_only_those():
     deep = "<div>" * 300 + "in" + "</div>" * 300
     assert html_text.main_text(f"<div><article>a{deep}<p>after</article></div><p>outside") == "a in after"
     advert = "<div>" * 150 + f"<div class='ad'>{deep} advert</div>" + "</div>" * 150
     assert html_text.main_text(f"<article>a{advert}<p>after</article>") == "a after"
+    nested = html_text.outline(html_text.parse("<div class='ad'>" * 3000 + "<article>in</article>"))
+    assert pickle.loads(pickle.dumps(html_text.merge(nested, nested))).pages == 2
 
 
 def test_constant_nodes_of_a_host_are_template():

@@ -59,6 +59,9 @@ CLOSED_BY = {"head": BLOCKS | {"body"}, "p": BLOCKS, "li": {"li"}, "dt": {"dt",
              "th": {"td", "th", "tr"}, "option": {"option"}}
 
 WHOLE = {"html", "body", "main"}  # a class here describes the page, not a part of it
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}  # their ids repeat their words
+LAYOUT = re.compile(r"(?<!\S)(?:(?:has|with)[-_]\S+|(?:no|without|content)[-_]sidebar\S*)")  # says what lies beside the text
+READER = re.compile(r"(?<!\S)comment(?!\w)")  # names an article element that is a reader's comment
 RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in RAW}
 
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -85,6 +88,7 @@ def parse(page: str) -> Node:
     names: Counter = Counter()
     nodes = [root]  # the open nodes alone
     text: list[str] = []
+    article_seen = False
 
     def flush() -> None:
         block = " ".join(html.unescape("".join(text)).split())
@@ -120,9 +124,16 @@ def parse(page: str) -> Node:
             continue
         if name in CLOSED_BY.get(stack[-1][0], ()):
             close()
-        label = " ".join(a or b or c for _, a, b, c in NAMED.findall(tag[3])).lower()
+        named = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in NAMED.findall(tag[3])]
+        label = " ".join(value for _, value in named)
+        own_id = name not in HEADINGS and not (name == "section" and (names["article"] or names["main"]))
+        marks = LAYOUT.sub(" ", " ".join(value for kind, value in named if own_id or kind != "id"))
+        by_name = name not in WHOLE and not MARKS.isdisjoint(re.findall(r"[a-z]+", marks))
+        if name in ARTICLE and not (article_seen and READER.search(label)):
+            article_seen, by_name = True, False
+            for around in nodes:  # what holds an article is no advert, whatever its class says
+                around.boilerplate = around.tag in AROUND
         label = " ".join(re.findall(r"[a-z]+", label))  # numbered names are alike
-        by_name = name not in WHOLE and not MARKS.isdisjoint(label.split())
         node = Node(name, label, name in AROUND or by_name)
         # Deeper elements stay flat, with their text; marked ones may lie deeper, to be left out.
         if name in AROUND or len(nodes) < (2 if by_name else 1) * MAX_DEPTH:
