@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from conftest import make_zones
 from zonekit.operators import breakdown, clock, nesting, profile, timeline
 
 
@@ -24,6 +25,11 @@ def test_zone_children_keeps_childless_zones(hand):
                          + [(z, None) for z in childless], key=lambda t: (t[0], t[1] or 0))
 
 
+def test_a_reversed_zone_alone_on_its_level_is_a_child(spark):
+    zones = make_zones(spark, [(1, 1, 0, 1, 0, 1000), (2, 1, 1, 2, 500, 400)])
+    assert rows(nesting.containment_pairs(zones), "parent_zone_id", "child_zone_id", "child_dur") == [(1, 2, -100)]
+
+
 def test_zone_totals(hand):
     zones, texts, *_ = hand
     got = rows(profile.zone_totals(zones, texts), "rank", "fullname", "time")

@@ -75,8 +75,10 @@ def parent_classes(zones: DataFrame, bits: int = CLASS_BITS) -> DataFrame:
     """``capture_id, depth, klass, shares`` for the duration classes among each level's parents.
 
     Counted from raw (possibly repeated) rows; the shares only tune the join.
+    Reversed zones have no class, as they hold nothing, but count as children.
     """
-    counts = zones.groupBy("capture_id", "depth", _duration_class(bits).alias("klass")).agg(F.count(F.lit(1)).alias("n"))
+    klass = F.when(F.col("end_tsc") >= F.col("start_tsc"), _duration_class(bits))
+    counts = zones.groupBy("capture_id", "depth", klass.alias("klass")).agg(F.count(F.lit(1)).alias("n"))
     kids = counts.groupBy("capture_id", (F.col("depth") - 1).alias("depth")).agg(F.sum("n").alias("n_children"))
     shares = F.ceil(F.col("n_children") / F.col("n") / SHARE_CHILDREN)
     return (counts.filter("klass is not null").join(kids, ["capture_id", "depth"])
@@ -99,7 +101,7 @@ def containment_pairs(zones: DataFrame, parent_columns: Sequence[str] = (),
     join needs no further shuffle and no separate de-duplication pass.
     """
     z = zones.select(*dict.fromkeys(NEST_COLUMNS + list(parent_columns) + list(child_columns)))
-    classes = broadcast_if_small(parent_classes(zones.filter("end_tsc is null or end_tsc >= start_tsc"), bits))
+    classes = broadcast_if_small(parent_classes(zones, bits))
 
     parents = (
         z.filter(F.col("end_tsc").isNotNull() & (F.col("end_tsc") >= F.col("start_tsc")))
