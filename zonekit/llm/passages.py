@@ -1,13 +1,13 @@
-"""Repeated passages across documents, through sparse suffix arrays.
+"""Repeated passages across documents, through hashes of sampled suffixes.
 
 Of all suffixes of all texts only those that start at a minimiser are kept: a
 position whose next ``min_words / 2`` words hash lowest within some stretch of
 ``min_words``.  The choice depends on the words alone, so two copies of a
-passage of ``min_words`` keep the same suffixes.  Sorted by what they start
-with, suffixes of repeated text become neighbours; those without an equal
-neighbour in another document are dropped, which leaves a small part of the
-corpus.  Around the rest, matches are extended to the left and to the right,
-word by word, as long as a full stretch of ``min_words`` also occurs elsewhere.
+passage of ``min_words`` keep the same suffixes.  They are grouped by the hash
+of their first words; those that start like none in another document are
+dropped, which leaves a small part of the corpus.  Around the rest, every
+stretch of ``min_words`` whose hash also occurs in another document counts as
+repeated, and stretches that follow each other are joined.
 
 Suffix beginnings and stretches are compared by 64-bit hashes, aggregated
 before they are shuffled, so a passage in a third of all documents is no
