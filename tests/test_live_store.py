@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
+import shutil
+
 from pyspark.sql import functions as F
 
 from conftest import LINEAR_TICKS, make_session, make_texts, make_ticks, make_zones
-from zonekit.operators import clock, nesting
-from zonekit.plans import corpus, reports
+from zonekit.operators import audits, clock, nesting
+from zonekit.plans import corpus, reports, store
 from zonekit.sources import csv as csv_ops
-from zonekit.tables import CSV_LINES
+from zonekit.tables import CAPTURE_CATALOG, CAPTURE_FILE_TABLES, CAPTURE_MANIFEST, CSV_LINES, FILE_HEADS
 
 TEXTS = [(1, "frame"), (2, "work")]
 
@@ -84,3 +87,42 @@ def test_long_integers_sort_exactly_and_downwards(spark):
     assert [r.sort_cell for r in sorted(found, key=lambda r: r.sort_rank)] == [values[i] for i in (3, 1, 0, 4, 5, 2)]
     kinds = csv_ops.natural_type(spark.createDataFrame(lines, CSV_LINES)).filter("col_no = 2").collect()
     assert {r.text: r.kind for r in kinds}["12\u2028"] == "text"
+
+
+def test_profile_run_sees_captures_copied_in(spark, tmp_path):
+    """Files that arrive by copying, not through this session, are found by its next run."""
+    def arrive(capture):
+        landing = tmp_path / f"landing-{capture}"
+        write_store(spark, landing, capture, "overwrite")
+        path = f"/in/{capture}"
+        when = datetime.datetime(2026, 10, 1)
+        spark.createDataFrame([(path, capture, when)], CAPTURE_MANIFEST).write.parquet(f"{landing}/capture_manifest.parquet")
+        spark.createDataFrame([(path, 100, b"SQLite format 3\0", when)], FILE_HEADS).write.parquet(f"{landing}/file_heads.parquet")
+        spark.createDataFrame([(capture, "table", t, t, 1, "") for t in CAPTURE_FILE_TABLES.values()],
+                              CAPTURE_CATALOG).write.parquet(f"{landing}/capture_catalog.parquet")
+        for table in landing.iterdir():
+            (tmp_path / "store" / table.name).mkdir(parents=True, exist_ok=True)
+            for part in table.glob("part-*"):
+                shutil.copy(part, tmp_path / "store" / table.name)
+
+    seen = []
+    for capture in ("a", "b"):
+        arrive(capture)
+        rows = corpus.run_corpus_profile(spark, str(tmp_path / "store"), str(tmp_path / "run"))
+        seen.append(sorted({r.capture_id for r in rows.collect()}))
+    assert seen == [["a"], ["a", "b"]]
+
+
+def test_table_dump_heads_captures_without_rows(spark, tmp_path):
+    write_store(spark, tmp_path, "a", "overwrite")
+    spark.createDataFrame([(c, "table", "TmTicks", "TmTicks", 1, "") for c in ("a", "bare")],
+                          CAPTURE_CATALOG).write.parquet(f"{tmp_path}/capture_catalog.parquet")
+    lines = store.capture_table_dump(spark, str(tmp_path)).collect()
+    assert {r.capture_id for r in lines if r.line == "tick,tsc"} == {"a", "bare"}
+
+
+def test_overlaps_among_uneven_children(spark):
+    kids = [(i, 1, 1, 2, 100 * i, 100 * i + 50) for i in range(1, 400)] + [(500, 1, 1, 2, 100, 350), (501, 1, 1, 2, 100, 150)]
+    zones = make_zones(spark, [(0, 1, 0, 1, 0, 10 ** 5), (9000, 2, 0, 1, 0, 2 ** 60), (9001, 2, 1, 1, 0, 2 ** 59), *kids])
+    got = {tuple(r)[1:] for r in audits.overlapping_children(zones).collect()}
+    assert got == {(0, 1, 500, 50), (0, 2, 500, 50), (0, 3, 500, 50), (0, 1, 501, 50), (0, 500, 501, 50)}

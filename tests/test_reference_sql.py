@@ -52,6 +52,8 @@ QUERIES = {
     "lock_contention": reports.lock_contention,
     "capture_parallelism": reports.capture_parallelism,
     "zone_activity_heatmap": reports.zone_activity_heatmap,
+    "attach_zone_totals": reports.attach_zone_totals,
+    "slow_frame_causes": reports.slow_frame_causes,
     "csv_sort_index": store.csv_sort_index,
     "capture_validate": store.capture_validate,
     "unrequested_files": store.unrequested_files,

@@ -6,6 +6,7 @@ from zonekit.functions.timing import (
     integral_divide,
     share_of_span,
     start_seconds,
+    total,
 )
 
-__all__ = ["duration", "duration_millis", "integral_divide", "share_of_span", "start_seconds"]
+__all__ = ["duration", "duration_millis", "integral_divide", "share_of_span", "start_seconds", "total"]

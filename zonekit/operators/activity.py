@@ -23,6 +23,14 @@ from zonekit.operators.zones import distinct_zones, named
 SLICES = 100
 
 
+def busy_stretches(zones: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, thread_id, begin, end)``: stretches in which a thread had a zone open, none overlapping another."""
+    ordered = with_prior_max(zones.filter("end_tsc > start_tsc"), [*keys, "thread_id"],
+                             ["start_tsc", "end_tsc", "zone_id"], "end_tsc")
+    return ordered.select(*keys, "thread_id", F.greatest("start_tsc", "prior_max").alias("begin"),
+                          F.col("end_tsc").alias("end")).filter("end > begin")
+
+
 def threads_active(zones: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(*keys, n_active, tsc)``: cycles during which exactly ``n_active`` threads had a zone open.
 
@@ -30,11 +38,7 @@ def threads_active(zones: DataFrame, keys: Sequence[str]) -> DataFrame:
     numbers of threads above zero that occur are listed.
     """
     keys = list(keys)
-    ordered = with_prior_max(zones.filter("end_tsc > start_tsc"), [*keys, "thread_id"],
-                             ["start_tsc", "end_tsc", "zone_id"], "end_tsc")
-    stretches = ordered.select(*keys, F.greatest("start_tsc", "prior_max").alias("begin"),
-                               F.col("end_tsc").alias("end")).filter("end > begin")
-    changes = stretches.select(*keys, F.inline(F.array(
+    changes = busy_stretches(zones, keys).select(*keys, F.inline(F.array(
         F.struct(F.col("begin").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))))
     steps = changes.groupBy(*keys, "at").agg(F.sum("change").alias("change")).filter("change <> 0")

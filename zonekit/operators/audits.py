@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.functions import integral_divide
 from zonekit.operators.clock import distinct_samples
-from zonekit.operators.nesting import NEST_COLUMNS, bin_widths, containment_pairs
+from zonekit.operators.nesting import NEST_COLUMNS, containment_pairs, duration_class, time_bin
 from zonekit.operators.ordered import with_next
 from zonekit.operators.sizing import broadcast_if_small
 from zonekit.operators.zones import distinct_texts, distinct_zones
@@ -51,33 +50,28 @@ def orphan_zones(zones: DataFrame) -> DataFrame:
 def overlapping_children(zones: DataFrame) -> DataFrame:
     """Pairs of children of one parent whose spans overlap by a positive length.
 
-    Children are exploded over time bins and paired only inside a bin; a pair
-    is kept in the single bin holding the start of its overlap, so each pair is
-    reported once and non-overlapping children are never compared.
+    Of two that overlap, one holds the other's start.  Children are put in
+    classes by duration, each with time bins that suit it, as parents are in
+    :mod:`zonekit.operators.nesting`: a child lies in at most five bins of its
+    own class and looks for holders of its start in one bin of every class.  A
+    long child therefore never makes short ones meet that lie apart.
     """
-    widths = bin_widths(zones)
     pairs = containment_pairs(zones, child_columns=["start_tsc", "end_tsc", "depth"])
-    kids = pairs.filter(F.col("child_end_tsc") > F.col("child_start_tsc"))
-    w = widths.select("capture_id", F.col("depth").alias("child_depth"),
-                      F.col("width").alias("kid_width"))
-    kids = kids.join(broadcast_if_small(w), ["capture_id", "child_depth"])
-    kids = kids.select(
-        "capture_id", "parent_zone_id", "kid_width",
-        F.col("child_zone_id").alias("zid"), F.col("child_start_tsc").alias("s"),
-        F.col("child_end_tsc").alias("e"),
-        F.explode(F.sequence(integral_divide(F.col("child_start_tsc"), F.col("kid_width")),
-                             integral_divide(F.col("child_end_tsc"), F.col("kid_width")))).alias("bin"))
-    a = kids.select("capture_id", "parent_zone_id", "bin", "kid_width",
-                    F.col("zid").alias("zone_id_a"), F.col("s").alias("a_s"), F.col("e").alias("a_e"))
-    b = kids.select("capture_id", "parent_zone_id", "bin",
-                    F.col("zid").alias("zone_id_b"), F.col("s").alias("b_s"), F.col("e").alias("b_e"))
-    joined = a.join(b, ["capture_id", "parent_zone_id", "bin"]).filter(
-        F.col("zone_id_a") < F.col("zone_id_b"))
-    lo = F.greatest(F.col("a_s"), F.col("b_s"))
-    overlap = F.least(F.col("a_e"), F.col("b_e")) - lo
-    return (joined.filter((overlap > 0) & (integral_divide(lo, F.col("kid_width")) == F.col("bin")))
-            .select("capture_id", "parent_zone_id", "zone_id_a", "zone_id_b",
-                    overlap.alias("overlap_tsc")))
+    kids = pairs.filter("child_end_tsc > child_start_tsc").select(
+        "capture_id", "parent_zone_id", F.col("child_depth").alias("depth"), F.col("child_zone_id").alias("zone_id"),
+        F.col("child_start_tsc").alias("start_tsc"), F.col("child_end_tsc").alias("end_tsc"))
+    classes = zones.filter("end_tsc > start_tsc").select("capture_id", "depth", duration_class().alias("klass")).distinct()
+    holders = kids.withColumn("klass", duration_class()).select(
+        "capture_id", "parent_zone_id", "klass", F.explode(F.sequence(time_bin("start_tsc"), time_bin("end_tsc"))).alias("bin"),
+        F.col("zone_id").alias("a"), F.col("start_tsc").alias("a_start"), F.col("end_tsc").alias("a_end"))
+    held = kids.join(broadcast_if_small(classes), ["capture_id", "depth"]).select(
+        "capture_id", "parent_zone_id", "klass", time_bin("start_tsc").alias("bin"),
+        F.col("zone_id").alias("b"), F.col("start_tsc").alias("b_start"), F.col("end_tsc").alias("b_end"))
+    earlier = (F.col("a_start") < F.col("b_start")) | ((F.col("a_start") == F.col("b_start")) & (F.col("a") < F.col("b")))
+    return (holders.join(held, ["capture_id", "parent_zone_id", "klass", "bin"])
+            .filter(earlier & (F.col("b_start") < F.col("a_end")))
+            .select("capture_id", "parent_zone_id", F.least("a", "b").alias("zone_id_a"), F.greatest("a", "b").alias("zone_id_b"),
+                    F.try_subtract(F.least("a_end", "b_end"), "b_start").alias("overlap_tsc")))
 
 
 def zone_quality_audit(zones: DataFrame, texts: DataFrame) -> DataFrame:

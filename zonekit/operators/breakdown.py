@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonekit.functions import duration
+from zonekit.functions import duration, total
 from zonekit.operators.clock import session_first_row
 from zonekit.operators.nesting import containment_pairs
 from zonekit.operators.profile import capture_elapsed, profile_from_rows, zone_profile, zone_rows
@@ -22,7 +22,7 @@ def call_edges(zones: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.groupBy("capture_id", "parent_name", "child_name").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.count_distinct("parent_zone_id").alias("n_parents"),
-        F.coalesce(F.sum("child_dur"), F.lit(0)).alias("child_tsc"))
+        F.when(F.count("child_dur") == 0, F.lit(0)).otherwise(total("child_dur")).alias("child_tsc"))
 
 
 def thread_profile(zones: DataFrame, texts: DataFrame) -> DataFrame:
@@ -30,9 +30,9 @@ def thread_profile(zones: DataFrame, texts: DataFrame) -> DataFrame:
     rows = named(zone_rows(zones), texts)
     return (rows.groupBy("capture_id", "thread_id", "name").agg(
         F.count(F.lit(1)).alias("n_zones"),
-        F.sum("dur").alias("total_tsc"),
-        F.sum("child_tsc").alias("_child"))
-        .withColumn("self_tsc", F.col("total_tsc") - F.col("_child"))
+        total("dur").alias("total_tsc"),
+        total("child_tsc").alias("_child"))
+        .withColumn("self_tsc", F.try_subtract("total_tsc", "_child"))
         .select("capture_id", "thread_id", "name", "n_zones", "total_tsc", "self_tsc"))
 
 
@@ -42,7 +42,7 @@ def file_self_time(zones: DataFrame, texts: DataFrame) -> DataFrame:
                  name="file", how="left")
     return rows.groupBy("capture_id", "file").agg(
         F.count(F.lit(1)).alias("n_zones"),
-        F.sum(F.col("dur") - F.col("child_tsc")).alias("self_tsc"))
+        total(F.try_subtract("dur", "child_tsc")).alias("self_tsc"))
 
 
 def zone_top_instances(zones: DataFrame, texts: DataFrame, k: int = 10) -> DataFrame:
@@ -77,7 +77,7 @@ def zone_duration_histogram(zones: DataFrame, texts: DataFrame) -> DataFrame:
     bucket = F.when(F.col("d") == 0, F.lit(-1)).otherwise(F.length(F.bin(F.col("d"))) - 1)
     return (z.withColumn("bucket", bucket.cast("int"))
             .groupBy("capture_id", "name", "bucket")
-            .agg(F.count(F.lit(1)).alias("n_zones"), F.sum("d").alias("sum_tsc")))
+            .agg(F.count(F.lit(1)).alias("n_zones"), total("d").alias("sum_tsc")))
 
 
 def profile_compare(zones: DataFrame, texts: DataFrame, base: str, test: str) -> DataFrame:

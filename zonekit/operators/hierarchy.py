@@ -3,7 +3,7 @@
 A parent is always exactly one level up, so every transitive relation is
 built level by level: the rows for depth ``d`` come from the direct pairs into
 depth ``d`` joined with the already finished rows of depth ``d - 1``.  The
-loop runs once per depth level (a few dozen at most), each step is an
+loop runs once per depth that occurs (a few dozen as a rule), each step is an
 ordinary shuffle join, and each finished level is checkpointed to the shared
 checkpoint folder so that lineage stays short and a lost executor only
 recomputes the current level.  Tables that every level reads are written in a
@@ -17,50 +17,48 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.functions import duration
+from zonekit.functions import duration, total
 from zonekit.operators.nesting import NEST_COLUMNS, containment_pairs, with_child_totals
 from zonekit.operators.zones import distinct_zones, named
 from zonekit.session import checkpoint_root, work_path
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def _levels(z: DataFrame) -> list[int]:
-    row = z.agg(F.min("depth"), F.max("depth")).first()
-    if row[0] is None:
-        return []
-    return list(range(int(row[0]), int(row[1]) + 1))
+def depth_levels(z: DataFrame) -> list[int]:
+    """The depths that occur; a damaged depth far above the others costs one step, not all between."""
+    return sorted(r.depth for r in z.select("depth").distinct().collect())
 
 
-def _by_depth(df: DataFrame, depth: str, name: str) -> DataFrame:
+def by_depth(df: DataFrame, depth: str, name: str) -> DataFrame:
     """``df``, written to the shared checkpoint folder with a folder per value of ``depth``."""
     path = work_path(df.sparkSession, name)
     df.write.partitionBy(depth).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def _pairs_with_depth(zones: DataFrame) -> DataFrame:
-    return _by_depth(containment_pairs(zones, child_columns=["depth"]), "child_depth", "zone-pairs")
+def pairs_with_depth(zones: DataFrame) -> DataFrame:
+    return by_depth(containment_pairs(zones, child_columns=["depth"]), "child_depth", "zone-pairs")
 
 
-def _union(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
+def union_all(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts, empty)
 
 
 def zone_ancestors(zones: DataFrame) -> DataFrame:
     """Every (zone, ancestor) pair with its distance in parent steps."""
     z = distinct_zones(zones, NEST_COLUMNS)
-    pairs = _pairs_with_depth(zones).select(
+    pairs = pairs_with_depth(zones).select(
         "capture_id", F.col("child_zone_id").alias("zone_id"),
         F.col("parent_zone_id").alias("ancestor_zone_id"), "child_depth")
     empty = pairs.select("capture_id", "zone_id", "ancestor_zone_id",
                          F.lit(1).alias("distance")).limit(0)
     done: dict[int, DataFrame] = {}
     parts = []
-    for d in _levels(z):
+    for d in depth_levels(z):
         direct = pairs.filter(F.col("child_depth") == d).select(
             "capture_id", "zone_id", "ancestor_zone_id", F.lit(1).alias("distance"))
         level = direct
@@ -72,9 +70,9 @@ def zone_ancestors(zones: DataFrame) -> DataFrame:
                    .select("capture_id", "zone_id", F.col("_up").alias("ancestor_zone_id"),
                            (F.col("distance") + 1).alias("distance")))
             level = direct.unionByName(via).dropDuplicates(["capture_id", "zone_id", "ancestor_zone_id"])
-        done[d] = _checkpoint(level)
+        done[d] = checkpointed(level)
         parts.append(done[d])
-    return _union(parts, empty)
+    return union_all(parts, empty)
 
 
 def zone_roots(zones: DataFrame, z: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def zone_roots(zones: DataFrame, z: DataFrame, pairs: DataFrame) -> DataFrame:
     empty = z.select("capture_id", "zone_id", F.col("zone_id").alias("root_zone_id")).limit(0)
     parts = []
     previous = None
-    for d in _levels(z):
+    for d in depth_levels(z):
         if d == 0:
             level = z.filter(F.col("depth") == 0).select(
                 "capture_id", "zone_id", F.col("zone_id").alias("root_zone_id"))
@@ -94,21 +92,21 @@ def zone_roots(zones: DataFrame, z: DataFrame, pairs: DataFrame) -> DataFrame:
                      .select("capture_id", "parent_zone_id", F.col("child_zone_id").alias("zone_id"))
                      .join(up, ["capture_id", "parent_zone_id"])
                      .select("capture_id", "zone_id", "root_zone_id").distinct())
-        previous = _checkpoint(level)
+        previous = checkpointed(level)
         parts.append(previous)
-    return _union(parts, empty)
+    return union_all(parts, empty)
 
 
 def root_breakdown(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Per top-level zone and name beneath it: zone count and self cycles."""
     z = distinct_zones(zones, NEST_COLUMNS + ["fullname_id"])
-    pairs = _pairs_with_depth(zones)
+    pairs = pairs_with_depth(zones)
     roots = zone_roots(zones, z, pairs)
-    rows = with_child_totals(z, pairs).withColumn("self", duration() - F.col("child_tsc"))
+    rows = with_child_totals(z, pairs).withColumn("self", F.try_subtract(duration(), "child_tsc"))
     rows = named(rows, texts, how="left")
     return (roots.join(rows.select("capture_id", "zone_id", "name", "self"), ["capture_id", "zone_id"])
             .groupBy("capture_id", "root_zone_id", "name")
-            .agg(F.count(F.lit(1)).alias("n_zones"), F.sum("self").alias("self_tsc")))
+            .agg(F.count(F.lit(1)).alias("n_zones"), total("self").alias("self_tsc")))
 
 
 def recursion_report(zones: DataFrame, texts: DataFrame) -> DataFrame:
@@ -120,11 +118,11 @@ def recursion_report(zones: DataFrame, texts: DataFrame) -> DataFrame:
     count for its name.
     """
     z = named(distinct_zones(zones, NEST_COLUMNS + ["fullname_id"]), texts, how="left")
-    pairs = _pairs_with_depth(zones)
+    pairs = pairs_with_depth(zones)
     own_all = z.select("capture_id", "zone_id", "depth", "name")
     parts = []
     previous = None
-    for d in _levels(z):
+    for d in depth_levels(z):
         own = (own_all.filter((F.col("depth") == d) & F.col("name").isNotNull())
                .select("capture_id", "zone_id", "name", F.lit(1).alias("own")))
         if previous is None:
@@ -139,9 +137,9 @@ def recursion_report(zones: DataFrame, texts: DataFrame) -> DataFrame:
                      .select("capture_id", "zone_id", "name",
                              (F.coalesce(F.col("inh"), F.lit(0)) + F.coalesce(F.col("own"), F.lit(0)))
                              .alias("cnt")))
-        previous = _checkpoint(level)
+        previous = checkpointed(level)
         parts.append(previous)
-    chains = _union(parts, own_all.select("capture_id", "zone_id", "name",
+    chains = union_all(parts, own_all.select("capture_id", "zone_id", "name",
                                           F.lit(1).alias("cnt")).limit(0))
     mine = (chains.join(own_all.select("capture_id", "zone_id", F.col("name").alias("_own")),
                         ["capture_id", "zone_id"])
@@ -162,20 +160,20 @@ def flame_graph_folded(zones: DataFrame, texts: DataFrame) -> DataFrame:
     it: level by level a stack is identified by its parent stack and its own
     label, and named by the smallest zone id carrying it.  Per-stack totals
     are aggregated on these ids, and text is built only for distinct stacks
-    (a small table, cached rather than checkpointed level by level).
+    (a small table).
     """
     z = distinct_zones(zones, NEST_COLUMNS + ["fullname_id"])
-    pairs = _pairs_with_depth(zones)
-    rows = (with_child_totals(z, pairs).withColumn("self", duration() - F.col("child_tsc")))
+    pairs = pairs_with_depth(zones)
+    rows = (with_child_totals(z, pairs).withColumn("self", F.try_subtract(duration(), "child_tsc")))
     rows = named(rows, texts, how="left").withColumn("label", F.coalesce(F.col("name"), F.lit("?")))
     stack_parent = pairs.groupBy("capture_id", F.col("child_zone_id").alias("zone_id")).agg(
         F.min("parent_zone_id").alias("stack_parent"))
-    rows = _by_depth(rows.join(stack_parent, ["capture_id", "zone_id"], "left")
+    rows = by_depth(rows.join(stack_parent, ["capture_id", "zone_id"], "left")
                      .select("capture_id", "zone_id", "depth", "label", "stack_parent", "self",
                              "end_tsc"), "depth", "zone-stacks")
     members, stacks = [], []
     previous = None
-    for d in _levels(z):
+    for d in depth_levels(z):
         here = rows.filter(F.col("depth") == d)
         level = here.filter(F.col("stack_parent").isNull()).select(
             "capture_id", "zone_id", F.lit(None).cast("long").alias("psid"), "label")
@@ -191,15 +189,15 @@ def flame_graph_folded(zones: DataFrame, texts: DataFrame) -> DataFrame:
                            F.col("label").alias("_label"), "sid")
         cond = ((F.col("capture_id") == F.col("_cap")) & F.col("psid").eqNullSafe(F.col("_psid"))
                 & (F.col("label") == F.col("_label")))
-        previous = _checkpoint(level.join(keyed, cond).select("capture_id", "zone_id", "sid"))
+        previous = checkpointed(level.join(keyed, cond).select("capture_id", "zone_id", "sid"))
         members.append(previous)
         stacks.append(ids)
     empty_members = rows.select("capture_id", "zone_id", F.col("zone_id").alias("sid")).limit(0)
-    per_stack = (_union(members, empty_members)
+    per_stack = (union_all(members, empty_members)
                  .join(rows.filter(F.col("end_tsc").isNotNull()).select("capture_id", "zone_id", "self"),
                        ["capture_id", "zone_id"])
                  .groupBy("capture_id", "sid")
-                 .agg(F.count(F.lit(1)).alias("n_zones"), F.sum("self").alias("self_tsc")))
+                 .agg(F.count(F.lit(1)).alias("n_zones"), total("self").alias("self_tsc")))
     texts_by_sid = []
     prev_text = None
     for ids in stacks:
@@ -209,11 +207,11 @@ def flame_graph_folded(zones: DataFrame, texts: DataFrame) -> DataFrame:
             level = level.unionByName(
                 ids.filter(F.col("psid").isNotNull()).join(up, ["capture_id", "psid"])
                 .select("capture_id", "sid", F.concat_ws(";", F.col("_up"), F.col("label")).alias("stack")))
-        prev_text = level.cache()
+        prev_text = checkpointed(level)
         texts_by_sid.append(prev_text)
     empty_text = rows.select("capture_id", F.col("zone_id").alias("sid"),
                              F.col("label").alias("stack")).limit(0)
-    return (per_stack.join(_union(texts_by_sid, empty_text), ["capture_id", "sid"])
+    return (per_stack.join(union_all(texts_by_sid, empty_text), ["capture_id", "sid"])
             .groupBy("capture_id", "stack")
             .agg(F.sum("n_zones").cast("long").alias("n_zones"),
-                 F.sum("self_tsc").alias("self_tsc")))
+                 total("self_tsc").alias("self_tsc")))

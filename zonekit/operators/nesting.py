@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.functions import duration
+from zonekit.functions import duration, total
 from zonekit.operators.sizing import broadcast_if_small
 from zonekit.operators.zones import distinct_zones
 
@@ -34,40 +34,20 @@ JOIN_KEYS = ["capture_id", "thread_id", "p_depth", "klass", "bin", "share"]
 CLASS_BITS = 6  # durations of a class differ by less than a factor of 2 ** CLASS_BITS
 SHARE_CHILDREN = 64  # children per parent and share, about
 MAX_SHARES = 4096
+LONGEST = 2 ** 63 - 1
 
 
-def bin_widths(zones: DataFrame) -> DataFrame:
-    """The mean duration per ``(capture_id, depth)``, for cutting a level's time axis into bins.
+def duration_class(bits: int = CLASS_BITS) -> Column:
+    """The class of a zone that is not reversed; it holds for any bounds a BIGINT can have."""
+    return F.floor(F.log2(F.coalesce(duration(), F.lit(LONGEST)).cast("double") + 1) / bits).cast("int")
 
-    Computed from raw (possibly repeated) rows with map-side partial
-    aggregation; the width only tunes a join and never changes its result.
+
+def time_bin(column: str, bits: int = CLASS_BITS) -> Column:
+    """The time bin of a cycle count in class ``klass``: a quarter of the class's longest duration.
+
+    A shift of 64 bits would count as none, and 62 leave four bins in all.
     """
-    valid = F.col("end_tsc") >= F.col("start_tsc")
-    stats = zones.groupBy("capture_id", "depth").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(valid, 1)).alias("n_parents"),
-        F.sum(F.when(valid, duration().cast("double"))).alias("sum_dur"),
-    )
-    kids = stats.select("capture_id", (F.col("depth") - 1).alias("depth"),
-                        F.col("n").alias("n_children"))
-    return (stats.join(kids, ["capture_id", "depth"], "left")
-            .select(
-                "capture_id", "depth",
-                F.greatest(
-                    F.lit(1).cast("long"),
-                    F.ceil(F.coalesce(F.col("sum_dur"), F.lit(0.0)) /
-                           F.greatest(F.col("n_parents"), F.coalesce(F.col("n_children"), F.lit(0)),
-                                      F.lit(1))).cast("long"),
-                ).alias("width")))
-
-
-def _duration_class(bits: int) -> Column:
-    return F.floor(F.log2(duration().cast("double") + 1) / bits).cast("int")
-
-
-def _bin(column: str, bits: int) -> Column:
-    """The time bin of a cycle count; a class's bins are a quarter of its longest duration."""
-    shift = F.greatest((F.col("klass") + 1) * bits - 2, F.lit(0))
+    shift = F.least(F.greatest((F.col("klass") + 1) * bits - 2, F.lit(0)), F.lit(62))
     return F.call_function("shiftright", F.col(column), shift)
 
 
@@ -77,9 +57,9 @@ def parent_classes(zones: DataFrame, bits: int = CLASS_BITS) -> DataFrame:
     Counted from raw (possibly repeated) rows; the shares only tune the join.
     Reversed zones have no class, as they hold nothing, but count as children.
     """
-    klass = F.when(F.col("end_tsc") >= F.col("start_tsc"), _duration_class(bits))
+    klass = F.when(F.col("end_tsc") >= F.col("start_tsc"), duration_class(bits))
     counts = zones.groupBy("capture_id", "depth", klass.alias("klass")).agg(F.count(F.lit(1)).alias("n"))
-    kids = counts.groupBy("capture_id", (F.col("depth") - 1).alias("depth")).agg(F.sum("n").alias("n_children"))
+    kids = counts.groupBy("capture_id", F.try_subtract("depth", F.lit(1)).alias("depth")).agg(F.sum("n").alias("n_children"))
     shares = F.ceil(F.col("n_children") / F.col("n") / SHARE_CHILDREN)
     return (counts.filter("klass is not null").join(kids, ["capture_id", "depth"])
             .select("capture_id", "depth", "klass", F.least(shares, F.lit(MAX_SHARES)).cast("int").alias("shares")))
@@ -105,7 +85,7 @@ def containment_pairs(zones: DataFrame, parent_columns: Sequence[str] = (),
 
     parents = (
         z.filter(F.col("end_tsc").isNotNull() & (F.col("end_tsc") >= F.col("start_tsc")))
-        .withColumn("klass", _duration_class(bits))
+        .withColumn("klass", duration_class(bits))
         .join(classes, ["capture_id", "depth", "klass"])
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         .select(
@@ -115,7 +95,7 @@ def containment_pairs(zones: DataFrame, parent_columns: Sequence[str] = (),
             F.col("start_tsc").alias("p_start"),
             F.col("end_tsc").alias("p_end"),
             *[F.col(c).alias(f"parent_{c}") for c in parent_columns],
-            F.explode(F.sequence(_bin("start_tsc", bits), _bin("end_tsc", bits))).alias("bin"),
+            F.explode(F.sequence(time_bin("start_tsc", bits), time_bin("end_tsc", bits))).alias("bin"),
         )
         .repartition(*JOIN_KEYS).distinct()
     )
@@ -130,7 +110,7 @@ def containment_pairs(zones: DataFrame, parent_columns: Sequence[str] = (),
             F.col("start_tsc").alias("c_start"),
             F.col("end_tsc").alias("c_end"),
             *[F.col(c).alias(f"child_{c}") for c in child_columns],
-            _bin("start_tsc", bits).alias("bin"),
+            time_bin("start_tsc", bits).alias("bin"),
         )
         .repartition(*JOIN_KEYS).distinct()
     )
@@ -140,7 +120,7 @@ def containment_pairs(zones: DataFrame, parent_columns: Sequence[str] = (),
     pairs = parents.join(children, JOIN_KEYS).filter(cond)
     return pairs.select(
         "capture_id", "parent_zone_id", "child_zone_id",
-        (F.col("c_end") - F.col("c_start")).alias("child_dur"),
+        duration("c_start", "c_end").alias("child_dur"),
         *[f"parent_{c}" for c in parent_columns],
         *[f"child_{c}" for c in child_columns],
     )
@@ -150,15 +130,15 @@ def child_totals(pairs: DataFrame) -> DataFrame:
     """Per parent: ``n_children`` and ``child_tsc`` (sum of child durations)."""
     return pairs.groupBy("capture_id", F.col("parent_zone_id").alias("zone_id")).agg(
         F.count(F.lit(1)).alias("n_children"),
-        F.sum("child_dur").alias("child_tsc"),
+        total("child_dur").alias("child_tsc"),
     )
 
 
 def with_child_totals(z: DataFrame, pairs: DataFrame) -> DataFrame:
     """Distinct zones with ``n_children`` and ``child_tsc`` (0 without children)."""
     return (z.join(child_totals(pairs), ["capture_id", "zone_id"], "left")
-            .withColumn("n_children", F.coalesce(F.col("n_children"), F.lit(0)))
-            .withColumn("child_tsc", F.coalesce(F.col("child_tsc"), F.lit(0))))
+            .withColumn("child_tsc", F.when(F.col("n_children").isNull(), F.lit(0)).otherwise(F.col("child_tsc")))
+            .withColumn("n_children", F.coalesce(F.col("n_children"), F.lit(0))))
 
 
 def zone_children(zones: DataFrame) -> DataFrame:
@@ -179,4 +159,4 @@ def zone_self_time(zones: DataFrame, extra_columns: Sequence[str] = ()) -> DataF
     pairs = containment_pairs(zones)
     return (with_child_totals(z, pairs)
             .withColumn("duration_tsc", duration())
-            .withColumn("self_tsc", F.col("duration_tsc") - F.col("child_tsc")))
+            .withColumn("self_tsc", F.try_subtract("duration_tsc", "child_tsc")))

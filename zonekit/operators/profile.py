@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonekit.functions import duration, share_of_span
+from zonekit.functions import duration, share_of_span, total
 from zonekit.operators.nesting import NEST_COLUMNS, containment_pairs, with_child_totals
+from zonekit.operators.sizing import broadcast_if_small
 from zonekit.operators.zones import distinct_zones, named
 
 PROFILE_COLUMNS = ["capture_id", "rank", "excl", "incl", "num_inst", "name", "thread",
@@ -36,7 +37,7 @@ def rank_zones(report: DataFrame, metric: str, name: str = "name") -> DataFrame:
 def capture_elapsed(zones: DataFrame) -> DataFrame:
     """``max(end_tsc) - min(start_tsc)`` per capture over all its zones, named or not."""
     return zones.groupBy("capture_id").agg(
-        (F.max("end_tsc") - F.min("start_tsc")).alias("elapsed_tsc"))
+        F.try_subtract(F.max("end_tsc"), F.min("start_tsc")).alias("elapsed_tsc"))
 
 
 def zone_totals(zones: DataFrame, texts: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def zone_totals(zones: DataFrame, texts: DataFrame) -> DataFrame:
     z = distinct_zones(zones, ["fullname_id", "start_tsc", "end_tsc"])
     totals = (named(z, texts, name="fullname")
               .groupBy("capture_id", "fullname")
-              .agg(F.sum(duration()).alias("time")))
+              .agg(total(duration()).alias("time")))
     ranked = rank_within_capture(totals, [F.col("time").desc_nulls_last(), F.col("fullname")])
     return ranked.select("capture_id", "rank", "time", "fullname")
 
@@ -53,7 +54,7 @@ def zone_inclusive_totals(zones: DataFrame) -> DataFrame:
     """Cycles and zone count per name id, before any child subtraction."""
     z = distinct_zones(zones, ["fullname_id", "start_tsc", "end_tsc"])
     return z.groupBy("capture_id", "fullname_id").agg(
-        F.sum(duration()).alias("total_tsc"),
+        total(duration()).alias("total_tsc"),
         F.count(F.lit(1)).alias("n_zones"))
 
 
@@ -61,7 +62,7 @@ def zone_inclusive_totals_by_depth(zones: DataFrame) -> DataFrame:
     """Cycles and zone count per (name id, depth), before any child subtraction."""
     z = distinct_zones(zones, ["fullname_id", "depth", "start_tsc", "end_tsc"])
     return z.groupBy("capture_id", "fullname_id", "depth").agg(
-        F.sum(duration()).alias("total_tsc"),
+        total(duration()).alias("total_tsc"),
         F.count(F.lit(1)).alias("n_zones"))
 
 
@@ -75,6 +76,20 @@ def attach_zone_totals(zones: DataFrame, totals: DataFrame, by_depth: bool = Fal
     return zones.join(totals.select(*keys, "total_tsc"), keys)
 
 
+def zones_with_totals(zones: DataFrame) -> DataFrame:
+    """Every zone with a name id, beside the id's total cycles overall and at the zone's own depth.
+
+    The totals are summed per depth once, and those sums again per id.  They are
+    broadcast while small, so that a hot name's zones need no shuffle.
+    """
+    by_depth = broadcast_if_small(zone_inclusive_totals_by_depth(zones).filter("fullname_id is not null"))
+    overall = by_depth.groupBy("capture_id", "fullname_id").agg(total("total_tsc").alias("total_tsc"))
+    z = distinct_zones(zones, ["fullname_id", "depth"])
+    deep = attach_zone_totals(z, by_depth, by_depth=True).withColumnRenamed("total_tsc", "depth_total_tsc")
+    return attach_zone_totals(deep, broadcast_if_small(overall)).select(
+        "capture_id", "zone_id", "fullname_id", "depth", "total_tsc", "depth_total_tsc")
+
+
 def zone_rows(zones: DataFrame, extra: Sequence[str] = ("fullname_id",)) -> DataFrame:
     """Distinct zones with their child count and child time from containment."""
     z = distinct_zones(zones, NEST_COLUMNS + list(extra))
@@ -84,8 +99,8 @@ def zone_rows(zones: DataFrame, extra: Sequence[str] = ("fullname_id",)) -> Data
 
 def _profile_aggregates() -> list[Column]:
     return [
-        F.sum("dur").alias("total"),
-        F.sum("child_tsc").alias("childsum"),
+        total("dur").alias("total"),
+        total("child_tsc").alias("childsum"),
         F.count_distinct("start_tsc").alias("num_inst"),
         F.min("thread_id").alias("thread"),
         F.sum(F.greatest(F.col("n_children"), F.lit(1))).alias("num_parts"),
@@ -100,7 +115,7 @@ def profile_from_rows(rows: DataFrame, texts: DataFrame, elapsed: DataFrame,
     keys = ["capture_id", "name"] + (["depth"] if by_depth else [])
     groups = named(rows, texts).groupBy(*keys).agg(*_profile_aggregates())
     prof = (groups.join(elapsed, "capture_id")
-            .withColumn("excl", share_of_span(F.col("total") - F.col("childsum"),
+            .withColumn("excl", share_of_span(F.try_subtract("total", "childsum"),
                                               F.col("elapsed_tsc")))
             .withColumn("incl", share_of_span(F.col("total"), F.col("elapsed_tsc"))))
     order = [F.col("excl").desc_nulls_last(), F.col("name")]

@@ -6,8 +6,9 @@ would put a whole capture in one task, so these tables are broadcast, but only
 after their size has been measured.  Beyond the limit the join is left to
 Spark, whose adaptive skew handling splits oversized partitions.
 
-Nothing is cached: Spark answers later queries from a cached plan even when
-new files have landed under the same path.
+A table to be measured is checkpointed, so that measuring and joining compute it
+once.  Nothing is cached: Spark answers later queries from a cached plan even
+when new files have landed under the same path.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonekit.session import checkpoint_root
+
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
@@ -24,12 +27,10 @@ def _row_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Broadcast ``df``, a table of numbers and short keys, when it is at most ``max_bytes``.
-
-    The count that decides reads no more rows than the limit allows.
-    """
-    most = max_bytes // _row_bytes(df)
-    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+    """Broadcast ``df``, a table of numbers and short keys, when it is at most ``max_bytes``."""
+    checkpoint_root(df.sparkSession)
+    kept = df.checkpoint()
+    return F.broadcast(kept) if kept.count() <= max_bytes // _row_bytes(df) else kept
 
 
 def broadcast_if_bytes_small(df: DataFrame, text_columns: list[str],

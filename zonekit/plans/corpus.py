@@ -155,7 +155,9 @@ def run_corpus_profile(spark: SparkSession, folder: str, out: str) -> DataFrame:
     if path_exists(spark, profile_path):
         done = read_by_capture(spark, profile_path).select("capture_id").distinct()
         usable = usable.join(done, "capture_id", "left_anti")
-    usable = usable.cache()
+    listed = work_path(spark, "usable-captures")
+    usable.write.parquet(listed)
+    usable = spark.read.parquet(listed)
     if not usable.isEmpty():
         zones = read_table(spark, folder, "zones").join(usable, "capture_id", "left_semi")
         texts = read_table(spark, folder, "zone_texts").join(usable, "capture_id", "left_semi")

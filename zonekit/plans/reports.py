@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonekit.operators import activity, audits, breakdown, clock, hierarchy, intervals, nesting, profile
-from zonekit.operators import timeline, zones as zone_ops
+from zonekit.operators import activity, audits, breakdown, call_trees, clock, frames, hierarchy, intervals, nesting
+from zonekit.operators import profile, serial, timeline, trends, zones as zone_ops
 from zonekit.tables import read_table
 
 ZONE_FILTER_PREFIX = "Render::"
@@ -60,6 +60,11 @@ def zone_filter(spark: SparkSession, folder: str, prefix: str = ZONE_FILTER_PREF
     return zone_ops.zone_filter(*_zt(spark, folder), zone_ops.name_starts_with(prefix))
 
 
+def attach_zone_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every zone beside the total cycles of its name id, overall and at its own depth."""
+    return profile.zones_with_totals(read_table(spark, folder, "zones"))
+
+
 def zone_children(spark: SparkSession, folder: str) -> DataFrame:
     """Every zone paired with its direct children, childless zones kept."""
     return nesting.zone_children(read_table(spark, folder, "zones"))
@@ -220,3 +225,23 @@ def capture_parallelism(spark: SparkSession, folder: str) -> DataFrame:
 def zone_activity_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """When in its capture each name was active, in hundredths of the capture."""
     return activity.zone_activity_heatmap(*_zt(spark, folder))
+
+
+def slow_frame_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Frames that took longer than usual, and the name most to blame for each."""
+    return frames.slow_frame_causes(*_zt(spark, folder))
+
+
+def profile_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Since which capture a name has taken a different share of time, per platform."""
+    return trends.profile_change_points(*_zt(spark, folder), read_table(spark, folder, "session_info"))
+
+
+def serial_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that ran while every other thread of their capture was idle."""
+    return serial.serial_bottlenecks(*_zt(spark, folder))
+
+
+def repeated_call_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole call trees that recur, within or across captures, with the time they cost."""
+    return call_trees.repeated_call_trees(*_zt(spark, folder))

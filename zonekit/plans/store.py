@@ -55,7 +55,7 @@ def capture_table_dump(spark: SparkSession, folder: str, table: str = DUMP_TABLE
     name = store.store_table_for(table)
     data = read_table(spark, folder, name).join(holders, "capture_id", "left_semi")
     out = work_path(spark, f"dump-{name}")
-    export.table_dump_lines(data, DUMP_COLUMNS[name]).write.parquet(f"{out}/lines")
+    export.table_dump_lines(data, DUMP_COLUMNS[name], holders).write.parquet(f"{out}/lines")
     snapshot = spark.read.parquet(f"{out}/lines")
     export.write_dump_per_capture(snapshot, ",".join(DUMP_COLUMNS[name]), f"{out}/files")
     return snapshot

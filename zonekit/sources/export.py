@@ -93,9 +93,12 @@ def write_timeline(timeline: DataFrame, out: str, mode: str = "overwrite") -> No
      .csv(out))
 
 
-def table_dump_lines(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A capture table as CSV text: the header, then every row (repeats kept)."""
-    head = table.select("capture_id").distinct().select(
+def table_dump_lines(table: DataFrame, columns: Sequence[str], captures: DataFrame | None = None) -> DataFrame:
+    """A capture table as CSV text: the header, then every row (repeats kept).
+
+    Each of ``captures`` gets a header, with rows or without; by default those that have rows.
+    """
+    head = (table if captures is None else captures).select("capture_id").distinct().select(
         "capture_id", F.lit(",".join(columns)).alias("line"))
     body = table.select("capture_id", csv_line([F.col(c) for c in columns]).alias("line"))
     return head.unionByName(body)

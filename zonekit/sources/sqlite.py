@@ -18,6 +18,7 @@ import sqlite3
 from collections.abc import Iterator
 from contextlib import closing
 from itertools import islice
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,9 @@ AFFINITY_TYPES = [
 ]
 
 
-def _connect(path: str) -> sqlite3.Connection:
-    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+def connect(path: str) -> sqlite3.Connection:
+    """A file opened for reading only, whatever characters its path has; nothing is created beside it."""
+    return sqlite3.connect(f"file:{quote(path)}?mode=ro&immutable=1", uri=True)
 
 
 def _quote(name: str) -> str:
@@ -70,7 +72,7 @@ def catalog_table(conn: sqlite3.Connection, table: str) -> str | None:
 
 def table_schema(path: str, table: str, as_strings: bool = False) -> T.StructType:
     """``capture_id``, ``rowid`` and the table's columns, typed by declared affinity."""
-    with _connect(path) as conn:
+    with connect(path) as conn:
         stored = catalog_table(conn, table)
         if stored is None:
             raise ValueError(f"{path}: no table {table!r} in the catalog")
@@ -83,7 +85,7 @@ def table_schema(path: str, table: str, as_strings: bool = False) -> T.StructTyp
 
 def row_ranges(path: str, table: str, rows: int) -> Iterator[tuple[str, int | None, int | None]]:
     """``(path, first row id, first row id of the next range)``, cut every ``rows`` rows."""
-    with closing(_connect(path)) as conn:
+    with closing(connect(path)) as conn:
         stored = catalog_table(conn, table)
         if stored is None:
             raise ValueError(f"{path}: no table {table!r} in the catalog")
@@ -96,7 +98,7 @@ def row_ranges(path: str, table: str, rows: int) -> Iterator[tuple[str, int | No
 
 
 def _read_range(path: str, table: str, start: int | None, end: int | None, schema: T.StructType) -> Iterator[list]:
-    with closing(_connect(path)) as conn:
+    with closing(connect(path)) as conn:
         stored = _quote(catalog_table(conn, table))
         have = {c[0].lower(): c[0] for c in conn.execute(f"SELECT * FROM {stored} LIMIT 0").description}
         wanted = schema.fields[2:]
@@ -172,7 +174,7 @@ def _status(path: str) -> str:
     if not os.path.isfile(path):
         return "missing"
     try:
-        with _connect(path) as conn:
+        with connect(path) as conn:
             conn.execute("SELECT * FROM sqlite_master WHERE type = 'table'").fetchall()
     except sqlite3.DatabaseError:
         return "not_a_database"
@@ -201,7 +203,7 @@ def file_tables(paths: DataFrame) -> DataFrame:
             for p in b["path"]:
                 if _status(p) != "ok":
                     continue
-                with _connect(p) as conn:
+                with connect(p) as conn:
                     for typ, name, tbl in conn.execute(
                             "SELECT type, name, tbl_name FROM sqlite_master"):
                         rows.append((p, capture_id_of(p), typ, name, tbl))

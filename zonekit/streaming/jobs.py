@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonekit.functions import duration
+from zonekit.functions import duration, total
 from zonekit.operators.profile import zone_profile
 from zonekit.operators.sizing import broadcast_if_small
 from zonekit.operators.zones import distinct_texts
@@ -90,7 +90,7 @@ def zone_totals_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
     named = (zones.select("capture_id", "zone_id", "fullname_id", "start_tsc", "end_tsc")
              .dropDuplicates(["capture_id", "zone_id"])
              .join(names, ["capture_id", "fullname_id"]))
-    delta = named.groupBy("capture_id", "fullname").agg(F.sum(duration()).alias("time"))
+    delta = named.groupBy("capture_id", "fullname").agg(total(duration()).alias("time"))
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()  # used several times below, but its state may advance only once

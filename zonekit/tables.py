@@ -151,7 +151,8 @@ def _complete(spark: SparkSession, path: str, version: int) -> bool:
     return path_exists(spark, f"{path}/version={version}/_SUCCESS")
 
 
-def _next_version(spark: SparkSession, path: str) -> str:
+def next_version(spark: SparkSession, path: str) -> str:
+    """A new folder beside the earlier versions of a table or store."""
     return f"{path}/version={max(_versions(spark, path), default=0) + 1}"
 
 
@@ -169,7 +170,7 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
     The version before stays readable until the new one is complete, so a job
     that stops half-way loses nothing, and ``df`` may read the table itself.
     """
-    target = _next_version(df.sparkSession, path)
+    target = next_version(df.sparkSession, path)
     df.write.parquet(target)
     return df.sparkSession.read.parquet(target)
 
@@ -197,7 +198,7 @@ def replace_captures(df: DataFrame, path: str) -> None:
     readers see once it is complete.  A job that stops half-way loses nothing,
     and ``df`` may read the table itself.  Earlier versions are not deleted.
     """
-    df.write.partitionBy("capture_id").parquet(_next_version(df.sparkSession, path))
+    df.write.partitionBy("capture_id").parquet(next_version(df.sparkSession, path))
 
 
 def check_schema(df: DataFrame, expected: T.StructType, table: str) -> DataFrame:
