@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -55,6 +56,25 @@ def test_exact_filter_keeps_one_row_per_text(spark):
     assert exact_dedup.without_duplicates(docs.limit(0)).count() == 0
 
 
+def test_exact_groups_match_brute_force(spark):
+    draw = random.Random(7)
+    rows = [(i, "".join(draw.choices(["a", "b", " ", "\n", "é", "\u00a0"], k=draw.randrange(5))), "x") for i in range(300)]
+    rows += [(i, None, "x") for i in range(400, 405)] + [(500, "long " * 50_000, "x"), (501, "long" * 50_000, "x")]
+    groups = {}
+    for doc_id, text, _ in rows:
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append((-len(text or ""), doc_id))
+    want = {(i, min(g)[1], len(g), i == min(g)[1], hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for _, i in g}
+    docs = spark.createDataFrame(rows, DOCS)
+    for content_hash in (exact_dedup.md5_128, lambda text: F.substring(F.unhex(F.md5(text)), 1, 1)):
+        got = exact_dedup.duplicate_groups(docs, content_hash=content_hash).collect()
+        assert len(got) == len(rows) and {tuple(r) for r in got} == want
+
+
+def test_rows_without_an_id_all_stay(spark):
+    docs = spark.createDataFrame([(None, "a", "x"), (None, "a", "x"), (5, "b", "x"), (5, "b", "x")], DOCS)
+    assert sorted(str(r.doc_id) for r in exact_dedup.without_duplicates(docs).collect()) == ["5", "None", "None"]
+
+
 def plain_simhash(text, words=4):
     tokens = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not tokens:

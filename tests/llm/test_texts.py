@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import pickle
+import time
 import zlib
 from collections import Counter
 
@@ -195,3 +196,50 @@ def test_shards_are_balanced_and_gapless(spark):
         assert abs(sum(r["size"] for r in part) - sum(sizes) / 4) < 0.02 * sum(sizes) / 4 + 400
     empty = sharding.balanced_shards(table.limit(0), 4, "id", F.col("key"), F.col("bytes"))
     assert empty.count() == 0
+
+
+def pages_of(articles):
+    """Made-up pages of one host: each article in its own layout, beside a box that all share."""
+    box = "<div class=about>We write about gardens.</div>"
+    return [(i, f"https://host.example/{i}", f"<body>{box}{article}</body>") for i, article in enumerate(articles)]
+
+
+def test_an_article_under_several_addresses_is_no_template(spark):
+    news = [f"<article><p>News {i} tells of something else {i * 7}.</p></article>" for i in range(40)]
+    copied = ["<article class='post recipes'><p>One long story that five addresses serve.</p><table><tr><td>Flour</table></article>"] * 5
+    near = [f"<article class=near><p>The same long report stands here again.</p><div class=day>Day {i}</div></article>" for i in range(6)]
+    rows = pages_of(news + copied + near)
+    read = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {read[i] for i in range(40, 45)} == {"One long story that five addresses serve. Flour"}
+    assert read[3] == "News 3 tells of something else 21." and read[46] == "The same long report stands here again. Day 1"
+    only = html_text.extract_text(spark.createDataFrame(pages_of(near), "page_id long, url string, html string")).collect()
+    assert all("The same long report stands here again." in r.text for r in only)
+
+
+def test_host_wide_boxes_go_and_stories_beside_teasers_stay(spark):
+    plain = [f"<div class=story><p>Story {i} has much to say, and it says so at length {i}.</p></div>" for i in range(12)]
+    rows = pages_of(plain)
+    read = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in read} == {f"Story {i} has much to say, and it says so at length {i}." for i in range(12)}
+    teaser = f"<div>{'The whole story. ' * 9}</div><article>Read this too</article>"
+    assert html_text.main_text(teaser).startswith("The whole story.")
+
+
+def test_unclosed_tags_take_linear_time():
+    for bad in ("<a ", "<!", "<a '", '<a "x ', "<div", "</p"):
+        begin = time.process_time()
+        html_text.main_text(bad * (10 ** 6 // len(bad)))
+        assert time.process_time() - begin < 5
+
+
+def test_repeated_texts_do_not_remove_a_language(spark):
+    rows = [("the house is red and the sky is blue", "en")] * 400 + [("das Haus ist rot und der Himmel ist blau", "de")] * 400
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), rows_per_language=40)
+    assert model.languages == ["de", "en"] and model.predict("the sky")[0] == "en"
+
+
+@pytest.mark.parametrize("operator", [
+    lambda docs: language_id.with_known_language(docs), lambda docs: html_text.extract_text(docs.withColumn("html", docs.text).withColumn("url", docs.text)),
+    lambda docs: sentence_pieces.encode_pieces(docs, "piece_bpe_32k.model")])
+def test_operators_take_empty_tables(spark, operator):
+    assert operator(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0

@@ -2,11 +2,12 @@
 
 Each page becomes a small tree of its block elements, runs of like siblings
 counting as one repeated node.  The trees of a host's pages are aligned by
-simple tree matching and merged into one wrapper: a node whose text is the
-same on every page belongs to the template, a node whose text varies is a
-content slot.  A page's text is then read from the content slots, leaving out
-navigation, notices, adverts, forms and reader comments, which vary too but
-say so by their element or class name.
+simple tree matching and merged into one wrapper: a node with the same text on
+most of the host's different pages belongs to the template, any other is a
+content slot.  Copies of a page count as one page, and a template never takes
+most of an article, so an article that many addresses serve stays whole.  A
+page's text is then read from the content slots, leaving out navigation, notices, adverts, forms and
+reader comments, which vary too but say so by their element or class name.
 
 Wrappers are built by partial merging: every task merges the pages it reads,
 then the partial wrappers of each host are merged in rounds, so a host with a
@@ -34,8 +35,11 @@ from zonekit.llm.common import python_ready, staged, table
 ARTICLE = {"article", "main"}
 MAX_SIBLINGS = 200  # slots a wrapper keeps under one node
 MAX_DEPTH = 100  # of the page tree
+STORY_SHARE = 0.25  # of a page's text, for its article elements to be the story
 FAN_IN = 64  # partial wrappers of a host merged in one step
-MIN_PAGES = 5  # pages that must share a text before it counts as template
+MIN_PAGES = 5  # different pages a host needs before it can have a template
+TEMPLATE_SHARE = 0.5  # of a host's different pages that have a template node
+SAMPLED_PAGES = 16  # different pages of a host by which shares are judged
 
 # Elements whose content is raw text up to their end tag, and never page text.
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "xmp"}
@@ -64,7 +68,8 @@ LAYOUT = re.compile(r"(?<!\S)(?:(?:has|with)[-_]\S+|(?:no|without|content)[-_]si
 READER = re.compile(r"(?<!\S)comment(?!\w)")  # names an article element that is a reader's comment
 RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in RAW}
 
-TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A tag ends before the next one begins, so that text full of unclosed tags is read once, not once per tag.
+TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|<(?![a-zA-Z/!?])|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^<>]*+>", re.S)
 NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -148,10 +153,16 @@ def parse(page: str) -> Node:
 
 @dataclass
 class Slot:
-    """A wrapper node: its element, the pages that have it, and its text's hash if all agree."""
+    """A wrapper node: its element, the number of pages that have it, and its text's hash if all agree.
+
+    ``seen`` has the smallest marks of different pages with the node, a page's
+    mark being the hash of its text.  Those of the whole host are a fair sample of
+    its pages, and show the node's share.
+    """
 
     key: str
     pages: int
+    seen: tuple[int, ...]
     text: int | None  # None once two pages differ; 0 without text
     children: list["Slot"] = field(default_factory=list)
 
@@ -169,14 +180,23 @@ def _fold(slot: Slot, node: Node) -> None:
         elif not part.boilerplate:
             key = f"{part.tag} {part.label}"
             if not slot.children or slot.children[-1].key != key:
-                slot.children.append(Slot(key, 1, 0))
+                slot.children.append(Slot(key, 1, slot.seen, 0))
             part.path = _step(node.path, key)
             _fold(slot.children[-1], part)
 
 
+def _texts(node: Node) -> Iterator[str]:
+    """The text pieces that may be content, in page order."""
+    for part in node.parts:
+        if isinstance(part, str):
+            yield part
+        elif not part.boilerplate:
+            yield from _texts(part)
+
+
 def outline(page: Node) -> Slot:
     """The page's tree as the wrapper of one page."""
-    root = Slot("", 1, 0)
+    root = Slot("", 1, (xxhash.xxh64_intdigest("\n".join(_texts(page)).encode("utf-8", "replace")),), 0)
     _fold(root, page)
     return root
 
@@ -214,7 +234,8 @@ def merge(a: Slot, b: Slot) -> Slot:
     if len(merged) > MAX_SIBLINGS:  # rare elements are never template; forgetting them loses no text
         least = sorted((s.pages for s in merged), reverse=True)[MAX_SIBLINGS - 1]
         merged = [s for s in merged if s.pages > least] or merged[:MAX_SIBLINGS]
-    return Slot(a.key, a.pages + b.pages, a.text if a.text == b.text else None, merged)
+    seen = tuple(sorted({*a.seen, *b.seen})[:SAMPLED_PAGES])
+    return Slot(a.key, a.pages + b.pages, seen, a.text if a.text == b.text else None, merged)
 
 
 def _walk(slot: Slot, path: int = 0) -> Iterator[tuple[int, Slot]]:
@@ -230,11 +251,12 @@ def _mark(path: int, text: int) -> int:
 
 
 def template(wrapper: Slot, min_pages: int = MIN_PAGES) -> list[int]:
-    """Marks of the wrapper's constant nodes; none if nothing on the host's pages varies."""
-    slots = list(_walk(wrapper))
-    if all(s.text is not None for _, s in slots):
+    """Marks of the constant nodes that most of the host's different pages have; none if those are few."""
+    pages = set(wrapper.seen)
+    if len(pages) < min_pages:
         return []
-    return sorted({_mark(path, s.text) for path, s in slots if s.text and s.pages >= min_pages})
+    return sorted({_mark(path, s.text) for path, s in _walk(wrapper)
+                   if s.text and len(pages.intersection(s.seen)) >= TEMPLATE_SHARE * len(pages)})
 
 
 def _articles(node: Node) -> list[Node]:
@@ -249,13 +271,26 @@ def _articles(node: Node) -> list[Node]:
 def main_text(page: str | None, constant: frozenset[int] = frozenset()) -> str:
     """The page's article: blocks in page order, joined by one space, without template nodes.
 
-    A page without an article element is read whole.  Null and empty pages, and
-    pages of nothing but markup, give an empty text.
+    A page without an article element is read whole, and so is one whose article
+    elements hold less than ``STORY_SHARE`` of its text: they are teasers beside
+    the story.  Null and empty pages, and pages of nothing but markup, give an
+    empty text.
     """
     root = parse(page or "")
     outline(root)
+    whole, size = _content([root], constant)
+    story, told = _content(_articles(root), constant)
+    if constant and _articles(root):
+        full, length = _content(_articles(root), frozenset())
+        if told < length / 2:  # what most pages share is the article itself, in near copies
+            story, told = full, length
+    return " ".join(story if told >= STORY_SHARE * size and story else whole)
+
+
+def _content(nodes: list[Node], constant: frozenset[int]) -> tuple[list[str], int]:
+    """The text pieces under the nodes without template, and their length."""
     blocks: list[str] = []
-    rest = [(n, 0) for n in reversed(_articles(root) or [root])]
+    rest = [(n, 0) for n in reversed(nodes)]
     while rest:
         node, at = rest.pop()
         while at < len(node.parts):
@@ -267,7 +302,7 @@ def main_text(page: str | None, constant: frozenset[int] = frozenset()) -> str:
             elif not part.boilerplate:
                 rest.append((node, at))
                 node, at = part, 0
-    return " ".join(blocks)
+    return blocks, sum(map(len, blocks))
 
 
 def _partial_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

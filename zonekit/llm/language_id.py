@@ -3,8 +3,9 @@
 A word scores each language that has it by its log frequency there.  In a
 language without it, the word is spelled out: each character is as likely as
 that language's n-grams make it after those before, from the longest n-gram
-down to single characters, with one floor for all languages.  The model is small (the most frequent words and n-grams of each language), so it
-is broadcast; prediction is one pass over whole texts.
+down to single characters, with one floor for all languages.  The model is small
+(the most frequent words and n-grams of each language), so it is broadcast;
+prediction is one pass over whole texts.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ LONGEST_GRAM = 4
 UNSEEN_WORD = 0.1  # share of words that a language has not seen
 UNSEEN_CHARACTER = 1e-5  # chance of a character that a language has not seen
 UNKNOWN = "und"
+LEAST_SCORE = 0.5  # below it no language is likelier than all others together
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -161,19 +163,19 @@ class LanguageModel:
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
           rows_per_language: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on rows with a language label; at most about ``rows_per_language`` of each are read.
+    """Fit on rows with a language label; about ``rows_per_language`` of each are drawn, row by row.
 
     The counts of the sample are aggregated in Spark; only the most frequent
     words and n-grams of each language reach the driver.
     """
     python_ready(labelled.sparkSession)
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"),
-                           F.pmod(F.xxhash64(text), F.lit(1_000_000)).alias("draw")).filter("lang is not null")
+                           F.rand(seed=1).alias("draw")).filter("lang is not null")
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return LanguageModel(pd.DataFrame({"lang": [], "kind": [], "item": [], "n": [], "total": []}))
     limits = F.create_map(*(F.lit(x) for k, n in sizes.items()
-                            for x in (k, min(1.0, rows_per_language / n) * 1_000_000)))
+                            for x in (k, min(1.0, rows_per_language / n))))
     sample = rows.filter(F.col("draw") < limits[F.col("lang")]).select("lang", "text")
     counts = (sample.mapInPandas(_count, "lang string, kind string, item string, n long")
               .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
@@ -201,8 +203,12 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     return docs.withColumn(name, predict(F.col(text)))
 
 
-def with_known_language(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``docs`` without texts in no language: null, or without a single letter.
+def with_known_language(docs: DataFrame, text: str = "text", lang: str = "lang",
+                        least_score: float = LEAST_SCORE) -> DataFrame:
+    """``docs`` without texts in no known language.
+
+    Those are null texts, texts without a single letter, and texts that no
+    language explains better than all others together (``least_score``).
 
     The model learns from the rows that have a label in ``lang``; columns do
     not change.  If no row has a label, nothing can be told and all rows stay.
@@ -211,7 +217,8 @@ def with_known_language(docs: DataFrame, text: str = "text", lang: str = "lang")
     if not model.languages:
         return docs
     found = with_language(docs, model, text, "_found_language")
-    return found.filter(F.col("_found_language.lang") != UNKNOWN).drop("_found_language")
+    known = (F.col("_found_language.lang") != UNKNOWN) & (F.col("_found_language.score") >= least_score)
+    return found.filter(known).drop("_found_language")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

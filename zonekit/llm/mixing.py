@@ -27,7 +27,7 @@ MOST_REPEATS = 3
 SHARDS = 8
 BLOCK_WORDS = 1024
 LEAST_BLOCKS = 200  # blocks in the smallest source; smaller blocks follow targets more closely
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
