@@ -52,7 +52,7 @@ def test_names_are_tested_before_zones_are_shuffled(spark, folder):
 
 
 def test_each_depth_reads_its_own_pairs(spark, folder):
-    pairs = hierarchy._pairs_with_depth(read_table(spark, folder, "zones"))
+    pairs = hierarchy.pairs_with_depth(read_table(spark, folder, "zones"))
     plan = plan_of(pairs.filter("child_depth = 2"))
     assert "PartitionFilters: [isnotnull(child_depth" in plan
 
