@@ -5,10 +5,15 @@ after the previous word's class, times that of the word within its class.
 Classes come from Brown's criterion: units move from class to class as long as
 that raises the likelihood of the training text.
 
-Frequent words are units of their own; all others are grouped by their ending,
-so every word has a class, seen or not.  Word counts, unit bigrams and scores
-cover the whole corpus and are computed in Spark; only tables of bounded size
-(units, classes and the most frequent words) pass through the driver.
+The exchange runs in two parts.  The most frequent words, and all others grouped
+by their ending, move one at a time.  Then every known word leaves its ending's
+group: in each round Spark sums the classes before and after every word over the
+whole corpus, and all words pick the class that suits their neighbours best at
+once.  Words too rare to be sent to every task, and words never seen, have the
+class of their ending.
+
+Word counts, bigrams and scores cover the whole corpus and are computed in Spark;
+only tables of bounded size (classes and the known words) pass through the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -27,11 +33,13 @@ from pyspark.sql import functions as F
 from zonekit.llm.common import hash_remainder, python_ready, staged, table
 
 CLASSES = 64
-WORD_UNITS = 600
+SINGLE_MOVES = 600  # most frequent words, moved one at a time
 ENDING_UNITS = 400
 ENDING_CHARACTERS = 3
 KNOWN_WORDS = 200_000  # sent to every task; counts of rarer words are joined
 SWEEPS = 10
+ROUNDS = 2  # in which all other known words move at once
+CHUNK_TOKENS = 4096
 END = b""  # the token after a text's last word
 
 
@@ -113,83 +121,139 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
 
 
 @dataclass
-class Units:
-    """The unit of every word: its own, its ending's, or the last one."""
+class Codes:
+    """A number for every word: its own if known, else its ending's, else the last one."""
 
-    words: dict[bytes, int]
-    endings: dict[str, int]
+    known: list[bytes]
+    endings: list[str]
 
     @property
     def count(self) -> int:
-        return len(self.words) + len(self.endings) + 1
+        return len(self.known) + len(self.endings) + 1
 
-    def of(self, word: bytes) -> int:
-        own = self.words.get(word)
-        if own is not None:
-            return own
-        return self.endings.get(word.decode("utf-8")[-ENDING_CHARACTERS:], self.count - 1)
+    @cached_property
+    def _places(self) -> tuple[dict[bytes, int], dict[str, int]]:
+        return ({w: i for i, w in enumerate(self.known)},
+                {e: i for i, e in enumerate(self.endings, len(self.known))})
 
+    def of_ending(self, word: bytes) -> int:
+        return self._places[1].get(word.decode("utf-8")[-ENDING_CHARACTERS:], self.count - 1)
 
-def _places(words: list[bytes], index: dict[bytes, int]) -> np.ndarray:
-    """Each word's place in ``index``, or -1."""
-    return np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
+    def of(self, words: list[bytes]) -> np.ndarray:
+        found = np.fromiter(map(self._places[0].get, words, repeat(-1)), np.int64, len(words))
+        for i in np.flatnonzero(found < 0).tolist():
+            found[i] = self.of_ending(words[i])
+        return found
 
 
-def _unit_bigrams(texts: DataFrame, units: Units, known: list[bytes], known_units: np.ndarray) -> np.ndarray:
-    size, shared = units.count, texts.sparkSession.sparkContext.broadcast((units, known, known_units))
+def _encoded(texts: DataFrame, codes: Codes) -> DataFrame:
+    """All texts as word codes, in chunks that begin with the last token of the one before.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, known, known_units = shared.value
-        index, of = {w: i for i, w in enumerate(known)}, np.append(known_units, 0)
-        cells, start = np.zeros(size * size, np.int64), units.of(END)
+    Every text ends with the end token, which also stands before its first word,
+    so texts simply follow each other.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(codes)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = shared.value
+        end = codes.of([END])
         for batch in batches:
-            for words in _texts(batch):
-                at = _places(words, index)
-                ids = of[at]
-                for i in np.flatnonzero(at < 0).tolist():
-                    ids[i] = units.of(words[i])
-                np.add.at(cells, np.concatenate([[start], ids[:-1]]) * size + ids, 1)
+            row = np.concatenate([end, *map(codes.of, _texts(batch))]).astype(np.int32)
+            chunks = [row[i:i + CHUNK_TOKENS + 1].tobytes() for i in range(0, len(row) - 1, CHUNK_TOKENS)]
+            yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.binary())], ["codes"])
+
+    return staged(texts.mapInArrow(encode, "codes binary"), "word-codes")
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every token's code beside that of the next token, batch by batch."""
+    for batch in batches:
+        chunks = [np.frombuffer(c.as_buffer(), np.int32) for c in batch.column("codes")]
+        if chunks:
+            yield np.concatenate([c[:-1] for c in chunks]), np.concatenate([c[1:] for c in chunks])
+
+
+def _group_bigrams(encoded: DataFrame, group: np.ndarray, size: int) -> np.ndarray:
+    """How often a word of one group follows a word of another; ``group`` has each code's."""
+    shared = encoded.sparkSession.sparkContext.broadcast(group)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, cells = shared.value, np.zeros(size * size, np.int64)
+        for left, right in _steps(batches):
+            cells += np.bincount(group[left] * size + group[right], minlength=size * size)
         used = np.flatnonzero(cells)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(cells[used])], ["cell", "n"])
 
-    found = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = encoded.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     cells = np.zeros(size * size, np.int64)
     cells[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
     return cells.reshape(size, size)
 
 
+def _best_classes(encoded: DataFrame, class_of: np.ndarray, follows: np.ndarray, first: int, last: int) -> np.ndarray:
+    """``class_of`` after the words ``first`` to ``last - 1`` each chose a class, all at once.
+
+    A word takes the class under which its neighbours' classes are likeliest:
+    what the training text's likelihood gains, to first order, by the move.
+    """
+    classes = len(follows)
+    after = np.log(follows + 0.5) - np.log(follows.sum(axis=1, keepdims=True) + 0.5 * classes)
+    before = np.log(follows + 0.5) - np.log(follows.sum(axis=0, keepdims=True) + 0.5 * classes)
+    gains = np.concatenate([after.T, before])  # a neighbour's side and class, by the word's class
+    shared = encoded.sparkSession.sparkContext.broadcast((class_of, gains))
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        class_of = shared.value[0]
+        for left, right in _steps(batches):
+            pairs = [(left, class_of[right]), (right, class_of[left] + classes)]
+            moving = [(words >= first) & (words < last) for words, _ in pairs]
+            keys, n = np.unique(np.concatenate([words[m].astype(np.int64) * 2 * classes + beside[m]
+                                                for (words, beside), m in zip(pairs, moving)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array((keys // (2 * classes)).astype(np.int32)),
+                                              pa.array((keys % (2 * classes)).astype(np.int32)), pa.array(n)],
+                                             ["word", "beside", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gains = shared.value[1]
+        for batch in batches:
+            found = batch.column("found")
+            counts = np.zeros((batch.num_rows, 2 * classes))
+            rows = np.repeat(np.arange(batch.num_rows), found.value_lengths().to_numpy())
+            cells = found.flatten()
+            counts[rows, cells.field("beside").to_numpy()] = cells.field("n").to_numpy()
+            best = (counts @ gains).argmax(axis=1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(best)], ["word", "class"])
+
+    summed = encoded.mapInArrow(neighbours, "word int, beside int, n long").groupBy("word", "beside").agg(F.sum("n").alias("n"))
+    each = summed.groupBy("word").agg(F.collect_list(F.struct("beside", "n")).alias("found"))  # two rows a class at most
+    chosen = each.mapInArrow(choose, "word int, class int").toPandas()
+    moved = class_of.copy()
+    moved[chosen["word"].to_numpy()] = chosen["class"].to_numpy()
+    return moved
+
+
 @dataclass
 class Model:
-    """Bounded tables of the model; counts of rare words stay in ``vocabulary``."""
+    """Bounded tables of the model; counts of rare words stay in ``vocabulary``.
 
-    units: Units
-    known: list[bytes]  # frequent words, with their units and counts
-    known_units: np.ndarray
+    Absolute discounting: what seen words give up is the probability of meeting
+    an unseen one with their ending, which counts as one event, whatever the word.
+    """
+
+    codes: Codes
     known_counts: np.ndarray
-    class_of: np.ndarray
-    step: np.ndarray  # log10 probability of a class after a class, and of a unit in its class
+    class_of: np.ndarray  # by code
+    step: np.ndarray  # log10 probability of a class after a class, and of a code in its class
     in_class: np.ndarray
-    unit_tokens: np.ndarray
-    unit_types: np.ndarray
+    ending_weight: np.ndarray  # by ending: of all its rare and unseen words, and of the unseen alone
+    ending_unseen: np.ndarray
     discount: float
     tokens: int
     types: int
     vocabulary: DataFrame | None
 
-    def in_unit(self, unit: int, count: int) -> float:
-        """log10 probability of a word seen ``count`` times, within its unit.
-
-        Absolute discounting: what seen words give up is the probability of
-        meeting an unseen one, which counts as one event, whatever the word.
-        """
-        if unit < len(self.units.words):
-            return 0.0
-        total = max(self.unit_tokens[unit], 1)
-        unseen = self.discount * self.unit_types[unit] if self.unit_types[unit] else 1.0
-        return float(np.log10((count - self.discount if count else unseen) / total))
 
-
-def train(texts: DataFrame, known_words: int = KNOWN_WORDS, classes: int = CLASSES) -> Model:
+def train(texts: DataFrame, known_words: int = KNOWN_WORDS, classes: int = CLASSES, rounds: int = ROUNDS) -> Model:
     """Fit the model on all of ``texts (text)``; null counts as empty."""
     python_ready(texts.sparkSession)
     vocabulary = staged(count_words(texts), "vocabulary")
@@ -197,32 +261,37 @@ def train(texts: DataFrame, known_words: int = KNOWN_WORDS, classes: int = CLASS
                             F.count_if(F.col("n") == 2)).first()
     # The most frequent words, by the lowest count that leaves no more than wanted.
     sizes = vocabulary.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(known_words).toPandas()
-    enough = sizes["n"][sizes["words"].cumsum() <= known_words].min() if len(sizes) else 0
-    frequent = vocabulary.filter(F.col("n") >= int(enough)).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    top = frequent.head(WORD_UNITS)
-    ending = F.right("word", F.lit(ENDING_CHARACTERS))
-    rare = vocabulary.join(F.broadcast(texts.sparkSession.createDataFrame([(w,) for w in top["word"]], "word string")),
-                           "word", "left_anti")
-    by_ending = rare.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types"))
-    endings = by_ending.orderBy(F.desc("n"), "ending").limit(ENDING_UNITS).toPandas()
-    units = Units({w.encode(): i for i, w in enumerate(top["word"])}, {e: len(top) + i for i, e in enumerate(endings["ending"])})
-    unit_tokens = np.array([*top["n"], *endings["n"], 0], np.int64)
-    unit_types = np.array([*(1 for _ in top["n"]), *endings["types"], 0], np.int64)
-    unit_tokens[-1], unit_types[-1] = totals[0] - unit_tokens.sum(), totals[1] - unit_types.sum()
-    known = [w.encode() for w in frequent["word"]]
-    known_units = np.array([units.of(w) for w in known], np.int64)
-
-    bigrams = _unit_bigrams(texts, units, known, known_units)
-    class_of = exchange_classes(bigrams, classes)
-    member = np.eye(classes)[class_of]
-    follows = member.T @ bigrams @ member
+    fitting = sizes["n"][sizes["words"].cumsum() <= known_words]
+    frequent = vocabulary.filter(F.col("n") >= int(fitting.min()) if len(fitting) else F.lit(False)).toPandas()
+    frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
+    known, counts = [w.encode() for w in frequent["word"]], frequent["n"].to_numpy(np.int64)
+    by_ending = vocabulary.groupBy(F.right("word", F.lit(ENDING_CHARACTERS)).alias("ending")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("types"))
+    endings = by_ending.orderBy(F.desc("types"), "ending").limit(ENDING_UNITS).toPandas()
+    codes = Codes(known, list(endings["ending"]))
+    encoded = _encoded(texts, codes)
+
+    # Words moved one at a time are groups of their own, all others one group per ending.
+    single, groups = min(SINGLE_MOVES, len(known)), len(endings) + 1
+    ending_of = np.array([codes.of_ending(w) for w in known], np.int64) - len(known)
+    group = np.concatenate([np.arange(single), single + ending_of[single:], single + np.arange(groups)])
+    class_of = exchange_classes(_group_bigrams(encoded, group, single + groups), classes)[group]
+    follows = _group_bigrams(encoded, class_of, classes)
+    for _ in range(rounds if len(known) > single else 0):
+        class_of = _best_classes(encoded, class_of, follows, single, len(known))
+        follows = _group_bigrams(encoded, class_of, classes)
+
     share = (follows.sum(axis=0) + 1) / (follows.sum() + classes)
     kinds = np.maximum((follows > 0).sum(axis=1, keepdims=True), 1)  # Witten-Bell smoothing
     step = np.log10((follows + kinds * share) / (follows.sum(axis=1, keepdims=True) + kinds))
-    weight = unit_tokens + 0.5
-    in_class = np.log10(weight / (member.T @ weight)[class_of])
     discount = (totals[2] + 1) / (totals[2] + 2 * totals[3] + 2)
-    return Model(units, known, known_units, frequent["n"].to_numpy(np.int64), class_of, step, in_class, unit_tokens, unit_types, discount, totals[0], totals[1], vocabulary)
+    tokens, types = (np.append(endings[c].to_numpy(np.int64), total - endings[c].sum())
+                     for c, total in (("n", totals[0]), ("types", totals[1])))
+    unseen = np.where(types > 0, discount * types, 1.0)
+    rare = (tokens - np.bincount(ending_of, counts, groups)) - discount * (types - np.bincount(ending_of, minlength=groups))
+    weight = np.concatenate([counts - discount, rare + unseen])
+    in_class = np.log10(weight / np.bincount(class_of, weight)[class_of])
+    return Model(codes, counts, class_of, step, in_class, rare + unseen, unseen, discount, totals[0], totals[1], vocabulary)
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text", carry: list[str] | None = None) -> DataFrame:
@@ -239,25 +308,19 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", carry: list[s
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, row = shared.value, TaskContext.get().partitionId() << 33
-        index = {w: i for i, w in enumerate(m.known)}
-        of, base = np.append(m.known_units, 0), np.append(np.log10(m.known_counts + 1.0), 0.0)
-        within = np.array([*(m.in_unit(u, n) for u, n in zip(m.known_units, m.known_counts)), 0.0])
-        start = m.class_of[m.units.of(END)]
+        known, base = len(m.codes.known), np.log10(m.known_counts + 1.0)
+        start = m.class_of[m.codes.of([END])]
         for batch in batches:
             out: list[tuple] = []
             rare: list[tuple] = []
             for words in _texts(batch, "_text"):
-                at = _places(words, index)
-                units = of[at]
-                missing = np.flatnonzero(at < 0).tolist()
-                for i in missing:
-                    units[i] = m.units.of(words[i])
-                classes = m.class_of[units]
-                steps = m.step[np.concatenate([[start], classes[:-1]]), classes]
-                total = steps.sum() + m.in_class[units].sum() + within[at].sum()
-                out.append((row, len(words), len(words) - len(missing), float(base[at].sum()), float(total)))
-                # a word always has the same unit
-                rare += [(row, w, u, n) for (w, u), n in Counter((words[i], int(units[i])) for i in missing).items()]
+                codes = m.codes.of(words)
+                classes = m.class_of[codes]
+                total = m.step[np.concatenate([start, classes[:-1]]), classes].sum() + m.in_class[codes].sum()
+                missing = np.flatnonzero(codes >= known).tolist()
+                out.append((row, len(words), len(words) - len(missing), float(base[codes[codes < known]].sum()), float(total)))
+                # a word always has the same ending
+                rare += [(row, w, e, n) for (w, e), n in Counter((words[i], int(codes[i]) - known) for i in missing).items()]
                 row += 1
             places = pa.array([*range(len(out)), *[None] * len(rare)], pa.int64())
             columns = zip(*((r, None, None, n, k, b, s) for r, n, k, b, s in out),
@@ -265,20 +328,19 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", carry: list[s
             yield pa.RecordBatch.from_arrays([*(batch.column(c).take(places) for c in carry),
                                               *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
 
-    names = [*carry, "row", "word", "unit", "n", "known", "base", "score"]
+    names = [*carry, "row", "word", "ending", "n", "known", "base", "score"]
     kinds = [pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     schema = ", ".join([*(f"`{c}` {dict(slim.dtypes)[c]}" for c in carry),
-                        "row long, word binary, unit int, n long, known long, base double, score double"])
+                        "row long, word binary, ending int, n long, known long, base double, score double"])
     parts = staged(slim.mapInArrow(score, schema), "scores")
     texts = parts.filter("word is null")
     seen = F.coalesce("seen", F.lit(0))
-    unseen = np.where(model.unit_types > 0, model.discount * model.unit_types, 1.0)
     sizes = F.broadcast(spark.createDataFrame(
-        [(i, float(max(n, 1)), float(u)) for i, (n, u) in enumerate(zip(model.unit_tokens, unseen))],
-        "unit int, tokens double, unseen double"))
-    chance = F.when(seen > 0, seen - model.discount).otherwise(F.col("unseen")) / F.col("tokens")
-    rare = (parts.filter("word is not null").select("row", F.decode("word", "UTF-8").alias("word"), "unit", "n")
-            .join(vocabulary.select("word", F.col("n").alias("seen")), "word", "left").join(sizes, "unit")
+        [(i, float(w), float(u)) for i, (w, u) in enumerate(zip(model.ending_weight, model.ending_unseen))],
+        "ending int, weight double, unseen double"))
+    chance = F.when(seen > 0, seen - model.discount).otherwise(F.col("unseen")) / F.col("weight")
+    rare = (parts.filter("word is not null").select("row", F.decode("word", "UTF-8").alias("word"), "ending", "n")
+            .join(vocabulary.select("word", F.col("n").alias("seen")), "word", "left").join(sizes, "ending")
             .groupBy("row").agg(F.sum(F.when(seen > 0, F.col("n")).otherwise(0)).alias("rare_known"),
                                 F.sum(F.col("n") * F.log10(seen + 1)).alias("rare_base"),
                                 F.sum(F.col("n") * F.log10(chance)).alias("rare_score")))
