@@ -113,6 +113,11 @@ def test_near_fingerprints_finds_every_pair(spark):
         assert {tuple(r) for r in simhash_dedup.near_fingerprints(table, 4, segments).collect()} == want
 
 
+def test_more_fingerprints_get_wider_segments():
+    assert [simhash_dedup.best_segments(10 ** k) for k in (0, 5, 10)] == [3, 3, 2]
+    assert all(simhash_dedup.best_segments(10 ** 9, bits) > 1 for bits in range(8))
+
+
 def test_repeated_passages_match_brute_force(spark):
     draw = random.Random(3)
     word = lambda: f"w{draw.randrange(5000)}"

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import os
 import pickle
+import random
 import time
 import zlib
+from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
@@ -183,6 +185,26 @@ def test_exchange_finds_alternating_classes():
     assert len(set(of[:4])) == len(set(of[4:])) == 1 and of[0] != of[4]
 
 
+def test_words_beyond_the_single_moves_choose_their_class_by_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(lm, "SINGLE_MOVES", 9)
+    draw = random.Random(8)
+    things, deeds = [f"n{i}{c}" for i, c in enumerate("abcdefghijkl")], [f"v{i}{c}" for i, c in enumerate("abcdefghijkl")]
+    texts = [" ".join(w for _ in range(9) for w in (draw.choice(things), draw.choice(deeds))) for _ in range(60)]
+    train = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = lm.train(train, classes=3)
+    of = dict(zip(model.codes.known, model.class_of))
+    kinds = [{of[w.encode()] for w in words} for words in (things, deeds)]
+    assert [len(k) for k in kinds] == [1, 1] and kinds[0] != kinds[1]
+
+
+def test_models_of_tied_words_and_of_no_text(spark):
+    tied = spark.createDataFrame([("a b c d",), ("e f g h",)], "text string")
+    for texts, known in ((tied, 0), (tied, 3), (tied.limit(0), 5)):
+        found = lm.score_texts(tied, lm.train(texts, known_words=known, classes=2)).collect()
+        assert len(found) == 2 and all(math.isfinite(r.score) and r.n_tokens == 5 for r in found)
+        assert lm.score_texts(tied.limit(0), lm.train(texts, known_words=known, classes=2)).count() == 0
+
+
 def test_shards_are_balanced_and_gapless(spark):
     draw = np.random.default_rng(7)
     sizes = draw.integers(1, 200, 3000).tolist()
@@ -198,6 +220,15 @@ def test_shards_are_balanced_and_gapless(spark):
     assert empty.count() == 0
 
 
+def test_ranges_begin_at_their_splitters(spark):
+    draw = random.Random(9)
+    keys = [(draw.randrange(-20, 20), draw.randrange(3)) for _ in range(200)]
+    for n in (0, 1, 2, 3, 17, 30):
+        cuts = sorted(draw.sample(sorted(set(keys)), n))
+        found = spark.createDataFrame(keys, "key long, tie long").select("key", "tie", sharding._range_of(cuts).alias("r"))
+        assert all(r.r == bisect_right(cuts, (r.key, r.tie)) for r in found.collect())
+
+
 def pages_of(articles):
     """Made-up pages of one host: each article in its own layout, beside a box that all share."""
     box = "<div class=about>We write about gardens.</div>"

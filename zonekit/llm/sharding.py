@@ -10,13 +10,16 @@ record, whatever the skew.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonekit.llm.common import staged, table
 
-RANGES = 256
-SAMPLE_ROWS = 16384
+LEAST_RANGES = 256
+RANGE_ROWS = 1_000_000  # about, beyond that many ranges; one task sorts a range
+SAMPLE_ROWS = 16384  # at least, and 64 for each range
 
 
 def _splitters(rows: DataFrame, total: int, ranges: int, sample_rows: int) -> list[tuple[int, int]]:
@@ -46,28 +49,38 @@ def _splitters(rows: DataFrame, total: int, ranges: int, sample_rows: int) -> li
 
 
 def _range_of(cuts: list[tuple[int, int]]) -> Column:
-    """The number of splitters at or below the record's ``(key, tie)``."""
+    """The number of splitters at or below the record's ``(key, tie)``, found in two steps."""
     if not cuts:
         return F.lit(0)
-    bounds = F.array(*(F.struct(F.lit(k).cast("long").alias("key"), F.lit(t).cast("long").alias("tie"))
-                       for k, t in cuts))
-    return F.size(F.filter(bounds, lambda b: b <= F.struct("key", "tie")))
+
+    def bounds(part: list[tuple[int, int]]) -> Column:
+        return F.array(*(F.struct(F.lit(k).cast("long").alias("key"), F.lit(t).cast("long").alias("tie")) for k, t in part))
+
+    def passed(splitters: Column) -> Column:
+        return F.size(F.filter(splitters, lambda b: b <= F.struct("key", "tie")))
+
+    width = isqrt(len(cuts)) + 1
+    blocks = [cuts[i:i + width] for i in range(0, len(cuts), width)]
+    block = passed(bounds([b[0] for b in blocks])) - 1
+    inside = F.get(F.array(*map(bounds, blocks)), block)
+    return F.when(block < 0, 0).otherwise(block * width + passed(inside))
 
 
 def balanced_shards(records: DataFrame, shards: int, id_column: str, key: Column, size: Column,
-                    carry: list[str] | None = None, ranges: int = RANGES,
-                    sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                    carry: list[str] | None = None, ranges: int | None = None) -> DataFrame:
     """``(<id>, size, *carry, shard, slot)`` for every record, shards being nearly equal in total size.
 
     ``key`` (``bigint``) orders the records; those with equal keys stay in one
     shard while they weigh under a hundredth of a shard, heavier groups are
     split.  ``slot`` numbers a shard's records from 0.  ``size`` must be positive.
+    The number of ``ranges`` grows with the records unless it is given.
     """
     carry = carry or []
     rows = staged(records.select(F.col(id_column).alias("id"), key.alias("key"), size.cast("long").alias("size"),
                                  F.xxhash64(id_column).alias("tie"), *carry), "shard-keys")
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    cuts = _splitters(rows, total, ranges, sample_rows)
+    total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
+    ranges = ranges or max(LEAST_RANGES, count // RANGE_ROWS)
+    cuts = _splitters(rows, total, ranges, max(SAMPLE_ROWS, 64 * ranges))
     ranged = rows.withColumn("range", _range_of(cuts))
     sizes = ranged.groupBy("range").agg(F.sum("size").alias("bytes")).collect()
     offsets, at = [], 0

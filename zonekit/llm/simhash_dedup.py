@@ -14,6 +14,7 @@ fingerprints are merged first, so large groups of copies cost one row.
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from zonekit.llm.components import connected_components
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-SEGMENTS = 3
+MOST_SEGMENTS = 3  # narrower segments are shared by too many near copies
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -79,16 +80,29 @@ def _segments(max_bits: int, segments: int) -> list[tuple[int, int, int]]:
     return [s for s in found if s[2] >= 0]
 
 
+def best_segments(rows: int, max_bits: int = MAX_BITS) -> int:
+    """How many segments cost ``rows`` evenly spread fingerprints the fewest lookups and candidates.
+
+    Any number gives the same pairs: fewer segments take more lookups each, but
+    are wider, so that their buckets stay small when there are many rows.
+    """
+    def cost(segments: int) -> float:
+        return sum(comb(width, r) * (1 + rows / 2 ** width)
+                   for _, width, radius in _segments(max_bits, segments) for r in range(radius + 1))
+
+    return min(range(2, MOST_SEGMENTS + 1), key=cost)
+
+
 def _flipped(segment: int, value: Column):
     return lambda mask: F.struct(F.lit(segment).alias("segment"), value.bitwiseXOR(mask).alias("value"))
 
 
 def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS,
-                      segments: int = SEGMENTS) -> DataFrame:
+                      segments: int = MOST_SEGMENTS) -> DataFrame:
     """Pairs ``(a, b)``, ``a < b``, of distinct fingerprints at most ``max_bits`` apart.
 
     ``prints`` has distinct ``fp bigint`` values.  More segments mean fewer
-    lookups but larger buckets; about ``64 / log2(rows)`` of them is best.
+    lookups but larger buckets; :func:`best_segments` weighs them.
     """
     tables, probes = [], []
     for i, (shift, width, radius) in enumerate(_segments(max_bits, segments)):
@@ -115,7 +129,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     prints = staged(with_fingerprint(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")),
                                      words=words, name="fp").select("id", "fp"), "fingerprints")
     groups = prints.groupBy("fp").agg(F.min("id").alias("first"))
-    links = near_fingerprints(groups.select("fp"), max_bits)
+    links = near_fingerprints(groups.select("fp"), max_bits, best_segments(prints.count(), max_bits))
     parts = connected_components(links).withColumnRenamed("node", "fp")
     roots = parts.select("component").distinct().select(F.col("component").alias("fp"), "component")
     linked = groups.join(parts.union(roots), "fp")
