@@ -202,6 +202,14 @@ def test_csv_reports_become_typed_tables(spark, tmp_path):
     assert spark.read.parquet(written["/r/b"]).count() == 0
 
 
+def test_reports_with_equal_columns_stay_apart(spark, tmp_path):
+    lines = [(f"/r/{p}", i, line) for p in "abc" for i, line in enumerate(["n,s", f"1,{p}", f"2,{p}{p}"][:1 if p == "c" else 3], 1)]
+    written = csv.import_csv_tables(spark.createDataFrame(lines, "path string, line_no long, line string"), str(tmp_path))
+    tables = {path: spark.read.parquet(folder) for path, folder in written.items()}
+    assert len(set(written.values())) == 3 and all(t.columns == ["line_no", "n", "s"] for t in tables.values())
+    assert [[r.s for r in tables[f"/r/{p}"].orderBy("line_no").collect()] for p in "abc"] == [["a", "aa"], ["b", "bb"], []]
+
+
 def test_sort_index_orders_large_numbers_exactly_both_ways(spark):
     cells = ["-1180591620717411303425", "-1180591620717411303424.0", "9007199254740993", "9007199254740992.0", "nan",
              "1e300", "7.0", " 7 ", "text", "1180591620717411303423", "1180591620717411303424.0"]

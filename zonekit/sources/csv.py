@@ -15,7 +15,6 @@ generated code on the executors.
 
 from __future__ import annotations
 
-import hashlib
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -208,35 +207,45 @@ def csv_cells_typed(lines: DataFrame) -> DataFrame:
 
 
 SPARK_TYPES = {"integer": "decimal(38,0)", "float": "double", "text": "string"}
+REPORT_FOLDER = "report_sha256"  # column that names a report's folder
+
+
+def _column_names(headers: list[str | None]) -> list[str]:
+    names, seen = [], {"line_no", REPORT_FOLDER}
+    for col_no, header in enumerate(headers, 1):
+        names.append(header if header and header.lower() not in seen else f"col{col_no}")
+        seen.add(names[-1].lower())
+    return names
 
 
 def import_csv_tables(lines: DataFrame, out: str) -> dict[str, str]:
     """Write each report as its own typed Parquet table under ``out/tables``.
 
     Column names come from the header (``col<N>`` where the header is short,
-    repeats a name or says ``line_no``) and types from the column profile.  The
-    typed cells are written once, a folder per report, so that each table reads
-    its own cells only.  Returns ``{path: table folder}``.
+    repeats a name or says ``line_no``) and types from the column profile.
+    Reports with the same columns are written by one job, each into a folder of
+    its own; those of them without a data row share one empty table.  Returns
+    ``{path: table folder}``.
     """
     spark, out = lines.sparkSession, out.rstrip("/")
-    typed = csv_cells_typed(lines)
-    typed.withColumn("report", F.sha2("path", 256)).write.partitionBy("report").parquet(f"{out}/cells")
-    cells = spark.read.parquet(f"{out}/cells")
-    columns: dict[str, list[tuple[int, str, str]]] = {}
-    for r in csv_column_profile(lines).collect():
-        columns.setdefault(r["path"], []).append((r["col_no"], r["header"], r["kind"]))
-    written = {}
-    for i, (path, cols) in enumerate(sorted(columns.items())):
-        cols.sort()
-        names, seen = [], {"line_no"}
-        for col_no, header, _ in cols:
-            name = header if header and header.lower() not in seen else f"col{col_no}"
-            seen.add(name.lower())
-            names.append(name)
-        own = cells.filter(F.col("report") == hashlib.sha256(path.encode()).hexdigest())
-        value = F.coalesce(F.col("int_value").cast("string"), F.col("float_value").cast("string"), "text_value")
-        wide = own.groupBy("line_no").pivot("col_no", [c for c, _, _ in cols]).agg(F.first(value))
-        written[path] = f"{out}/tables/file_{i:05d}"
-        wide.select("line_no", *[F.col(str(c)).cast(SPARK_TYPES[kind]).alias(n)
-                                 for (c, _, kind), n in zip(cols, names)]).write.parquet(written[path])
-    return written
+    columns = F.array_sort(F.collect_list(F.struct("col_no", "header", "kind")))
+    reports = (csv_column_profile(lines).groupBy("path").agg(columns.alias("columns"))
+               .withColumn("shape", F.sha2(F.to_json("columns"), 256)).withColumn(REPORT_FOLDER, F.sha2("path", 256)))
+    reports.write.parquet(f"{out}/reports")
+    reports = spark.read.parquet(f"{out}/reports")
+    cells = csv_cells_typed(lines).join(broadcast_if_small(reports.select("path", "shape", REPORT_FOLDER)), "path")
+    cells.write.partitionBy("shape").parquet(f"{out}/cells")
+    cells = spark.read.schema(cells.schema).parquet(f"{out}/cells")
+    filled = {r.path for r in cells.select("path").distinct().collect()}
+
+    value = F.coalesce(F.col("int_value").cast("string"), F.col("float_value").cast("string"), "text_value")
+    for r in reports.groupBy("shape").agg(F.first("columns").alias("columns")).collect():
+        numbers = [c.col_no for c in r.columns]
+        typed = [F.col(str(c.col_no)).cast(SPARK_TYPES[c.kind]).alias(name)
+                 for c, name in zip(r.columns, _column_names([c.header for c in r.columns]))]
+        wide = (cells.filter(F.col("shape") == r["shape"]).groupBy(REPORT_FOLDER, "line_no")
+                .pivot("col_no", numbers).agg(F.first(value)).select(REPORT_FOLDER, "line_no", *typed))
+        wide.write.partitionBy(REPORT_FOLDER).parquet(f"{out}/tables/{r['shape']}")
+        wide.drop(REPORT_FOLDER).limit(0).write.parquet(f"{out}/tables/{r['shape']}-empty")
+    return {r.path: f"{out}/tables/{r['shape']}" + (f"/{REPORT_FOLDER}={r[REPORT_FOLDER]}" if r.path in filled else "-empty")
+            for r in reports.select("path", "shape", REPORT_FOLDER).collect()}
