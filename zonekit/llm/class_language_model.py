@@ -38,7 +38,7 @@ ENDING_UNITS = 400
 ENDING_CHARACTERS = 3
 KNOWN_WORDS = 200_000  # sent to every task; counts of rarer words are joined
 SWEEPS = 10
-ROUNDS = 2  # in which all other known words move at once
+ROUNDS = 1  # in which all other known words move at once; a second gains next to nothing
 CHUNK_TOKENS = 4096
 END = b""  # the token after a text's last word
 
@@ -202,16 +202,23 @@ def _best_classes(encoded: DataFrame, class_of: np.ndarray, follows: np.ndarray,
     gains = np.concatenate([after.T, before])  # a neighbour's side and class, by the word's class
     shared = encoded.sparkSession.sparkContext.broadcast((class_of, gains))
 
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, at = np.unique(np.concatenate([np.zeros(0, np.int64), *(k for k, _ in parts)]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([np.zeros(0), *(n for _, n in parts)]), len(keys)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array((keys // (2 * classes)).astype(np.int32)),
+                                           pa.array((keys % (2 * classes)).astype(np.int32)), pa.array(n)],
+                                          ["word", "beside", "n"])
+
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        class_of = shared.value[0]
+        class_of, parts = shared.value[0], []
         for left, right in _steps(batches):
-            pairs = [(left, class_of[right]), (right, class_of[left] + classes)]
-            moving = [(words >= first) & (words < last) for words, _ in pairs]
-            keys, n = np.unique(np.concatenate([words[m].astype(np.int64) * 2 * classes + beside[m]
-                                                for (words, beside), m in zip(pairs, moving)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array((keys // (2 * classes)).astype(np.int32)),
-                                              pa.array((keys % (2 * classes)).astype(np.int32)), pa.array(n)],
-                                             ["word", "beside", "n"])
+            for words, beside in ((left, class_of[right]), (right, class_of[left] + classes)):
+                moving = (words >= first) & (words < last)
+                parts.append(np.unique(words[moving].astype(np.int64) * 2 * classes + beside[moving], return_counts=True))
+            if sum(len(k) for k, _ in parts) > 3_000_000:
+                yield summed(parts)
+                parts.clear()
+        yield summed(parts)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gains = shared.value[1]
@@ -224,8 +231,10 @@ def _best_classes(encoded: DataFrame, class_of: np.ndarray, follows: np.ndarray,
             best = (counts @ gains).argmax(axis=1).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(best)], ["word", "class"])
 
-    summed = encoded.mapInArrow(neighbours, "word int, beside int, n long").groupBy("word", "beside").agg(F.sum("n").alias("n"))
-    each = summed.groupBy("word").agg(F.collect_list(F.struct("beside", "n")).alias("found"))  # two rows a class at most
+    # Already summed by task, so one shuffle by word serves both groupings.
+    counts = (encoded.mapInArrow(neighbours, "word int, beside int, n long").repartition("word")
+              .groupBy("word", "beside").agg(F.sum("n").alias("n")))
+    each = counts.groupBy("word").agg(F.collect_list(F.struct("beside", "n")).alias("found"))  # two rows a class at most
     chosen = each.mapInArrow(choose, "word int, class int").toPandas()
     moved = class_of.copy()
     moved[chosen["word"].to_numpy()] = chosen["class"].to_numpy()
