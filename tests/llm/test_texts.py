@@ -12,6 +12,7 @@ from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -92,6 +93,40 @@ def test_language_of_held_out_texts(spark):
     assert language_id.with_known_language(unlabelled).count() == len(asked)
 
 
+def test_words_are_spelled_out_as_by_plain_recursion(monkeypatch):
+    texts = {"en": "the house the hat a thin thing", "da": "huset er hvidt og tag"}
+    counts = pd.concat(language_id._count(iter([pd.DataFrame({"lang": list(texts), "text": list(texts.values())})])))
+    counts["total"] = counts.groupby(["lang", "kind"])["n"].transform("sum")
+    monkeypatch.setattr(language_id, "PART_WORDS", 3)
+    monkeypatch.setattr(language_id, "SCORED_CELLS", 8)  # the table of scored words is emptied again and again
+    model = language_id.LanguageModel(counts)
+
+    def chance(grams, gram):
+        if not gram:
+            return language_id.UNSEEN_CHARACTER
+        after = [n for g, n in grams.items() if g[:-1] == gram[:-1]]
+        if len(gram) == 1:
+            return max(grams.get(gram, 0) / sum(after), language_id.UNSEEN_CHARACTER)
+        if not after:
+            return chance(grams, gram[1:])
+        return (grams.get(gram, 0) + len(after) * chance(grams, gram[1:])) / (sum(after) + len(after))
+
+    def score(lang, word):
+        items = {kind: dict(zip(rows["item"], rows["n"])) for kind, rows in counts[counts["lang"] == lang].groupby("kind")}
+        if word in items["word"]:
+            return math.log(items["word"][word] / sum(items["word"].values()))
+        padded = f" {word} "
+        return math.log(language_id.UNSEEN_WORD) + sum(
+            math.log(chance(items["gram"], padded[max(0, end - language_id.LONGEST_GRAM):end]))
+            for end in range(2, len(padded) + 1))
+
+    for text in ("the", "hus", "than hatte \u00e6 the x than", "\U0001d4d0 hvid thing thing og huse"):
+        totals = {lang: sum(score(lang, word) for word in text.split()) for lang in texts}
+        best = max(sorted(totals), key=totals.get)
+        share = 1 / sum(math.exp(t - totals[best]) for t in totals.values())
+        assert model.predict(text) == (best, pytest.approx(share))
+
+
 def test_a_label_with_two_short_rows_wins_no_other_texts(spark):
     said = {"en": "the house and the garden were green while we stood near the old river",
             "de": "das haus und der garten waren grün als wir an dem alten fluss standen"}

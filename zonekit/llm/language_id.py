@@ -4,8 +4,8 @@ A word scores each language that has it by its log frequency there.  In a
 language without it, the word is spelled out: each character is as likely as
 that language's n-grams make it after those before, from the longest n-gram
 down to single characters, with one floor for all languages.  The model is small
-(the most frequent words and n-grams of each language), so it is broadcast;
-prediction is one pass over whole texts.
+(the most frequent words and n-grams, each only for the languages that have
+it), so it is broadcast; prediction is one pass over whole texts.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ LONGEST_GRAM = 4
 # The same for every language, so that one with little text gains nothing from what it lacks.
 UNSEEN_WORD = 0.1  # share of words that a language has not seen
 UNSEEN_CHARACTER = 1e-5  # chance of a character that a language has not seen
+SCORED_CELLS = 1_000_000  # scores of words already met, in each Python worker
+PART_WORDS = 10_000  # words of a text scored at a time
 UNKNOWN = "und"
 LEAST_SCORE = 0.5  # below it no language is likelier than all others together
 
@@ -74,88 +76,120 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield from counted()
 
 
+class _Entries:
+    """Values of some languages per item; an item takes room only for the languages it has."""
+
+    def __init__(self, items: np.ndarray, langs: np.ndarray, values: np.ndarray, size: int):
+        order = np.argsort(items, kind="stable")
+        self.langs, self.values = langs[order].astype(np.int32), values[order]
+        # One item more, without entries, stands for everything unknown.
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(items, minlength=size + 1))])
+
+    def of(self, items: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """``(places in items, languages)`` and the value of each."""
+        first, counts = self.starts[items], self.starts[items + 1] - self.starts[items]
+        places = np.repeat(np.arange(len(items)), counts)
+        entries = np.arange(len(places)) + np.repeat(first - np.cumsum(counts) + counts, counts)
+        return (places, self.langs[entries]), self.values[entries]
+
+
 class LanguageModel:
-    """Log probabilities per language; built from ``(lang, kind, item, n, total)`` rows."""
+    """Log probabilities per language; built from ``(lang, kind, item, n, total)`` rows.
+
+    Its size follows the words and n-grams kept.  Scores of words already met
+    stay in a table of at most ``SCORED_CELLS`` numbers, emptied when full.
+    """
 
     def __init__(self, counts: pd.DataFrame):
         self.languages = sorted(counts["lang"].unique())
+        if not self.languages:
+            return
         self._learn_grams(counts[counts["kind"] == "gram"])
         rows = counts[counts["kind"] == "word"]
         codes, items = pd.factorize(rows["item"])
         self.words = {item: i for i, item in enumerate(items)}
-        self.word_logs = np.zeros((len(items), len(self.languages)))
-        for at in range(0, len(items), 10_000):
-            self.word_logs[at:at + 10_000] = self._spelled(items[at:at + 10_000])
-        self.word_logs[codes, self._columns(rows)] = np.log(rows["n"].to_numpy() / rows["total"].to_numpy())
+        logs = np.log(rows["n"].to_numpy(float) / rows["total"].to_numpy(float))
+        self.word_logs = _Entries(codes, self._columns(rows), logs, len(items))
+        self.scored: dict[str, int] = {}
+        self.scores = np.zeros((0, len(self.languages)))
 
     def _columns(self, rows: pd.DataFrame) -> np.ndarray:
         return rows["lang"].map({lang: i for i, lang in enumerate(self.languages)}).to_numpy(np.int64)
 
     def _learn_grams(self, rows: pd.DataFrame) -> None:
-        """Each n-gram's last character given those before it, in every language.
+        """Each n-gram's last character given those before it, in every language that has it.
 
-        Witten-Bell smoothing: a language that lacks the n-gram, or has seen
-        little after its first characters, relies on its own shorter n-grams.
-        ``gram_logs`` holds these, then what each n-gram leaves to characters
-        never seen after it, then the floor.
+        Witten-Bell smoothing: ``gram_left`` is the share that an n-gram leaves
+        to the shorter ones when it is followed by something rare or new.
         """
-        codes, items = pd.factorize(rows["item"])
-        self.grams = index = {item: i for i, item in enumerate(items)}
-        size = len(items)
-        seen = np.zeros((size, len(self.languages)))
-        seen[codes, self._columns(rows)] = rows["n"]
-        chance = np.full((size + 1, len(self.languages)), UNSEEN_CHARACTER)
-        left = np.ones((size, len(self.languages)))
-        lengths = np.array([len(item) for item in items], np.int64)
-        single = np.flatnonzero(lengths == 1)
-        chance[single] = np.maximum(seen[single] / np.maximum(seen[single].sum(axis=0), 1), UNSEEN_CHARACTER)
-        for n in range(2, LONGEST_GRAM + 1):
-            these = np.flatnonzero(lengths == n)
-            before = np.array([index[items[i][:-1]] for i in these], np.int64)  # at least as frequent, so kept too
-            shorter = np.array([next((index[items[i][k:]] for k in range(1, n) if items[i][k:] in index), size)
-                                for i in these], np.int64)
-            after, kinds = np.zeros_like(seen), np.zeros_like(seen)
-            np.add.at(after, before, seen[these])
-            np.add.at(kinds, before, seen[these] > 0)
-            left = np.where(after > 0, kinds / np.maximum(after + kinds, 1), left)
-            known = seen[these] / np.maximum(after + kinds, 1)[before]
-            chance[these] = known + left[before] * chance[shorter]
-        self.gram_logs = np.log(np.concatenate([chance[:-1], left, chance[-1:]]))
-
-    def _spelled(self, unseen: Sequence[str]) -> np.ndarray:
-        """Each word's score in every language, from its characters alone."""
-        index, rows, starts = self.grams, [], []
-        size = len(index)
-        for word in unseen:
-            padded = f" {word} "
-            starts.append(len(rows))
-            for end in range(2, len(padded) + 1):
-                for at in range(max(0, end - LONGEST_GRAM), end):
-                    row = index.get(padded[at:end])
-                    if row is not None:
-                        rows.append(row)
-                        break
-                    before = index.get(padded[at:end - 1])
-                    if before is not None:
-                        rows.append(size + before)
-                else:
-                    rows.append(2 * size)
-        if not rows:
-            return np.zeros((0, len(self.languages)))
-        return np.add.reduceat(self.gram_logs[rows], starts) + math.log(UNSEEN_WORD)
+        rows = pd.DataFrame({"item": rows["item"], "lang": self._columns(rows), "n": rows["n"].astype(float)})
+        rows["before"] = rows["item"].str[:-1]
+        after = rows.groupby(["before", "lang"])["n"].agg(["sum", "count"]).reset_index()
+        rows = rows.merge(after, on=["before", "lang"])
+        single = rows["before"] == ""
+        chance = rows["n"] / (rows["sum"] + rows["count"].where(~single, 0))
+        chance = chance.where(~single, chance.clip(lower=UNSEEN_CHARACTER))
+        codes, items = pd.factorize(pd.concat([rows["item"], after["before"], pd.Series([""])]))
+        ends, befores = codes[:len(rows)], codes[len(rows):-1]
+        self.no_gram, self.empty_gram = len(items), codes[-1]
+        self.gram_chance = _Entries(ends, rows["lang"].to_numpy(), chance.to_numpy(), len(items))
+        follows = (after["before"] != "").to_numpy()
+        left = (after["count"] / (after["sum"] + after["count"])).to_numpy()
+        self.gram_left = _Entries(befores[follows], after["lang"].to_numpy()[follows], left[follows], len(items))
+        # An n-gram is found by the one before its last character, and that character.
+        before = pd.Series(befores, after["before"]).groupby(level=0).first()
+        keys = before[rows["before"]].to_numpy(np.int64) << 21 | rows["item"].str[-1].map(ord).to_numpy(np.int64)
+        self.gram_keys, first = np.unique(keys, return_index=True)
+        self.gram_codes = ends[first]
+
+    def _longer(self, before: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """The n-grams made of those ``before`` and one character each, or ``no_gram``."""
+        keys = before << 21 | characters
+        at = np.minimum(np.searchsorted(self.gram_keys, keys), len(self.gram_keys) - 1)
+        return np.where(self.gram_keys[at] == keys, self.gram_codes[at], self.no_gram)
+
+    def _spelled(self, words: Sequence[str]) -> np.ndarray:
+        """Each word's score in every language, from its characters and the space after it."""
+        text = " " + " ".join(words) + " "  # no n-gram reaches over a space, so words don't mix
+        characters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        grams = self._longer(np.full(len(text), self.empty_gram), characters)
+        chance = np.full((len(text), len(self.languages)), UNSEEN_CHARACTER)
+        where, known = self.gram_chance.of(grams)
+        chance[where] = known
+        for _ in range(1, LONGEST_GRAM):
+            before = np.concatenate([[self.no_gram], grams[:-1]])
+            where, left = self.gram_left.of(before)
+            chance[where] *= left
+            grams = self._longer(before, characters)
+            where, known = self.gram_chance.of(grams)
+            chance[where] += known
+        starts = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
+        return np.add.reduceat(np.log(chance[1:]), starts) + math.log(UNSEEN_WORD)
+
+    def _scores(self, found: list[str]) -> np.ndarray:
+        """The scores of at most ``PART_WORDS`` words, a row each."""
+        new = [w for w in dict.fromkeys(found) if w not in self.scored]
+        if len(self.scored) + len(new) > len(self.scores):
+            room = max(PART_WORDS, SCORED_CELLS // len(self.languages))
+            self.scored, self.scores = {}, np.zeros((room, len(self.languages)))
+            new = list(dict.fromkeys(found))
+        for at in range(0, len(new), 1000):
+            part = new[at:at + 1000]
+            scores = self._spelled(part)
+            where, logs = self.word_logs.of(np.array([self.words.get(w, len(self.words)) for w in part]))
+            scores[where] = logs
+            first = len(self.scored)
+            self.scores[first:first + len(part)] = scores
+            self.scored.update(zip(part, range(first, first + len(part))))
+        return self.scores[[self.scored[w] for w in found]]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood; ties go to the first by name."""
         if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
-        index, total = self.words, np.zeros(len(self.languages))
-        found = words(text)
-        for at in range(0, len(found), 100_000):  # bounds memory for very long texts
-            part = found[at:at + 100_000]
-            rows = np.array([index.get(w, -1) for w in part])
-            known = rows >= 0
-            total += self.word_logs[rows[known]].sum(axis=0)
-            total += self._spelled([part[i] for i in np.flatnonzero(~known).tolist()]).sum(axis=0)
+        found, total = words(text), np.zeros(len(self.languages))
+        for at in range(0, len(found), PART_WORDS):
+            total += self._scores(found[at:at + PART_WORDS]).sum(axis=0)
         share = np.exp(total - total.max())
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum())
