@@ -6,13 +6,15 @@ with map-side partial combining; no check collects a capture into one task.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.operators.clock import distinct_samples
-from zonekit.operators.nesting import NEST_COLUMNS, containment_pairs, duration_class, time_bin
+from zonekit.operators.nesting import NEST_COLUMNS
 from zonekit.operators.ordered import with_next
-from zonekit.operators.sizing import broadcast_if_small
+from zonekit.operators.slices import SLICE_ROWS, Slice, by_slice, spans_holding
 from zonekit.operators.zones import distinct_texts, distinct_zones
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -29,49 +31,42 @@ def trim_spaces(col: Column) -> Column:
     return F.trim(col)
 
 
-def orphan_zones(zones: DataFrame) -> DataFrame:
+def orphan_zones(zones: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Nested zones (depth > 0) without a parent, with the reason.
 
     ``open`` when the zone has no end; ``overhang`` when a zone one level up
     holds its start but ends too early; otherwise ``no_container``.
     """
-    z = distinct_zones(zones, NEST_COLUMNS)
-    holders = containment_pairs(zones, parent_columns=["end_tsc"], child_columns=["end_tsc"], require_end=False)
-    held = holders.groupBy("capture_id", F.col("child_zone_id").alias("zone_id")).agg(
-        F.max(F.col("child_end_tsc") <= F.col("parent_end_tsc")).alias("_contained"))
-    return (z.filter(F.col("depth") > 0).join(held, ["capture_id", "zone_id"], "left")
-            .filter(~F.coalesce("_contained", F.lit(False)))
-            .select("capture_id", "zone_id", "thread_id", "depth",
-                    F.when(F.col("end_tsc").isNull(), "open")
-                    .when(F.col("_contained").isNotNull(), "overhang")
-                    .otherwise("no_container").alias("reason")))
-
-
-def overlapping_children(zones: DataFrame) -> DataFrame:
+    def visit(s: Slice) -> dict:
+        holder, held = s.holders(to_end=False)
+        overhangs, contained = np.zeros((2, len(s)), bool)
+        overhangs[held] = True
+        contained[held[s.end[held] <= s.end[holder]]] = True
+        reason = np.where(~s.closed, "open", np.where(overhangs, "overhang", "no_container"))
+        kept = s.home & (s.depth > 0) & ~contained
+        return {"zone_id": s.ids[kept], "thread_id": s.thread[kept], "depth": s.depth[kept].astype(np.int32),
+                "reason": pa.array(reason[kept].tolist(), pa.string())}
+    return by_slice(zones, visit, "zone_id long, thread_id long, depth int, reason string", slice_rows=slice_rows)
+
+
+def overlapping_children(zones: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Pairs of children of one parent whose spans overlap by a positive length.
 
-    Of two that overlap, one holds the other's start.  Children are put in
-    classes by duration, each with time bins that suit it, as parents are in
-    :mod:`zonekit.operators.nesting`: a child lies in at most five bins of its
-    own class and looks for holders of its start in one bin of every class.  A
-    long child therefore never makes short ones meet that lie apart.
+    Of two that overlap, one holds the other's start, as does their parent, so
+    the pair is found in the slice where the later one starts.
     """
-    pairs = containment_pairs(zones, child_columns=["start_tsc", "end_tsc", "depth"])
-    kids = pairs.filter("child_end_tsc > child_start_tsc").select(
-        "capture_id", "parent_zone_id", F.col("child_depth").alias("depth"), F.col("child_zone_id").alias("zone_id"),
-        F.col("child_start_tsc").alias("start_tsc"), F.col("child_end_tsc").alias("end_tsc"))
-    classes = zones.filter("end_tsc > start_tsc").select("capture_id", "depth", duration_class().alias("klass")).distinct()
-    holders = kids.withColumn("klass", duration_class()).select(
-        "capture_id", "parent_zone_id", "klass", F.explode(F.sequence(time_bin("start_tsc"), time_bin("end_tsc"))).alias("bin"),
-        F.col("zone_id").alias("a"), F.col("start_tsc").alias("a_start"), F.col("end_tsc").alias("a_end"))
-    held = kids.join(broadcast_if_small(classes), ["capture_id", "depth"]).select(
-        "capture_id", "parent_zone_id", "klass", time_bin("start_tsc").alias("bin"),
-        F.col("zone_id").alias("b"), F.col("start_tsc").alias("b_start"), F.col("end_tsc").alias("b_end"))
-    earlier = (F.col("a_start") < F.col("b_start")) | ((F.col("a_start") == F.col("b_start")) & (F.col("a") < F.col("b")))
-    return (holders.join(held, ["capture_id", "parent_zone_id", "klass", "bin"])
-            .filter(earlier & (F.col("b_start") < F.col("a_end")))
-            .select("capture_id", "parent_zone_id", F.least("a", "b").alias("zone_id_a"), F.greatest("a", "b").alias("zone_id_b"),
-                    F.try_subtract(F.least("a_end", "b_end"), "b_start").alias("overlap_tsc")))
+    def visit(s: Slice) -> dict:
+        parent, child = (x[s.end[s.pairs[1]] > s.start[s.pairs[1]]] for x in s.pairs)
+        later = np.flatnonzero(s.home[child])
+        start = s.start[child[later]]
+        a, b = spans_holding(parent, s.start[child], s.end[child], parent[later], start, start)
+        parent, a, b = parent[a], child[a], child[later[b]]
+        kept = (s.end[a] > s.start[b]) & ((s.start[a] < s.start[b]) | (a < b))
+        parent, a, b = parent[kept], a[kept], b[kept]
+        cycles = np.minimum(s.end[a], s.end[b]) - s.start[b]
+        return {"parent_zone_id": s.ids[parent], "zone_id_a": s.ids[np.minimum(a, b)], "zone_id_b": s.ids[np.maximum(a, b)],
+                "overlap_tsc": pa.array(cycles, mask=cycles < 0)}  # beyond 64 bits
+    return by_slice(zones, visit, "parent_zone_id long, zone_id_a long, zone_id_b long, overlap_tsc long", slice_rows=slice_rows)
 
 
 def zone_quality_audit(zones: DataFrame, texts: DataFrame) -> DataFrame:
