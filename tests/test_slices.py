@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from conftest import make_texts, make_zones
-from zonekit.operators import audits
+from zonekit.operators import audits, hierarchy
 
 TEXTS = [(1, "a"), (2, "b"), (3, "a"), (4, "c")]
 
@@ -32,6 +32,7 @@ def nested_rows(seed: int) -> list[tuple]:
 
 QUESTIONS = {
     "overlapping_children": lambda z, t, n: audits.overlapping_children(z, slice_rows=n),
+    "recursion_report": lambda z, t, n: hierarchy.recursion_report(z, t, n),
 }
 
 

@@ -1,8 +1,11 @@
 """Transitive call-tree questions: ancestors, roots, recursion and stacks.
 
-A parent is always exactly one level up, so every transitive relation is
-built level by level: the rows for depth ``d`` come from the direct pairs into
-depth ``d`` joined with the already finished rows of depth ``d - 1``.  The
+A zone's whole chain of ancestors lies in its slice of time (see
+:mod:`zonekit.operators.slices`), so each of these takes one shuffle of the zones.
+
+What goes from the deepest zones up is built level by level instead.  A parent is always exactly one level up, so the rows for
+depth ``d`` come from the direct pairs into depth ``d + 1`` joined with the
+already finished rows of that depth.  The
 loop runs once per depth that occurs (a few dozen as a rule), each step is an
 ordinary shuffle join, and each finished level is checkpointed to the shared
 checkpoint folder so that lineage stays short and a lost executor only
@@ -14,12 +17,13 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.functions import duration, total
-from zonekit.operators.nesting import NEST_COLUMNS, containment_pairs, with_child_totals
-from zonekit.operators.zones import distinct_zones, named
+from zonekit.operators.nesting import containment_pairs
+from zonekit.operators.slices import SLICE_ROWS, Slice, by_slice, decoded
 from zonekit.session import checkpoint_root, work_path
 
 
@@ -48,170 +52,79 @@ def union_all(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts, empty)
 
 
-def zone_ancestors(zones: DataFrame) -> DataFrame:
+def zone_ancestors(zones: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Every (zone, ancestor) pair with its distance in parent steps."""
-    z = distinct_zones(zones, NEST_COLUMNS)
-    pairs = pairs_with_depth(zones).select(
-        "capture_id", F.col("child_zone_id").alias("zone_id"),
-        F.col("parent_zone_id").alias("ancestor_zone_id"), "child_depth")
-    empty = pairs.select("capture_id", "zone_id", "ancestor_zone_id",
-                         F.lit(1).alias("distance")).limit(0)
-    done: dict[int, DataFrame] = {}
-    parts = []
-    for d in depth_levels(z):
-        direct = pairs.filter(F.col("child_depth") == d).select(
-            "capture_id", "zone_id", "ancestor_zone_id", F.lit(1).alias("distance"))
-        level = direct
-        if d - 1 in done:
-            up = done[d - 1].select("capture_id", F.col("zone_id").alias("ancestor_zone_id"),
-                                    F.col("ancestor_zone_id").alias("_up"), "distance")
-            via = (direct.select("capture_id", "zone_id", "ancestor_zone_id")
-                   .join(up, ["capture_id", "ancestor_zone_id"])
-                   .select("capture_id", "zone_id", F.col("_up").alias("ancestor_zone_id"),
-                           (F.col("distance") + 1).alias("distance")))
-            level = direct.unionByName(via).dropDuplicates(["capture_id", "zone_id", "ancestor_zone_id"])
-        done[d] = checkpointed(level)
-        parts.append(done[d])
-    return union_all(parts, empty)
-
-
-def zone_roots(zones: DataFrame, z: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(capture_id, zone_id, root_zone_id)``: the depth-0 zones each zone hangs under."""
-    empty = z.select("capture_id", "zone_id", F.col("zone_id").alias("root_zone_id")).limit(0)
-    parts = []
-    previous = None
-    for d in depth_levels(z):
-        if d == 0:
-            level = z.filter(F.col("depth") == 0).select(
-                "capture_id", "zone_id", F.col("zone_id").alias("root_zone_id"))
-        elif previous is None:
-            continue
-        else:
-            up = previous.select("capture_id", F.col("zone_id").alias("parent_zone_id"), "root_zone_id")
-            level = (pairs.filter(F.col("child_depth") == d)
-                     .select("capture_id", "parent_zone_id", F.col("child_zone_id").alias("zone_id"))
-                     .join(up, ["capture_id", "parent_zone_id"])
-                     .select("capture_id", "zone_id", "root_zone_id").distinct())
-        previous = checkpointed(level)
-        parts.append(previous)
-    return union_all(parts, empty)
-
-
-def root_breakdown(zones: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per top-level zone and name beneath it: zone count and self cycles."""
-    z = distinct_zones(zones, NEST_COLUMNS + ["fullname_id"])
-    pairs = pairs_with_depth(zones)
-    roots = zone_roots(zones, z, pairs)
-    rows = with_child_totals(z, pairs).withColumn("self", F.try_subtract(duration(), "child_tsc"))
-    rows = named(rows, texts, how="left")
-    return (roots.join(rows.select("capture_id", "zone_id", "name", "self"), ["capture_id", "zone_id"])
-            .groupBy("capture_id", "root_zone_id", "name")
-            .agg(F.count(F.lit(1)).alias("n_zones"), total("self").alias("self_tsc")))
+    def visit(s: Slice) -> dict:
+        found = [(zone[s.home[zone]], above[s.home[zone]], distance) for distance, zone, above in s.ancestors()]
+        none = [np.zeros(0, np.int64)]
+        return {"zone_id": np.concatenate([s.ids[zone] for zone, _, _ in found] or none),
+                "ancestor_zone_id": np.concatenate([s.ids[above] for _, above, _ in found] or none),
+                "distance": np.concatenate([np.full(len(zone), distance) for zone, _, distance in found] or none).astype(np.int32)}
+    return by_slice(zones, visit, "zone_id long, ancestor_zone_id long, distance int", slice_rows=slice_rows)
 
 
-def recursion_report(zones: DataFrame, texts: DataFrame) -> DataFrame:
+def root_breakdown(zones: DataFrame, texts: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Per top-level zone and name beneath it: zone count and self cycles."""
+    def visit(s: Slice) -> dict:
+        top = np.flatnonzero(s.depth == 0)
+        found = [(top, top)] + [(zone[s.depth[above] == 0], above[s.depth[above] == 0]) for _, zone, above in s.ancestors()]
+        zone, root = (np.concatenate(x) for x in zip(*found))
+        name, names = s.names("fullname_id")
+        return {"root_zone_id": s.ids[root], "name": decoded(name[zone], names), "home": s.home[zone],
+                "self_tsc": s.self_cycles().take(pa.array(zone))}
+    rows = by_slice(zones, visit, "root_zone_id long, name string, home boolean, self_tsc long", texts, ["fullname_id"], slice_rows)
+    return rows.groupBy("capture_id", "root_zone_id", "name").agg(
+        F.count_if("home").alias("n_zones"), F.sum(F.col("self_tsc").cast("decimal(38,0)")).try_cast("long").alias("self_tsc"))
+
+
+def recursion_report(zones: DataFrame, texts: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per name: zones, zones with a same-name ancestor, deepest same-name chain.
 
-    For each zone the level loop keeps, per name on its ancestor chains, the
-    largest number of zones of that name on one chain ending at the zone
-    (``cnt``).  A zone's own entry is ``1 + max over parents`` of the parents'
-    count for its name.
+    The longest chain that ends at a zone is one longer than the longest that
+    ends at any of its ancestors of the same name.
     """
-    z = named(distinct_zones(zones, NEST_COLUMNS + ["fullname_id"]), texts, how="left")
-    pairs = pairs_with_depth(zones)
-    own_all = z.select("capture_id", "zone_id", "depth", "name")
-    parts = []
-    previous = None
-    for d in depth_levels(z):
-        own = (own_all.filter((F.col("depth") == d) & F.col("name").isNotNull())
-               .select("capture_id", "zone_id", "name", F.lit(1).alias("own")))
-        if previous is None:
-            level = own.select("capture_id", "zone_id", "name", F.col("own").alias("cnt"))
-        else:
-            up = previous.select("capture_id", F.col("zone_id").alias("parent_zone_id"), "name", "cnt")
-            inherited = (pairs.filter(F.col("child_depth") == d)
-                         .select("capture_id", "parent_zone_id", F.col("child_zone_id").alias("zone_id"))
-                         .join(up, ["capture_id", "parent_zone_id"])
-                         .groupBy("capture_id", "zone_id", "name").agg(F.max("cnt").alias("inh")))
-            level = (inherited.join(own, ["capture_id", "zone_id", "name"], "full")
-                     .select("capture_id", "zone_id", "name",
-                             (F.coalesce(F.col("inh"), F.lit(0)) + F.coalesce(F.col("own"), F.lit(0)))
-                             .alias("cnt")))
-        previous = checkpointed(level)
-        parts.append(previous)
-    chains = union_all(parts, own_all.select("capture_id", "zone_id", "name",
-                                          F.lit(1).alias("cnt")).limit(0))
-    mine = (chains.join(own_all.select("capture_id", "zone_id", F.col("name").alias("_own")),
-                        ["capture_id", "zone_id"])
-            .filter(F.col("name") == F.col("_own")))
-    return (mine.groupBy("capture_id", "name").agg(
-        F.count(F.lit(1)).alias("n_zones"),
-        F.count(F.when(F.col("cnt") >= 2, 1)).alias("n_recursive"),
-        F.max("cnt").cast("int").alias("max_self_depth")))
-
-
-def flame_graph_folded(zones: DataFrame, texts: DataFrame) -> DataFrame:
+    def visit(s: Slice) -> dict:
+        name, names = s.names("fullname_id")
+        same = [(zone[name[zone] == name[above]], above[name[zone] == name[above]]) for _, zone, above in s.ancestors()]
+        zone, above = (np.concatenate(x) for x in zip(*same)) if same else np.zeros((2, 0), int)
+        chain = np.ones(len(s), np.int32)
+        for depth in np.unique(s.depth[zone]):
+            here = s.depth[zone] == depth
+            np.maximum.at(chain, zone[here], chain[above[here]] + 1)
+        kept = s.home & (name >= 0)
+        return {"name": decoded(name[kept], names), "chain": chain[kept]}
+    return by_slice(zones, visit, "name string, chain int", texts, ["fullname_id"], slice_rows).groupBy("capture_id", "name").agg(
+        F.count(F.lit(1)).alias("n_zones"), F.count_if(F.col("chain") >= 2).alias("n_recursive"),
+        F.max("chain").alias("max_self_depth"))
+
+
+def flame_graph_folded(zones: DataFrame, texts: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Folded stacks (``a;b;c``) with zone counts and summed self cycles.
 
     Each zone's stack parent is its containing zone with the smallest id; a
     zone without one starts its own stack.  Unknown names print as ``?``.
-
-    Stack text grows with depth and names can be long, so zones never carry
-    it: level by level a stack is identified by its parent stack and its own
-    label, and named by the smallest zone id carrying it.  Per-stack totals
-    are aggregated on these ids, and text is built only for distinct stacks
-    (a small table).
+    Zones are summed per stack within their slice, so a stack's text is built
+    and shuffled once per slice that has it.
     """
-    z = distinct_zones(zones, NEST_COLUMNS + ["fullname_id"])
-    pairs = pairs_with_depth(zones)
-    rows = (with_child_totals(z, pairs).withColumn("self", F.try_subtract(duration(), "child_tsc")))
-    rows = named(rows, texts, how="left").withColumn("label", F.coalesce(F.col("name"), F.lit("?")))
-    stack_parent = pairs.groupBy("capture_id", F.col("child_zone_id").alias("zone_id")).agg(
-        F.min("parent_zone_id").alias("stack_parent"))
-    rows = by_depth(rows.join(stack_parent, ["capture_id", "zone_id"], "left")
-                     .select("capture_id", "zone_id", "depth", "label", "stack_parent", "self",
-                             "end_tsc"), "depth", "zone-stacks")
-    members, stacks = [], []
-    previous = None
-    for d in depth_levels(z):
-        here = rows.filter(F.col("depth") == d)
-        level = here.filter(F.col("stack_parent").isNull()).select(
-            "capture_id", "zone_id", F.lit(None).cast("long").alias("psid"), "label")
-        if previous is not None:
-            up = previous.select("capture_id", F.col("zone_id").alias("stack_parent"),
-                                 F.col("sid").alias("psid"))
-            level = level.unionByName(
-                here.filter(F.col("stack_parent").isNotNull())
-                .join(up, ["capture_id", "stack_parent"])
-                .select("capture_id", "zone_id", "psid", "label"))
-        ids = level.groupBy("capture_id", "psid", "label").agg(F.min("zone_id").alias("sid"))
-        keyed = ids.select(F.col("capture_id").alias("_cap"), F.col("psid").alias("_psid"),
-                           F.col("label").alias("_label"), "sid")
-        cond = ((F.col("capture_id") == F.col("_cap")) & F.col("psid").eqNullSafe(F.col("_psid"))
-                & (F.col("label") == F.col("_label")))
-        previous = checkpointed(level.join(keyed, cond).select("capture_id", "zone_id", "sid"))
-        members.append(previous)
-        stacks.append(ids)
-    empty_members = rows.select("capture_id", "zone_id", F.col("zone_id").alias("sid")).limit(0)
-    per_stack = (union_all(members, empty_members)
-                 .join(rows.filter(F.col("end_tsc").isNotNull()).select("capture_id", "zone_id", "self"),
-                       ["capture_id", "zone_id"])
-                 .groupBy("capture_id", "sid")
-                 .agg(F.count(F.lit(1)).alias("n_zones"), total("self").alias("self_tsc")))
-    texts_by_sid = []
-    prev_text = None
-    for ids in stacks:
-        level = ids.filter(F.col("psid").isNull()).select("capture_id", "sid", F.col("label").alias("stack"))
-        if prev_text is not None:
-            up = prev_text.select("capture_id", F.col("sid").alias("psid"), F.col("stack").alias("_up"))
-            level = level.unionByName(
-                ids.filter(F.col("psid").isNotNull()).join(up, ["capture_id", "psid"])
-                .select("capture_id", "sid", F.concat_ws(";", F.col("_up"), F.col("label")).alias("stack")))
-        prev_text = checkpointed(level)
-        texts_by_sid.append(prev_text)
-    empty_text = rows.select("capture_id", F.col("zone_id").alias("sid"),
-                             F.col("label").alias("stack")).limit(0)
-    return (per_stack.join(union_all(texts_by_sid, empty_text), ["capture_id", "sid"])
-            .groupBy("capture_id", "stack")
-            .agg(F.sum("n_zones").cast("long").alias("n_zones"),
-                 total("self_tsc").alias("self_tsc")))
+    def visit(s: Slice) -> dict:
+        name, names = s.names("fullname_id")
+        labels = ["?", *names.to_pylist()]
+        up = np.full(len(s), len(s))
+        np.minimum.at(up, s.pairs[1], s.pairs[0])
+        stack, stacks = np.zeros(len(s) + 1, int), [""]
+        for depth in np.unique(s.depth):
+            here = np.flatnonzero(s.depth == depth)
+            kinds, which = np.unique(stack[up[here]] * len(labels) + name[here] + 1, return_inverse=True)
+            stack[here] = which + len(stacks)
+            stacks += [f"{stacks[k // len(labels)]};{labels[k % len(labels)]}" for k in kinds.tolist()]
+        self_tsc = s.self_cycles()
+        cycles, known = self_tsc.fill_null(0).to_numpy(), np.asarray(self_tsc.is_valid())
+        n_zones, n_known, high, low = np.zeros((4, len(stacks)), np.int64)
+        for sums, values in ((n_zones, s.home & s.closed), (n_known, known), (high, cycles >> 32), (low, cycles & 0xFFFFFFFF)):
+            np.add.at(sums, stack[:-1], values)
+        kept = np.flatnonzero((n_zones > 0) | (high != 0) | (low != 0))
+        return {"stack": pa.array([stacks[i][1:] for i in kept], pa.string()), "n_zones": n_zones[kept],
+                **{c: pa.array(sums[kept], mask=n_known[kept] == 0) for c, sums in (("high", high), ("low", low))}}
+    rows = by_slice(zones, visit, "stack string, n_zones long, high long, low long", texts, ["fullname_id"], slice_rows)
+    cycles = F.sum("high").cast("decimal(20,0)") * F.lit(2 ** 32).cast("decimal(10,0)") + F.sum("low")
+    return rows.groupBy("capture_id", "stack").agg(F.sum("n_zones").alias("n_zones"), cycles.try_cast("long").alias("self_tsc"))
