@@ -34,6 +34,7 @@ QUESTIONS = {
     "overlapping_children": lambda z, t, n: audits.overlapping_children(z, slice_rows=n),
     "recursion_report": lambda z, t, n: hierarchy.recursion_report(z, t, n),
     "flame_graph_folded": lambda z, t, n: hierarchy.flame_graph_folded(z, t, n),
+    "root_breakdown": lambda z, t, n: hierarchy.root_breakdown(z, t, n),
 }
 
 
