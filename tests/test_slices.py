@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from conftest import make_texts, make_zones
-from zonekit.operators import audits, hierarchy
+from zonekit.operators import audits, breakdown, hierarchy
 
 TEXTS = [(1, "a"), (2, "b"), (3, "a"), (4, "c")]
 
@@ -35,6 +35,7 @@ QUESTIONS = {
     "recursion_report": lambda z, t, n: hierarchy.recursion_report(z, t, n),
     "flame_graph_folded": lambda z, t, n: hierarchy.flame_graph_folded(z, t, n),
     "root_breakdown": lambda z, t, n: hierarchy.root_breakdown(z, t, n),
+    "call_edges": lambda z, t, n: breakdown.call_edges(z, t, n),
 }
 
 

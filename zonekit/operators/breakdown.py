@@ -2,47 +2,58 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonekit.functions import duration, total
 from zonekit.operators.clock import session_first_row
-from zonekit.operators.nesting import containment_pairs
-from zonekit.operators.profile import capture_elapsed, profile_from_rows, zone_profile, zone_rows
+from zonekit.operators.profile import sums_per_name, zone_profile, zone_rows
+from zonekit.operators.slices import SLICE_ROWS, Slice, by_slice, decoded
 from zonekit.operators.zones import distinct_zones, named
 
 TOP_SALTS = 1024  # first-stage groups per name for the top-k; bounds any one sort
 
 
-def call_edges(zones: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per (parent name, child name): pairs, distinct parents and child cycles."""
-    pairs = containment_pairs(zones, parent_columns=["fullname_id"], child_columns=["fullname_id"])
-    pairs = named(pairs, texts, id_column="parent_fullname_id", name="parent_name", how="left")
-    pairs = named(pairs, texts, id_column="child_fullname_id", name="child_name", how="left")
-    return pairs.groupBy("capture_id", "parent_name", "child_name").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.count_distinct("parent_zone_id").alias("n_parents"),
-        F.when(F.count("child_dur") == 0, F.lit(0)).otherwise(total("child_dur")).alias("child_tsc"))
+def call_edges(zones: DataFrame, texts: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Per (parent name, child name): pairs, distinct parents and child cycles.
+
+    Inside a slice one pair per parent and child name is marked; a parent that
+    touches several slices is counted by its id.
+    """
+    def visit(s: Slice) -> dict:
+        parent, child = (x[s.home[s.pairs[1]]] for x in s.pairs)
+        name, names = s.names("fullname_id")
+        cycles, known = s.durations
+        new_parent = np.zeros(len(parent), bool)
+        new_parent[np.unique(parent * (len(names) + 1) + name[child] + 1, return_index=True)[1]] = True
+        return {"parent_name": decoded(name[parent], names), "child_name": decoded(name[child], names),
+                "open_id": pa.array(s.ids[parent], mask=~s.open[parent]), "new_parent": new_parent,
+                "child_dur": pa.array(cycles[child], mask=~known[child])}
+    pairs = by_slice(zones, visit, "parent_name string, child_name string, open_id long, new_parent boolean, child_dur long",
+                     texts, ["fullname_id"], slice_rows)
+    names = ["capture_id", "parent_name", "child_name"]
+    parts = pairs.groupBy(*names, "open_id").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.count_if("new_parent").alias("n_parents"),
+        F.count("child_dur").alias("n_known"), F.sum(F.col("child_dur").cast("decimal(38,0)")).alias("child_tsc"))
+    return parts.groupBy(*names).agg(
+        F.sum("n_pairs").alias("n_pairs"),
+        F.sum(F.when(F.col("open_id").isNull(), F.col("n_parents")).otherwise(1)).alias("n_parents"),
+        F.when(F.sum("n_known") == 0, F.lit(0)).otherwise(F.sum("child_tsc").try_cast("long")).alias("child_tsc"))
 
 
 def thread_profile(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Total and self cycles per (thread, name)."""
-    rows = named(zone_rows(zones), texts)
-    return (rows.groupBy("capture_id", "thread_id", "name").agg(
-        F.count(F.lit(1)).alias("n_zones"),
-        total("dur").alias("total_tsc"),
-        total("child_tsc").alias("_child"))
-        .withColumn("self_tsc", F.try_subtract("total_tsc", "_child"))
-        .select("capture_id", "thread_id", "name", "n_zones", "total_tsc", "self_tsc"))
+    sums = sums_per_name(zone_rows(zones, texts).filter("name is not null"), ["thread_id", "name"])
+    return sums.select("capture_id", "thread_id", "name", "n_zones", F.col("total").alias("total_tsc"),
+                       F.try_subtract("total", "childsum").alias("self_tsc"))
 
 
 def file_self_time(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Self cycles per decoded source file (NULL file for unknown ids)."""
-    rows = named(zone_rows(zones, extra=["filename_id"]), texts, id_column="filename_id",
-                 name="file", how="left")
-    return rows.groupBy("capture_id", "file").agg(
-        F.count(F.lit(1)).alias("n_zones"),
-        total(F.try_subtract("dur", "child_tsc")).alias("self_tsc"))
+    sums = sums_per_name(zone_rows(zones, texts, "filename_id"), ["name"])
+    return sums.select("capture_id", F.col("name").alias("file"), "n_zones", F.try_subtract("total", "childsum").alias("self_tsc"))
 
 
 def zone_top_instances(zones: DataFrame, texts: DataFrame, k: int = 10) -> DataFrame:
@@ -124,4 +135,4 @@ def profile_by_build(zones: DataFrame, texts: DataFrame, session_info: DataFrame
 
 
 def zone_profile_by_depth(zones: DataFrame, texts: DataFrame) -> DataFrame:
-    return profile_from_rows(zone_rows(zones), texts, capture_elapsed(zones), by_depth=True)
+    return zone_profile(zones, texts, by_depth=True)

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonekit.functions import duration, share_of_span, total
-from zonekit.operators.nesting import NEST_COLUMNS, containment_pairs, with_child_totals
 from zonekit.operators.sizing import broadcast_if_small
+from zonekit.operators.slices import SLICE_ROWS, Slice, by_slice, decoded
 from zonekit.operators.zones import distinct_zones, named
 
 PROFILE_COLUMNS = ["capture_id", "rank", "excl", "incl", "num_inst", "name", "thread",
@@ -90,30 +92,53 @@ def zones_with_totals(zones: DataFrame) -> DataFrame:
         "capture_id", "zone_id", "fullname_id", "depth", "total_tsc", "depth_total_tsc")
 
 
-def zone_rows(zones: DataFrame, extra: Sequence[str] = ("fullname_id",)) -> DataFrame:
-    """Distinct zones with their child count and child time from containment."""
-    z = distinct_zones(zones, NEST_COLUMNS + list(extra))
-    pairs = containment_pairs(zones)
-    return with_child_totals(z, pairs).withColumn("dur", duration())
+def zone_rows(zones: DataFrame, texts: DataFrame, id_column: str = "fullname_id", by_depth: bool = False,
+              slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Zones with their name, duration, and the number and cycles of their children.
 
-
-def _profile_aggregates() -> list[Column]:
-    return [
-        total("dur").alias("total"),
-        total("child_tsc").alias("childsum"),
-        F.count_distinct("start_tsc").alias("num_inst"),
-        F.min("thread_id").alias("thread"),
-        F.sum(F.greatest(F.col("n_children"), F.lit(1))).alias("num_parts"),
-        F.min("depth").alias("min_depth"),
-        F.max("depth").alias("max_depth"),
-    ]
-
-
-def profile_from_rows(rows: DataFrame, texts: DataFrame, elapsed: DataFrame,
-                      by_depth: bool = False) -> DataFrame:
+    A zone that touches several slices has a row for each slice where children
+    of it start; these rows share its ``open_id``, and ``home`` marks the one
+    that stands for the zone itself.  ``new_start`` marks one zone per name (and
+    depth, if split) and start.
+    """
+    def visit(s: Slice) -> dict:
+        n_children, child_tsc = s.child_totals()
+        name, names = s.names(id_column)
+        order = np.lexsort((s.start, s.depth * by_depth, name, ~s.home))
+        differs = np.ones(len(s), bool)
+        differs[1:] = np.any([np.diff(k[order]) != 0 for k in (s.start, s.depth * by_depth, name)], axis=0)
+        new_start = np.zeros(len(s), bool)
+        new_start[order] = differs
+        cycles, known = s.durations
+        found = pa.table({
+            "name": decoded(name, names), "thread_id": s.thread, "depth": s.depth,
+            "dur": pa.array(cycles, mask=~(known & s.home)), "n_children": n_children, "child_tsc": child_tsc,
+            "home": s.home, "open_id": pa.array(s.ids, mask=~s.open), "new_start": new_start & s.home})
+        found = found.filter(pa.array(s.home | (n_children > 0)))
+        return dict(zip(found.column_names, found.columns))
+    return by_slice(zones, visit, "name string, thread_id long, depth long, dur long, n_children long, child_tsc long, "
+                    "home boolean, open_id long, new_start boolean", texts, [id_column], slice_rows)
+
+
+def sums_per_name(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Totals of :func:`zone_rows` per capture and ``keys``; sums that do not fit a BIGINT are NULL."""
+    def exact(cycles: str) -> Column:
+        return F.sum(F.col(cycles).cast("decimal(38,0)"))
+    childless = F.count(F.when(F.col("home") & (F.col("n_children") == 0), 1))
+    parts = rows.groupBy("capture_id", *keys, "open_id").agg(
+        exact("dur").alias("total"), exact("child_tsc").alias("childsum"), F.count_if("home").alias("n_zones"),
+        F.count_if("new_start").alias("num_inst"), F.min("thread_id").alias("thread"), F.sum("n_children").alias("n"),
+        childless.alias("childless"), F.min("depth").alias("least"), F.max("depth").alias("most"))
+    num_parts = F.when(F.col("open_id").isNull(), F.col("n") + F.col("childless")).otherwise(F.greatest("n", F.lit(1)))
+    return parts.groupBy("capture_id", *keys).agg(
+        *(F.sum(c).try_cast("long").alias(c) for c in ("total", "childsum")), F.sum("n_zones").alias("n_zones"),
+        F.sum("num_inst").alias("num_inst"), F.min("thread").alias("thread"), F.sum(num_parts).alias("num_parts"),
+        F.min("least").cast("int").alias("min_depth"), F.max("most").cast("int").alias("max_depth"))
+
+
+def profile_from_rows(rows: DataFrame, elapsed: DataFrame, by_depth: bool = False) -> DataFrame:
     """The self-time profile from per-zone rows (see :func:`zone_rows`)."""
-    keys = ["capture_id", "name"] + (["depth"] if by_depth else [])
-    groups = named(rows, texts).groupBy(*keys).agg(*_profile_aggregates())
+    groups = sums_per_name(rows.filter("name is not null"), ["name", "depth"] if by_depth else ["name"])
     prof = (groups.join(elapsed, "capture_id")
             .withColumn("excl", share_of_span(F.try_subtract("total", "childsum"),
                                               F.col("elapsed_tsc")))
@@ -132,16 +157,10 @@ def zone_profile(zones: DataFrame, texts: DataFrame, by_depth: bool = False) ->
     not unioned, and ``excl`` is not clamped.  ``by_depth`` splits each name by
     nesting level to untangle recursion.
     """
-    return profile_from_rows(zone_rows(zones), texts, capture_elapsed(zones), by_depth)
+    return profile_from_rows(zone_rows(zones, texts, by_depth=by_depth), capture_elapsed(zones), by_depth)
 
 
 def zone_stats(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Distinct starts, joined parent-child rows, a thread and the depth range per name."""
-    rows = named(zone_rows(zones), texts)
-    return rows.groupBy("capture_id", "name").agg(
-        F.count_distinct("start_tsc").alias("num_inst"),
-        F.sum(F.greatest(F.col("n_children"), F.lit(1))).alias("num_parts"),
-        F.min("thread_id").alias("thread"),
-        F.min("depth").alias("min_depth"),
-        F.max("depth").alias("max_depth"),
-    )
+    return sums_per_name(zone_rows(zones, texts).filter("name is not null"), ["name"]).select(
+        "capture_id", "name", "num_inst", "num_parts", "thread", "min_depth", "max_depth")
