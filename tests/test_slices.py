@@ -36,6 +36,7 @@ QUESTIONS = {
     "flame_graph_folded": lambda z, t, n: hierarchy.flame_graph_folded(z, t, n),
     "root_breakdown": lambda z, t, n: hierarchy.root_breakdown(z, t, n),
     "call_edges": lambda z, t, n: breakdown.call_edges(z, t, n),
+    "zone_ancestors": lambda z, t, n: hierarchy.zone_ancestors(z, n),
 }
 
 
