@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from conftest import make_texts, make_zones
-from zonekit.operators import audits, breakdown, hierarchy
+from zonekit.operators import audits, breakdown, hierarchy, profile
 
 TEXTS = [(1, "a"), (2, "b"), (3, "a"), (4, "c")]
 
@@ -37,6 +37,7 @@ QUESTIONS = {
     "root_breakdown": lambda z, t, n: hierarchy.root_breakdown(z, t, n),
     "call_edges": lambda z, t, n: breakdown.call_edges(z, t, n),
     "zone_ancestors": lambda z, t, n: hierarchy.zone_ancestors(z, n),
+    "zone_profile": lambda z, t, n: profile.sums_per_name(profile.zone_rows(z, t, slice_rows=n), ["name"]),
 }
 
 
