@@ -38,6 +38,7 @@ QUESTIONS = {
     "call_edges": lambda z, t, n: breakdown.call_edges(z, t, n),
     "zone_ancestors": lambda z, t, n: hierarchy.zone_ancestors(z, n),
     "zone_profile": lambda z, t, n: profile.sums_per_name(profile.zone_rows(z, t, slice_rows=n), ["name"]),
+    "zone_profile_by_depth": lambda z, t, n: profile.sums_per_name(profile.zone_rows(z, t, by_depth=True, slice_rows=n), ["name", "depth"]),
 }
 
 
