@@ -39,6 +39,7 @@ QUESTIONS = {
     "zone_ancestors": lambda z, t, n: hierarchy.zone_ancestors(z, n),
     "zone_profile": lambda z, t, n: profile.sums_per_name(profile.zone_rows(z, t, slice_rows=n), ["name"]),
     "zone_profile_by_depth": lambda z, t, n: profile.sums_per_name(profile.zone_rows(z, t, by_depth=True, slice_rows=n), ["name", "depth"]),
+    "thread_profile": lambda z, t, n: profile.sums_per_name(profile.zone_rows(z, t, slice_rows=n), ["thread_id", "name"]).drop("num_inst"),
     "orphan_zones": lambda z, t, n: audits.orphan_zones(z, n),
 }
 
