@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from conftest import make_texts, make_zones
-from zonekit.operators import audits, breakdown, hierarchy, profile
+from zonekit.operators import audits, breakdown, call_trees, hierarchy, profile
 
 TEXTS = [(1, "a"), (2, "b"), (3, "a"), (4, "c")]
 
@@ -53,3 +53,12 @@ def test_cuts_change_no_row_and_zones_are_shuffled_once(spark, question):
     assert whole and whole == cut
     plan = ask(zones, texts, 4)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("FlatMap") == 1 and "SortMergeJoin" not in plan
+
+
+def test_cuts_change_no_call_tree(spark):
+    """Trees of zones that are open at a cut are put together from several slices."""
+    rows = nested_rows(5)
+    again = [(1000 + i, thread, depth, name, start + 500, end and end + 500) for i, thread, depth, name, start, end in rows]
+    zones, texts = make_zones(spark, rows + again + rows[:9]), make_texts(spark, TEXTS + TEXTS[:1])
+    whole, cut = (Counter(map(tuple, call_trees.repeated_call_trees(zones, texts, n).collect())) for n in (10 ** 9, 4))
+    assert whole == cut and max(n_levels for _, _, _, n_levels, *_ in whole) == 5

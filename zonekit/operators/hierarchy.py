@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.operators.nesting import containment_pairs
-from zonekit.operators.slices import SLICE_ROWS, Slice, by_slice, decoded
+from zonekit.operators.slices import SLICE_ROWS, Slice, by_slice, decoded, sum_of_halves
 from zonekit.session import checkpoint_root, work_path
 
 
@@ -126,5 +126,5 @@ def flame_graph_folded(zones: DataFrame, texts: DataFrame, slice_rows: int = SLI
         return {"stack": pa.array([stacks[i][1:] for i in kept], pa.string()), "n_zones": n_zones[kept],
                 **{c: pa.array(sums[kept], mask=n_known[kept] == 0) for c, sums in (("high", high), ("low", low))}}
     rows = by_slice(zones, visit, "stack string, n_zones long, high long, low long", texts, ["fullname_id"], slice_rows)
-    cycles = F.sum("high").cast("decimal(20,0)") * F.lit(2 ** 32).cast("decimal(10,0)") + F.sum("low")
-    return rows.groupBy("capture_id", "stack").agg(F.sum("n_zones").alias("n_zones"), cycles.try_cast("long").alias("self_tsc"))
+    return rows.groupBy("capture_id", "stack").agg(
+        F.sum("n_zones").alias("n_zones"), sum_of_halves().try_cast("long").alias("self_tsc"))

@@ -192,6 +192,11 @@ def by_slice(zones: DataFrame, visit: Callable[[Slice], dict], schema: str, text
     return dealt.cogroup(dictionary).applyInArrow(lambda rows, names: visited(rows, names), schema)
 
 
+def sum_of_halves(high: str = "high", low: str = "low") -> Column:
+    """The exact sum of cycle counts that come as multiples of ``2 ** 32`` and the rest."""
+    return F.sum(high).cast("decimal(20,0)") * F.lit(2 ** 32).cast("decimal(10,0)") + F.sum(low)
+
+
 def decoded(numbers: np.ndarray, texts: pa.Array) -> pa.Array:
     """The texts for the numbers that :meth:`Slice.names` gives."""
     return texts.take(pa.array(numbers, pa.int64(), mask=numbers < 0))
