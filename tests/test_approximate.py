@@ -7,8 +7,11 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from zonekit.operators import approx
+from conftest import make_zones
+from zonekit.operators import approx, sizing
+from zonekit.operators.zones import distinct_zones
 from zonekit.plans import store
 from zonekit.tables import read_table
 
@@ -93,3 +96,11 @@ def test_corpus_percentiles_use_each_capture_rate(spark, folder):
 
 def test_percentile_accuracy_constant_is_tight_enough():
     assert 1 / approx.PERCENTILE_ACCURACY < 0.01
+
+
+def test_more_zones_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    zones = make_zones(spark, [(i, 1, 0, 1, i, i + 1) for i in range(300)])
+    per_task = distinct_zones(zones, ["fullname_id"]).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.count(F.lit(1)), F.sum("count")).first()[1] == 300
+    assert per_task.agg(F.max("count")).first()[0] < 40

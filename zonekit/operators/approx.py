@@ -10,7 +10,7 @@ near 0.4%, far inside the stated 5%.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonekit.functions import duration
@@ -68,7 +68,6 @@ def approx_heavy_names(zones: DataFrame, texts: DataFrame, share: float = HEAVY_
     """
     z = named(distinct_zones(zones, ["fullname_id"]), texts)
     counts = z.groupBy("capture_id", "name").agg(F.count(F.lit(1)).alias("est_count"))
-    totals = counts.groupBy("capture_id").agg(F.sum("est_count").alias("_n"))
-    return (counts.join(totals, "capture_id")
+    return (counts.withColumn("_n", F.sum("est_count").over(Window.partitionBy("capture_id")))
             .filter(F.col("est_count") >= F.lit(share) * F.col("_n"))
             .select("capture_id", "name", "est_count"))

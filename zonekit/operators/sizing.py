@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from zonekit.session import checkpoint_root
 
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+ROWS_PER_TASK = 2 ** 17
 
 
 def _row_bytes(df: DataFrame) -> int:
@@ -47,3 +48,8 @@ def broadcast_if_bytes_small(df: DataFrame, text_columns: list[str],
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
     total = (row["b"] or 0) + 32 * row["n"]
     return F.broadcast(df) if total <= max_bytes else df
+
+
+def tasks_for(df: DataFrame) -> int:
+    """Over how many tasks to deal the rows of ``df``, so that what one task holds does not grow with the table."""
+    return max(1, -(-df.count() // ROWS_PER_TASK))

@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.functions import duration
-from zonekit.operators.sizing import broadcast_if_bytes_small
+from zonekit.operators.sizing import broadcast_if_bytes_small, tasks_for
 
 ZONE_KEY = ["capture_id", "zone_id"]
 
 
-def distinct_zones(zones: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_zones(zones: DataFrame, columns: Sequence[str] | None = None, at_most: DataFrame | None = None) -> DataFrame:
     """One row per ``(capture_id, zone_id)``, optionally keeping only ``columns``.
 
     Copies of a zone are identical rows, so a full-row ``distinct`` after
@@ -33,9 +33,14 @@ def distinct_zones(zones: DataFrame, columns: Sequence[str] | None = None) -> Da
     means later column pruning cannot change this subtree, so when several
     branches of a plan read the same zones Spark reuses one shuffle, and the
     result is partitioned by ``(capture_id, zone_id)`` for joins on the zone.
+
+    A task holds all its zones while it looks for copies, so their number is
+    bounded by making more tasks for more zones.  ``at_most`` is a table with no
+    fewer rows, to be counted instead where counting ``zones`` would be work.
     """
+    tasks = max(zones.sparkSession.sparkContext.defaultParallelism, tasks_for(zones if at_most is None else at_most))
     keep = list(dict.fromkeys(ZONE_KEY + list(columns if columns is not None else zones.columns)))
-    return zones.select(*keep).repartition(*ZONE_KEY).distinct()
+    return zones.select(*keep).repartition(tasks, *ZONE_KEY).distinct()
 
 
 def distinct_texts(texts: DataFrame) -> DataFrame:
@@ -103,7 +108,7 @@ def zone_filter(zones: DataFrame, texts: DataFrame, predicate: Column | str) ->
     cond = F.expr(predicate) if isinstance(predicate, str) else predicate
     matching = named(zones.select(*cols), texts, how="left").filter(cond)
     return distinct_zones(matching, ["capture_id", "zone_id", "name", "thread_id", "depth",
-                                     "start_tsc", "end_tsc"])
+                                     "start_tsc", "end_tsc"], at_most=zones)
 
 
 def name_starts_with(prefix: str, column: str = "name") -> Column:
