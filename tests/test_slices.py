@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from conftest import make_texts, make_zones
-from zonekit.operators import audits, breakdown, call_trees, hierarchy, profile
+from zonekit.operators import audits, breakdown, call_trees, frames, hierarchy, profile
 
 TEXTS = [(1, "a"), (2, "b"), (3, "a"), (4, "c")]
 
@@ -62,3 +62,13 @@ def test_cuts_change_no_call_tree(spark):
     zones, texts = make_zones(spark, rows + again + rows[:9]), make_texts(spark, TEXTS + TEXTS[:1])
     whole, cut = (Counter(map(tuple, call_trees.repeated_call_trees(zones, texts, n).collect())) for n in (10 ** 9, 4))
     assert whole == cut and max(n_levels for _, _, _, n_levels, *_ in whole) == 5
+
+
+def test_cuts_change_no_slow_frame_and_nesting_is_found_once(spark):
+    rows = nested_rows(5) + [(900, 1, 0, 1, 400, 900), (901, 1, 1, 2, 450, 700), (902, 1, 1, 4, 700, 800), (903, 1, 0, 3, 1000, 1010)]
+    zones, texts = make_zones(spark, rows + rows[:9]), make_texts(spark, TEXTS + TEXTS[:1])
+    whole, cut = (frames.slow_frame_causes(zones, texts, n) for n in (10 ** 9, 4))
+    found = Counter(map(tuple, whole.collect()))
+    assert found and found == Counter(map(tuple, cut.collect()))
+    plan = cut._jdf.queryExecution().sparkPlan().toString()
+    assert "FlatMap" not in plan and "SortMergeJoin" not in plan

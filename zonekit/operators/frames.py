@@ -7,12 +7,14 @@ instead of dividing by the group's size, both sides are multiplied by it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonekit.functions import duration
-from zonekit.operators.hierarchy import root_breakdown
-from zonekit.operators.zones import distinct_zones, named
+from zonekit.operators.hierarchy import sums_below_top
+from zonekit.operators.sizing import broadcast_if_small
+from zonekit.operators.slices import SLICE_ROWS, Slice, by_slice, decoded, sum_of_halves
+from zonekit.session import work_path
 
 GROUP = ["capture_id", "frame_name", "has_name"]
 
@@ -26,25 +28,44 @@ def _mean_excess(scaled: Column, size: Column) -> Column:
     return ((scaled - scaled % size) / size).try_cast("long")
 
 
-def slow_frame_causes(zones: DataFrame, texts: DataFrame) -> DataFrame:
+def _parts(zones: DataFrame, texts: DataFrame, slice_rows: int) -> DataFrame:
+    """Self cycles per frame and name beneath it, each row with its frame's name and duration."""
+    def visit(s: Slice) -> dict:
+        root, number, names, sums = sums_below_top(s, s.closed & (s.end >= s.start))
+        cycles, known = s.durations
+        own, _ = s.names("fullname_id")
+        return {"root_zone_id": s.ids[root], "duration_tsc": pa.array(cycles[root], mask=~known[root]),
+                "frame": decoded(own[root], names), "cause": decoded(number, names), "high": sums["high"], "low": sums["low"]}
+    rows = by_slice(zones, visit, "root_zone_id long, duration_tsc long, frame string, cause string, high long, low long",
+                    texts, ["fullname_id"], slice_rows)
+    return rows.groupBy("capture_id", "root_zone_id", "duration_tsc", "frame", "cause").agg(
+        F.coalesce(sum_of_halves().try_cast("long"), F.lit(0)).alias("self_tsc"))
+
+
+def slow_frame_causes(zones: DataFrame, texts: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per frame above its group's mean duration: the excess, and the name beneath it with the largest one.
 
     Frames are depth-0 zones that are not reversed; those without a text form a
     group too.  Names are weighed by their self cycles in the frame; a name that
     a frame lacks counts as 0 there.  ``cause`` is NULL for zones without a text.
+
+    The rows per frame and name are written once, to the shared checkpoint
+    folder, as both the means and the frames that exceed them need them.
     """
-    frames = named(distinct_zones(zones, ["depth", "start_tsc", "end_tsc", "fullname_id"]).filter("depth = 0 and end_tsc >= start_tsc"),
-                   texts, how="left").select(
-        "capture_id", F.col("zone_id").alias("root_zone_id"), F.coalesce("name", F.lit("")).alias("frame_name"),
-        F.col("name").isNotNull().alias("has_name"), duration().alias("duration_tsc"))
-    groups = frames.groupBy(*GROUP).agg(_exact(F.count(F.lit(1))).alias("n"), F.sum(_exact("duration_tsc")).alias("group_tsc"))
-    # Rows per frame and name; n_zones plays no part.
-    parts = root_breakdown(zones, texts).join(frames, ["capture_id", "root_zone_id"]).select(
-        *GROUP, "root_zone_id", "duration_tsc", F.coalesce("name", F.lit("")).alias("cause_name"),
-        F.col("name").isNull().alias("unnamed"), _exact(F.coalesce("self_tsc", F.lit(0))).alias("self_tsc"))
-    usual = parts.groupBy(*GROUP, "cause_name", "unnamed").agg(F.sum("self_tsc").alias("name_tsc"))
-    slow = (parts.join(groups, GROUP).filter(_exact("duration_tsc") * F.col("n") > F.col("group_tsc"))
-            .join(usual, [*GROUP, "cause_name", "unnamed"]))
+    path = work_path(zones.sparkSession, "frame-parts")
+    _parts(zones, texts, slice_rows).write.parquet(path)
+    parts = zones.sparkSession.read.parquet(path).select(
+        "capture_id", F.coalesce("frame", F.lit("")).alias("frame_name"), F.col("frame").isNotNull().alias("has_name"),
+        "root_zone_id", "duration_tsc", F.coalesce("cause", F.lit("")).alias("cause_name"), F.col("cause").isNull().alias("unnamed"),
+        _exact("self_tsc").alias("self_tsc"), F.col("frame").eqNullSafe(F.col("cause")).alias("own"))
+    # Every frame has one row for its own name, which stands for the frame.
+    group = Window.partitionBy(*GROUP)
+    usual = broadcast_if_small(
+        parts.groupBy(*GROUP, "cause_name", "unnamed").agg(
+            F.sum("self_tsc").alias("name_tsc"), F.count_if("own").alias("n"), F.sum(F.when(F.col("own"), _exact("duration_tsc"))).alias("own_tsc"))
+        .select(*GROUP, "cause_name", "unnamed", "name_tsc", _exact(F.sum("n").over(group)).alias("n"),
+                _exact(F.sum("own_tsc").over(group)).alias("group_tsc")))
+    slow = parts.join(usual, [*GROUP, "cause_name", "unnamed"]).filter(_exact("duration_tsc") * F.col("n") > F.col("group_tsc"))
     scaled = F.col("self_tsc") * F.col("n") - F.col("name_tsc")
     worst = slow.groupBy(*GROUP, "root_zone_id", "duration_tsc", "n", "group_tsc").agg(
         F.min(F.struct((-scaled).alias("less"), "unnamed", "cause_name")).alias("worst"))

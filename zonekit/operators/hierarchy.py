@@ -63,18 +63,36 @@ def zone_ancestors(zones: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     return by_slice(zones, visit, "zone_id long, ancestor_zone_id long, distance int", slice_rows=slice_rows)
 
 
+def sums_below_top(s: Slice, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array, dict]:
+    """What a slice adds per ``wanted`` top-level zone and name beneath it.
+
+    Gives the places of the top-level zones, the numbers of the names and their
+    texts (see :meth:`Slice.names`), and the zone counts and self cycles.
+    """
+    top = np.flatnonzero((s.depth == 0) & wanted)
+    is_top = np.zeros(len(s), bool)
+    is_top[top] = True
+    found = [(top, top)] + [(zone[is_top[above]], above[is_top[above]]) for _, zone, above in s.ancestors()]
+    zone, root = (np.concatenate(x) for x in zip(*found))
+    name, names = s.names("fullname_id")
+    kinds, which = np.unique(root * (len(names) + 1) + name[zone] + 1, return_inverse=True)
+    self_tsc = s.self_cycles()
+    cycles, known = self_tsc.fill_null(0).to_numpy(), np.asarray(self_tsc.is_valid())
+    n_zones, n_known, high, low = np.zeros((4, len(kinds)), np.int64)
+    for sums, values in ((n_zones, s.home), (n_known, known), (high, cycles >> 32), (low, cycles & 0xFFFFFFFF)):
+        np.add.at(sums, which, values[zone].astype(np.int64))
+    return kinds // (len(names) + 1), kinds % (len(names) + 1) - 1, names, {
+        "n_zones": n_zones, **{c: pa.array(sums, mask=n_known == 0) for c, sums in (("high", high), ("low", low))}}
+
+
 def root_breakdown(zones: DataFrame, texts: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per top-level zone and name beneath it: zone count and self cycles."""
     def visit(s: Slice) -> dict:
-        top = np.flatnonzero(s.depth == 0)
-        found = [(top, top)] + [(zone[s.depth[above] == 0], above[s.depth[above] == 0]) for _, zone, above in s.ancestors()]
-        zone, root = (np.concatenate(x) for x in zip(*found))
-        name, names = s.names("fullname_id")
-        return {"root_zone_id": s.ids[root], "name": decoded(name[zone], names), "home": s.home[zone],
-                "self_tsc": s.self_cycles().take(pa.array(zone))}
-    rows = by_slice(zones, visit, "root_zone_id long, name string, home boolean, self_tsc long", texts, ["fullname_id"], slice_rows)
+        root, number, names, sums = sums_below_top(s, np.ones(len(s), bool))
+        return {"root_zone_id": s.ids[root], "name": decoded(number, names), **sums}
+    rows = by_slice(zones, visit, "root_zone_id long, name string, n_zones long, high long, low long", texts, ["fullname_id"], slice_rows)
     return rows.groupBy("capture_id", "root_zone_id", "name").agg(
-        F.count_if("home").alias("n_zones"), F.sum(F.col("self_tsc").cast("decimal(38,0)")).try_cast("long").alias("self_tsc"))
+        F.sum("n_zones").alias("n_zones"), sum_of_halves().try_cast("long").alias("self_tsc"))
 
 
 def recursion_report(zones: DataFrame, texts: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
