@@ -13,7 +13,7 @@ from conftest import make_zones
 from zonekit.operators import profile
 from zonekit.plans import corpus
 from zonekit.streaming import jobs
-from zonekit.tables import ZONES, read_captures, read_latest, read_table, write_version
+from zonekit.tables import ZONES, append_new, read_appended, read_captures, read_latest, read_table, write_version
 
 
 @pytest.fixture(scope="module")
@@ -165,6 +165,24 @@ def test_ingest_stream_writes_late_repeats_once(spark, folder, tmp_path):
         {r["capture_id"]: r["count"] for r in expected.collect()}
 
 
+def test_appending_again_adds_only_what_is_missing(spark, tmp_path):
+    path, keys = str(tmp_path / "zones"), corpus.INGEST_KEYS["zones"]
+
+    def kept():
+        return sorted((r.capture_id or "", r.zone_id or 0, r.end_tsc) for r in read_appended(spark, path, ZONES).collect())
+
+    first = make_zones(spark, [(1, 1, 0, 1, 0, 5), (None, 1, 0, 1, 6, 9)], "a")
+    append_new(first.union(first), path, keys)
+    append_new(first.union(make_zones(spark, [(1, 1, 0, 1, 0, 7)], None)), path, keys)
+    every = [("", 1, 7), ("a", 0, 9), ("a", 1, 5)]
+    assert kept() == every
+    os.remove(f"{path}/version=2/_SUCCESS")  # as if the job had stopped while writing
+    assert kept() == every[1:]
+    for _ in range(2):
+        append_new(first.union(make_zones(spark, [(1, 1, 0, 1, 0, 7)], None)), path, keys)
+        assert kept() == every
+
+
 def test_stream_state_is_kept_on_disk(spark):
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key, "")

@@ -5,9 +5,9 @@ arrive), keeps its progress and any operator state under a checkpoint
 folder, and writes idempotently, so a stopped job restarted on the same
 checkpoint neither loses nor repeats rows:
 
-* exact de-duplication across batches uses streaming ``dropDuplicates``
-  (keys held in the state store; RocksDB when configured);
-* appends go through the file sink, which commits each batch exactly once;
+* appends write only rows whose key the table lacks, so rows repeated by the
+  input or by a replayed batch are written once.  The table itself tells which
+  keys were seen, and only those of the captures in a batch are read;
 * table updates run in ``foreachBatch`` and are written so that replaying a
   batch gives the same table: replaced rows, recomputed captures, per-batch
   delta partitions keyed by batch id, or an idempotent (minimum) merge.  A
@@ -34,8 +34,9 @@ from zonekit.tables import (
     NAME_TOTALS,
     SCHEMAS,
     ZONE_PROFILE,
+    append_new,
     check_schema,
-    read_by_capture,
+    read_appended,
     read_captures,
     read_latest,
     replace_captures,
@@ -62,7 +63,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep stream state on disk unless the session chose a provider; an unset choice may read as empty."""
+    """Keep the state of the streams given to a job on disk unless the session chose a provider; an unset choice may read as empty."""
     key = "spark.sql.streaming.stateStore.providerClass"
     chosen = spark.conf.get(key, "")
     if not chosen or chosen.endswith("HDFSBackedStateStoreProvider"):
@@ -155,28 +156,23 @@ def requests_daily_stream(spark: SparkSession, manifest: DataFrame, out: str) ->
 def capture_ingest_stream(spark: SparkSession, streams: dict[str, DataFrame], out: str) -> DataFrame:
     """Append the four capture tables to ``out/<table>`` partitioned by capture.
 
-    Rows are de-duplicated on their key in state, so a repeat arriving in a
-    later batch than its first copy is not written again; the file sink
-    commits each batch exactly once.  Returns rows written per capture and
-    table.
+    A row is written only if the table lacks its key, so neither a repeat
+    arriving in a later batch than its first copy nor a replayed batch is
+    written again.  Read the tables with ``tables.read_appended``.  Returns
+    rows written per capture and table.
     """
     _use_rocksdb(spark)
-    parts = []
+    result = spark.createDataFrame([], "capture_id string, table_name string, rows_written bigint")
     for table, stream in streams.items():
         target = f"{out}/{table}"
-        deduped = stream.dropDuplicates(INGEST_KEYS[table])
-        writer = (deduped.writeStream.format("parquet").partitionBy("capture_id")
-                  .option("path", target).outputMode("append"))
-        _run(writer, f"{out}/checkpoints/{table}")
-        if path_exists(spark, target):
-            parts.append(read_by_capture(spark, target).groupBy(F.col("capture_id").cast("string").alias("capture_id"))
-                         .agg(F.count(F.lit(1)).alias("rows_written"))
-                         .select("capture_id", F.lit(table).alias("table_name"), "rows_written"))
-    if not parts:
-        return spark.createDataFrame([], "capture_id string, table_name string, rows_written bigint")
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+
+        def apply(batch: DataFrame, batch_id: int, target: str = target, keys: list[str] = INGEST_KEYS[table]) -> None:
+            append_new(batch, target, keys)
+
+        _run(stream.writeStream.foreachBatch(apply), f"{out}/checkpoints/{table}")
+        result = result.unionByName(
+            read_appended(spark, target, stream.schema).groupBy("capture_id").agg(F.count(F.lit(1)).alias("rows_written"))
+            .select("capture_id", F.lit(table).alias("table_name"), "rows_written"))
     return result
 
 

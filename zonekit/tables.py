@@ -9,12 +9,14 @@ pushdown reach the scan.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonekit.operators.sizing import broadcast_if_small
+from zonekit.operators.sizing import broadcast_if_small, tasks_for
 from zonekit.session import folder_names, path_exists
 
 ZONES = T.StructType([
@@ -201,6 +203,32 @@ def replace_captures(df: DataFrame, path: str) -> None:
     df.write.partitionBy("capture_id").parquet(next_version(df.sparkSession, path))
 
 
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table kept by :func:`append_new`: the rows of every append that was written to the end."""
+    done = [n for n in _versions(spark, path) if _complete(spark, path, n)]
+    if not done:
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField("version", T.LongType())])
+    return spark.read.schema(stored).parquet(path).filter(F.col("version").isin(done)).select(*schema.names)
+
+
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append to the table at ``path`` the rows whose key it lacks, one per key; copies are identical.
+
+    Earlier rows are only read for the captures that ``df`` holds, and never
+    rewritten.  Appending the same rows again adds nothing, also after a job
+    that stopped half-way.
+    """
+    spark, tasks = df.sparkSession, tasks_for(df)
+    if any(_complete(spark, path, n) for n in _versions(spark, path)):
+        captures = broadcast_if_small(df.select(F.col("capture_id").alias("_capture")).distinct())
+        known = (read_appended(spark, path, df.schema).join(captures, F.col("capture_id").eqNullSafe(F.col("_capture")), "left_semi")
+                 .select(*(F.col(k).alias(f"_{k}") for k in keys)))
+        df = df.join(known, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys)), "left_anti")
+    (df.repartitionByRange(tasks, *keys).dropDuplicates(keys).write.partitionBy("capture_id")
+     .parquet(next_version(spark, path)))
+
+
 def check_schema(df: DataFrame, expected: T.StructType, table: str) -> DataFrame:
     """Fail unless ``df`` has exactly the expected column names and types."""
     have = [(f.name, f.dataType) for f in df.schema.fields]
