@@ -165,6 +165,13 @@ def test_ingest_stream_writes_late_repeats_once(spark, folder, tmp_path):
         {r["capture_id"]: r["count"] for r in expected.collect()}
 
 
+def test_streams_hold_no_seen_rows_in_state(spark, folder, tmp_path):
+    out = str(tmp_path / "streams")
+    jobs.zone_totals_stream(spark, jobs.stream_table(spark, folder, "zones"), read_table(spark, folder, "zone_texts"), f"{out}/totals")
+    jobs.capture_ingest_stream(spark, {"zones": jobs.stream_table(spark, folder, "zones")}, f"{out}/ingest")
+    assert not [d for d, _, _ in os.walk(out) if os.path.basename(d) == "state"]
+
+
 def test_appending_again_adds_only_what_is_missing(spark, tmp_path):
     path, keys = str(tmp_path / "zones"), corpus.INGEST_KEYS["zones"]
 

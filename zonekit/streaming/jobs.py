@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from zonekit.functions import duration, total
 from zonekit.operators.profile import zone_profile
 from zonekit.operators.sizing import broadcast_if_small
-from zonekit.operators.zones import distinct_texts
+from zonekit.operators.zones import named
 from zonekit.plans.corpus import INGEST_KEYS
 from zonekit.session import path_exists
 from zonekit.sources.store import file_status
@@ -78,30 +78,22 @@ def _run(writer, checkpoint: str) -> None:
 def zone_totals_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame, out: str) -> DataFrame:
     """Running cycles per (capture, name) while zones stream in.
 
-    Zones are de-duplicated in state, joined with the fixed dictionary, and
-    summed per name in state.  In update mode each batch carries the new
-    totals of the names it changed; they replace those rows of the totals
-    table at ``out/totals`` (only the touched captures are rewritten), so a
-    replayed batch writes the same values again.
+    Each batch appends the zones not seen before to ``out/zones``.  Then the
+    totals of the captures it touched are summed from their zones there and
+    replaced in ``out/totals``, so a replayed batch writes the same values again.
     """
     _use_rocksdb(spark)
-    totals_path = f"{out}/totals"
-    names = distinct_texts(texts).select("capture_id", F.col("id").alias("fullname_id"),
-                                         F.col("content").alias("fullname"))
-    named = (zones.select("capture_id", "zone_id", "fullname_id", "start_tsc", "end_tsc")
-             .dropDuplicates(["capture_id", "zone_id"])
-             .join(names, ["capture_id", "fullname_id"]))
-    delta = named.groupBy("capture_id", "fullname").agg(total(duration()).alias("time"))
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()  # used several times below, but its state may advance only once
-        touched = changed.select("capture_id").distinct()
-        keep = (read_captures(spark, totals_path, NAME_TOTALS).join(touched, "capture_id", "left_semi")
-                .join(changed.select("capture_id", "fullname"), ["capture_id", "fullname"], "left_anti"))
-        replace_captures(changed.unionByName(keep), totals_path)
-        changed.unpersist()
-
-    _run(delta.writeStream.outputMode("update").foreachBatch(apply), f"{out}/checkpoint")
+    zones_path, totals_path = f"{out}/zones", f"{out}/totals"
+    zones = zones.select("capture_id", "zone_id", "fullname_id", "start_tsc", "end_tsc")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        append_new(batch, zones_path, INGEST_KEYS["zones"])
+        touched = broadcast_if_small(batch.select("capture_id").distinct())
+        current = read_appended(spark, zones_path, zones.schema).join(touched, "capture_id", "left_semi")
+        replace_captures(named(current, texts, name="fullname").groupBy("capture_id", "fullname")
+                         .agg(total(duration()).alias("time")), totals_path)
+
+    _run(zones.writeStream.foreachBatch(apply), f"{out}/checkpoint")
     return read_captures(spark, totals_path, NAME_TOTALS)
 
 
