@@ -6,9 +6,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import make_texts, make_zones
-from zonekit.operators import audits, breakdown, call_trees, frames, hierarchy, profile
+from zonekit.operators import audits, breakdown, call_trees, frames, hierarchy, profile, sizing
 
 TEXTS = [(1, "a"), (2, "b"), (3, "a"), (4, "c")]
 
@@ -72,3 +73,12 @@ def test_cuts_change_no_slow_frame_and_nesting_is_found_once(spark):
     assert found and found == Counter(map(tuple, cut.collect()))
     plan = cut._jdf.queryExecution().sparkPlan().toString()
     assert "FlatMap" not in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("ask", [lambda z, t: profile.zone_rows(z, t, slice_rows=4), lambda z, t: hierarchy.flame_graph_folded(z, t, 4)])
+def test_more_zones_make_more_tasks_for_slices_and_stacks(spark, monkeypatch, ask):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    zones = make_zones(spark, [(i, 1, 0, i, 2 * i, 2 * i + 1) for i in range(300)])
+    found = ask(zones, make_texts(spark, [(i, f"name {i}") for i in range(300)]))
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 and max(per_task) < 60

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.operators.nesting import containment_pairs
+from zonekit.operators.sizing import shuffle_tasks
 from zonekit.operators.slices import SLICE_ROWS, Slice, by_slice, decoded, sum_of_halves
 from zonekit.session import checkpoint_root, work_path
 
@@ -122,7 +123,8 @@ def flame_graph_folded(zones: DataFrame, texts: DataFrame, slice_rows: int = SLI
     Each zone's stack parent is its containing zone with the smallest id; a
     zone without one starts its own stack.  Unknown names print as ``?``.
     Zones are summed per stack within their slice, so a stack's text is built
-    and shuffled once per slice that has it.
+    and shuffled once per slice that has it.  More zones make more tasks for
+    the stacks, whose texts may take more room than the zones.
     """
     def visit(s: Slice) -> dict:
         name, names = s.names("fullname_id")
@@ -144,5 +146,5 @@ def flame_graph_folded(zones: DataFrame, texts: DataFrame, slice_rows: int = SLI
         return {"stack": pa.array([stacks[i][1:] for i in kept], pa.string()), "n_zones": n_zones[kept],
                 **{c: pa.array(sums[kept], mask=n_known[kept] == 0) for c, sums in (("high", high), ("low", low))}}
     rows = by_slice(zones, visit, "stack string, n_zones long, high long, low long", texts, ["fullname_id"], slice_rows)
-    return rows.groupBy("capture_id", "stack").agg(
+    return rows.repartition(shuffle_tasks(zones), "capture_id", "stack").groupBy("capture_id", "stack").agg(
         F.sum("n_zones").alias("n_zones"), sum_of_halves().try_cast("long").alias("self_tsc"))

@@ -53,3 +53,8 @@ def broadcast_if_bytes_small(df: DataFrame, text_columns: list[str],
 def tasks_for(df: DataFrame) -> int:
     """Over how many tasks to deal the rows of ``df``, so that what one task holds does not grow with the table."""
     return max(1, -(-df.count() // ROWS_PER_TASK))
+
+
+def shuffle_tasks(df: DataFrame) -> int:
+    """:func:`tasks_for`, but no fewer than can run at once."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, tasks_for(df))

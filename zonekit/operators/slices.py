@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.operators.nesting import CLASS_BITS, NEST_COLUMNS
+from zonekit.operators.sizing import shuffle_tasks
 from zonekit.session import ship_package
 
 SLICE_ROWS = 65536
@@ -170,13 +171,15 @@ def by_slice(zones: DataFrame, visit: Callable[[Slice], dict], schema: str, text
     """What ``visit`` makes of every slice: columns of ``schema``, to which ``capture_id`` is added.
 
     Zones may come repeated.  With ``texts`` a slice can decode the ids in ``columns``.
+    A task sorts all its slices at once, so more zones make more tasks, not larger ones.
     """
     ship_package(zones.sparkSession)
-    cuts = _cuts(zones, slice_rows)
+    cuts, tasks = _cuts(zones, slice_rows), shuffle_tasks(zones)
     until = F.when(F.col("end_tsc") > F.col("start_tsc"), _slice_of("end_tsc"))
     dealt = (zones.select(*dict.fromkeys([*NEST_COLUMNS, *columns])).join(cuts, "capture_id", "left")
              .withColumn("first", _slice_of("start_tsc")).withColumn("last", F.coalesce(until, "first")).drop("cuts", "steps")
-             .withColumn("slice", F.explode(F.sequence("first", "last"))).groupBy("capture_id", "slice"))
+             .withColumn("slice", F.explode(F.sequence("first", "last")))
+             .repartition(tasks, "capture_id", "slice").groupBy("capture_id", "slice"))
     schema = f"capture_id string, {schema}"
 
     def visited(rows: pa.Table, names: pa.Table | None = None) -> pa.Table:
@@ -188,7 +191,7 @@ def by_slice(zones: DataFrame, visit: Callable[[Slice], dict], schema: str, text
         return dealt.applyInArrow(lambda rows: visited(rows), schema)
     dictionary = (texts.select("capture_id", "id", "content").join(cuts, "capture_id", "left")
                   .withColumn("slice", F.explode(F.sequence(F.lit(0), F.coalesce(F.array_size("cuts"), F.lit(0)))))
-                  .drop("cuts", "steps").groupBy("capture_id", "slice"))
+                  .drop("cuts", "steps").repartition(tasks, "capture_id", "slice").groupBy("capture_id", "slice"))
     return dealt.cogroup(dictionary).applyInArrow(lambda rows, names: visited(rows, names), schema)
 
 

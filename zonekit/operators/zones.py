@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.functions import duration
-from zonekit.operators.sizing import broadcast_if_bytes_small, tasks_for
+from zonekit.operators.sizing import broadcast_if_bytes_small, shuffle_tasks
 
 ZONE_KEY = ["capture_id", "zone_id"]
 
@@ -38,7 +38,7 @@ def distinct_zones(zones: DataFrame, columns: Sequence[str] | None = None, at_mo
     bounded by making more tasks for more zones.  ``at_most`` is a table with no
     fewer rows, to be counted instead where counting ``zones`` would be work.
     """
-    tasks = max(zones.sparkSession.sparkContext.defaultParallelism, tasks_for(zones if at_most is None else at_most))
+    tasks = shuffle_tasks(zones if at_most is None else at_most)
     keep = list(dict.fromkeys(ZONE_KEY + list(columns if columns is not None else zones.columns)))
     return zones.select(*keep).repartition(tasks, *ZONE_KEY).distinct()
 
