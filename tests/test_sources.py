@@ -192,6 +192,14 @@ def test_exported_reports_and_dumps_are_one_file_per_capture(spark, data_root, t
             assert open(f, "rb").read().startswith(b"tick,tsc\r\n")
 
 
+def test_report_lines_find_the_profile_once(spark, hand):
+    from zonekit.operators import profile
+
+    lines = export.profile_lines(profile.zone_profile(hand[0], hand[1]))
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4, 5]
+    assert lines._jdf.queryExecution().sparkPlan().toString().count("FlatMap") == 1
+
+
 def test_csv_reports_become_typed_tables(spark, tmp_path):
     lines = spark.createDataFrame([("/r/a", 1, "n,text,N"), ("/r/a", 2, "1,x,0.5"), ("/r/a", 3, "2"), ("/r/b", 1, "only")],
                                   "path string, line_no long, line string")

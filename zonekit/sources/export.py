@@ -33,14 +33,15 @@ def csv_line(columns: Sequence[Column]) -> Column:
 
 def report_lines(report: DataFrame, columns: Sequence[str], rank: str = "rank",
                  header: Sequence[str] | None = None) -> DataFrame:
-    """Header line 1, then one line per report row in ``rank`` order."""
+    """Header line 1, then one line per report row in ``rank`` order.
+
+    Ranks count from 1 in each capture; the row ranked first brings the header
+    along, so the report is computed once.
+    """
     labels = list(header) if header is not None else list(columns)
-    head = report.select("capture_id").distinct().select(
-        "capture_id", F.lit(1).cast("long").alias("line_no"),
-        F.lit(",".join(labels)).alias("line"))
-    body = report.select("capture_id", (F.col(rank) + 1).cast("long").alias("line_no"),
-                         csv_line([F.col(c) for c in columns]).alias("line"))
-    return head.unionByName(body)
+    head = F.struct(F.lit(1).cast("long").alias("line_no"), F.lit(",".join(labels)).alias("line"))
+    row = F.struct((F.col(rank) + 1).cast("long").alias("line_no"), csv_line([F.col(c) for c in columns]).alias("line"))
+    return report.select("capture_id", F.inline(F.when(F.col(rank) == 1, F.array(head, row)).otherwise(F.array(row))))
 
 
 def write_lines_per_capture(lines: DataFrame, out: str) -> None:
