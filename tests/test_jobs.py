@@ -9,8 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_zones
-from zonekit.operators import profile
+from conftest import make_texts, make_zones
+from zonekit.operators import profile, sizing
 from zonekit.plans import corpus
 from zonekit.streaming import jobs
 from zonekit.tables import ZONES, append_new, read_appended, read_captures, read_latest, read_table, write_version
@@ -152,6 +152,15 @@ def test_profile_stream_matches_batch_after_restart(spark, folder, tmp_path):
     assert bag(got) == bag(expected, got.columns)
 
 
+def test_more_streamed_zones_are_written_by_more_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    make_zones(spark, [(i, 1, 0, 1, 2 * i, 2 * i + 1) for i in range(100)]).write.parquet(str(tmp_path / "zones.parquet"))
+    out = tmp_path / "stream"
+    got = jobs.zone_profile_stream(spark, jobs.stream_table(spark, str(tmp_path), "zones"), make_texts(spark, [(1, "a")]), str(out))
+    assert [r.num_inst for r in got.collect()] == [100]
+    assert len(list(out.glob("zones/batch=0/capture_id=c1/*.parquet"))) > 5
+
+
 def test_ingest_stream_writes_late_repeats_once(spark, folder, tmp_path):
     src, files, land = _stage(spark, folder, tmp_path, "ticks", 2)
     out = str(tmp_path / "ingest-stream")

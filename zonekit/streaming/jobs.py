@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from zonekit.functions import duration, total
 from zonekit.operators.profile import zone_profile
-from zonekit.operators.sizing import broadcast_if_small
+from zonekit.operators.sizing import broadcast_if_small, tasks_for
 from zonekit.operators.zones import named
 from zonekit.plans.corpus import INGEST_KEYS
 from zonekit.session import path_exists
@@ -110,7 +110,7 @@ def zone_profile_stream(spark: SparkSession, zones: DataFrame, texts: DataFrame,
     stored = T.StructType([*SCHEMAS["zones"].fields, T.StructField("batch", T.LongType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        (batch.repartitionByRange("capture_id", "zone_id").write.mode("append")
+        (batch.repartitionByRange(tasks_for(batch), "capture_id", "zone_id").write.mode("append")
          .partitionBy("capture_id").parquet(f"{zones_path}/batch={batch_id}"))
         landed = spark.read.schema(stored).parquet(zones_path)
         touched = broadcast_if_small(landed.filter(F.col("batch") == batch_id).select("capture_id").distinct())
