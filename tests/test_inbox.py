@@ -113,3 +113,8 @@ def test_folder_of_files_gives_their_profiles(spark, tmp_path):
         *(("/in/good", i, 150, "two\nlines ", t, s) for i in (1, 2) for t, s in ((1, "frame;draw"), (2, "frame"))),
         ("/in/good", 3, 9999, None, None, None), ("/in/good", 4, None, "no time", None, None)}
     assert len(context) == 6
+
+
+def test_files_are_listed_without_sorting_their_rows(spark):
+    landed = spark.createDataFrame([], inbox.LANDED_COLUMNS)
+    assert "SortAggregate" not in inbox._listed(landed)._jdf.queryExecution().sparkPlan().toString()

@@ -230,6 +230,17 @@ def _landed_rows(files: DataFrame) -> DataFrame:
     return _each_row(planned.repartition(tasks), ["path", "kind", "content", "first", "end"], _piece_rows, LANDED)
 
 
+def _listed(landed: DataFrame) -> DataFrame:
+    """Every landed file with its status and its number of rows per table."""
+    # "unreadable" takes back "ok".  Counts are summed as rows come; the greatest text would need all rows sorted.
+    said = {s: F.count_if((F.col("kind") == "file") & (F.col("content") == s)) > 0 for s in ("unreadable", "ok")}
+    status = F.when(said["unreadable"], "unreadable").when(said["ok"], "ok").otherwise("incomplete")
+    kinds = [*LOADED, "rejected"]
+    counted = landed.groupBy("path").agg(status.alias("status"), *(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in kinds))
+    return counted.select("path", "status", *(F.when(F.col("status") == "ok", F.col(f"n_{k}")).otherwise(F.lit(0)).alias(f"n_{k}")
+                                              for k in kinds))
+
+
 def import_files(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
     """Load files into the tables ``zones``, ``texts``, ``ticks``, ``sessions``, ``messages`` and ``rejected`` under ``out``.
 
@@ -249,14 +260,7 @@ def import_files(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
         files = files.join(imported(spark, out, "files").select("path"), "path", "left_anti")
     load = f"load={uuid.uuid4().hex}"
     _landed_rows(files).write.partitionBy("kind").parquet(f"{out}/landed/{load}")
-    landed = spark.read.schema(LANDED_COLUMNS).parquet(f"{out}/landed/{load}")
-    # Of a file's statuses the last in the alphabet holds: "unreadable" takes back "ok".
-    status = F.max(F.when(F.col("kind") == "file", F.col("content")))
-    kinds = [*LOADED, "rejected"]
-    counted = landed.groupBy("path").agg(status.alias("status"), *(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in kinds))
-    listed = counted.select("path", "status", *(F.when(F.col("status") == "ok", F.col(f"n_{k}")).otherwise(F.lit(0)).alias(f"n_{k}")
-                                                for k in kinds))
-    listed.write.parquet(f"{out}/files/{load}")
+    _listed(spark.read.schema(LANDED_COLUMNS).parquet(f"{out}/landed/{load}")).write.parquet(f"{out}/files/{load}")
     return imported(spark, out, "files")
 
 
